@@ -25,6 +25,12 @@ def has_industries(text: Column | str = "specialized_industries") -> Column:
     return t.isNotNull() & (t != F.lit(""))
 
 
+def strip_space(text: Column | str) -> Column:
+    """Remove surrounding white space (tabs and line breaks too, unlike
+    ``trim``, which removes only spaces)."""
+    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+
+
 def is_canonical_id(cid: Column | str = "customer_id") -> Column:
     """Exactly ten ASCII digits."""
     return _c(cid).rlike(r"^[0-9]{10}$")
@@ -36,5 +42,5 @@ def canonical_customer_id(cid: Column | str = "customer_id") -> Column:
     Surrounding white space is removed and what remains, when it is one to
     ten ASCII digits, is left-padded with zeros; otherwise NULL.
     """
-    trimmed = F.regexp_replace(_c(cid), r"^\s+|\s+$", "")
+    trimmed = strip_space(cid)
     return F.when(trimmed.rlike(r"^[0-9]{1,10}$"), F.lpad(trimmed, 10, "0"))

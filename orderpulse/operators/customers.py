@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.customers import has_industries, split_industries
+from orderpulse.functions.customers import has_industries, split_industries, strip_space
 
 CUSTOMER_COLUMNS = ["customer_id", "company_name", "specialized_industries", "delivered_at"]
 
@@ -140,7 +140,7 @@ def customer_industry_map(current: DataFrame) -> DataFrame:
 def normalized_industries(bridge: DataFrame, industries: DataFrame) -> DataFrame:
     """Bridge items trimmed and matched to the canonical names ignoring case."""
     canon = industries.select(F.lower("industry").alias("key"), F.col("industry").alias("canonical"))
-    items = bridge.select("customer_id", F.lower(F.trim("industry")).alias("key"))
+    items = bridge.select("customer_id", F.lower(strip_space("industry")).alias("key"))
     return (
         items.join(canon, "key")
         .select("customer_id", F.col("canonical").alias("industry"))
