@@ -137,6 +137,7 @@ def refreshing_enrichment_batch(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         versions = customer_versions(deliveries_reader())
         headers = message_headers(batch.withColumnRenamed("timestamp", "arrival"), keep=["arrival"])
         matched, unmatched = point_in_time_rows(headers, versions, at="arrival")
@@ -157,6 +158,7 @@ def refreshing_enrichment_batch(
             .partitionBy("batch")
             .parquet(unmatched_path)
         )
+        batch.unpersist()
 
     return process
 
