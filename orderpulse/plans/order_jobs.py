@@ -13,6 +13,7 @@ from orderpulse.functions.windows import ts_literal
 from orderpulse.operators import customers as C
 from orderpulse.operators import orders as O
 from orderpulse.operators.enrich import message_headers, versioned_rows
+from orderpulse.plans.customer_jobs import CUSTOMER_HISTORY_SCD_SQL
 from orderpulse.plans.fact_sql import FACT_CTES_SQL
 from orderpulse.plans.facts import FactStore, backfill_history_point_in_time, read_fact_folder
 from orderpulse.session import ensure_utc, new_work_dir
@@ -288,3 +289,20 @@ def publish_orders_to_topic(spark: SparkSession, base: str, topic: str = "orders
     if servers:
         kafka.publish(records, servers, topic)
     return records
+
+
+ORDERS_WITH_CUSTOMER_AS_OF_SQL = f"""
+WITH {_DEDUP_CTE}, versions AS ({CUSTOMER_HISTORY_SCD_SQL})
+SELECT d.order_id, d.customer_id, d."timestamp", v.company_name, v.specialized_industries, v.valid_from
+FROM dedup d LEFT JOIN versions v ON d.customer_id = v.customer_id
+    AND v.valid_from <= d."timestamp" AND (v.valid_to IS NULL OR d."timestamp" < v.valid_to)
+"""
+
+BACKFILL_POINT_IN_TIME_SQL = f"""
+WITH {FACT_CTES_SQL.strip()}, versions AS ({CUSTOMER_HISTORY_SCD_SQL})
+SELECT h.order_id, h.customer_id, h."timestamp", h.date, h.amount,
+    unnest(string_split(v.specialized_industries, ';')) AS industry
+FROM history_headers h JOIN versions v ON h.customer_id = v.customer_id
+    AND v.valid_from <= h."timestamp" AND (v.valid_to IS NULL OR h."timestamp" < v.valid_to)
+WHERE v.specialized_industries IS NOT NULL AND v.specialized_industries <> ''
+"""

@@ -20,6 +20,8 @@ CASES = [
     (J.inactive_customers, J.INACTIVE_CUSTOMERS_SQL),
     (J.orders_before_customer_known, J.ORDERS_BEFORE_CUSTOMER_KNOWN_SQL),
     (J.export_orders_jsonl, J.EXPORT_ORDERS_JSONL_SQL),
+    (J.orders_with_customer_as_of, J.ORDERS_WITH_CUSTOMER_AS_OF_SQL),
+    (J.backfill_point_in_time, J.BACKFILL_POINT_IN_TIME_SQL),
 ]
 
 
