@@ -306,3 +306,9 @@ FROM history_headers h JOIN versions v ON h.customer_id = v.customer_id
     AND v.valid_from <= h."timestamp" AND (v.valid_to IS NULL OR h."timestamp" < v.valid_to)
 WHERE v.specialized_industries IS NOT NULL AND v.specialized_industries <> ''
 """
+
+DEDUP_ORDER_CONFLICTS_SQL = f"""
+WITH {_DEDUP_CTE}
+SELECT order_id, customer_id, order_lines, amount, "timestamp" FROM h
+WHERE order_id IN (SELECT order_id FROM hd GROUP BY order_id HAVING count(*) > 1)
+"""

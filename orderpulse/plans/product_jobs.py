@@ -184,3 +184,10 @@ def frequent_product_sets(spark: SparkSession, base: str, min_support: float = 0
     """Every product set bought together in at least min_support of orders."""
     ensure_utc(spark)
     return P.frequent_itemsets(P.order_product_sets(dedup_orders(spark, base)), min_support)
+
+UNUSABLE_PRODUCT_PRICES_SQL = r"""
+SELECT product_id, product_name, price AS raw_price
+FROM (SELECT DISTINCT product_id, product_name, price FROM products)
+WHERE price IS NULL
+   OR NOT regexp_full_match(regexp_replace(price, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+"""

@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, compare_with_sql, spark_rows
 
 CASES = [
     (J.dedup_order_history, J.DEDUP_ORDER_HISTORY_SQL),
+    (J.dedup_order_conflicts, J.DEDUP_ORDER_CONFLICTS_SQL),
     (J.order_lines_flat, J.ORDER_LINES_FLAT_SQL),
     (J.order_amount_check, J.ORDER_AMOUNT_CHECK_SQL),
     (J.order_size_distribution, J.ORDER_SIZE_DISTRIBUTION_SQL),

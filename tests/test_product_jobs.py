@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, compare_with_sql, spark_rows
 
 CASES = [
     (J.load_products, J.LOAD_PRODUCTS_SQL),
+    (J.unusable_product_prices, J.UNUSABLE_PRODUCT_PRICES_SQL),
     (J.line_price_deviation, J.LINE_PRICE_DEVIATION_SQL),
     (J.unknown_product_lines, J.UNKNOWN_PRODUCT_LINES_SQL),
     (J.product_daily_demand, J.PRODUCT_DAILY_DEMAND_SQL),
