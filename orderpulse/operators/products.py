@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.customers import strip_space
+from orderpulse.operators.generate import contiguous_index
 
 # A decimal number: optional sign, digits, at most one '.'.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -118,51 +119,70 @@ def order_product_sets(orders: DataFrame) -> DataFrame:
     return sets.where(F.size("items") > 0)
 
 
-def frequent_itemsets(sets: DataFrame, min_support: float) -> DataFrame:
+def _parallelism(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def frequent_itemsets(sets: DataFrame, min_support: float, num_partitions: int | None = None) -> DataFrame:
     """Every product set contained in at least min_support of the order sets.
 
     Spark's parallel FP-growth: transactions are split into conditional
     transactions per item group, each group mines its own FP-tree, and
-    counts are exact.
+    counts are exact. ``num_partitions`` sets the number of item groups
+    (by default the session's parallelism), independent of how few
+    partitions a small input arrives in.
     """
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(sets)
+    groups = num_partitions or _parallelism(sets)
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=groups).fit(sets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"), F.col("freq").alias("orders")
     )
 
 
-def pair_cooccurrence(sets: DataFrame, min_support: float) -> DataFrame:
+def pair_cooccurrence(sets: DataFrame, min_support: float, num_partitions: int | None = None) -> DataFrame:
     """Pairs of distinct products contained together in at least
     ``min_support`` of the non-empty order sets, with exact order counts.
 
     Apriori pruning first: a pair can only reach the threshold if both of
     its products do, so each order set is cut down to its frequent products
-    before pairs are formed. Each order then contributes its pairs once
-    (sets hold distinct ids, so this is bounded by the catalog, not by the
-    order's line count), and the pair counts are combined map-side before
-    the shuffle, which therefore carries distinct pairs per task.
+    before pairs are formed. Frequent products get dense integer codes, so
+    a pair is one 64-bit key. Each order contributes its pairs once (sets
+    hold distinct ids, so this is bounded by the catalog, not by the order's
+    line count), and pair counts combine map-side before the shuffle. The
+    order sets are spread over ``num_partitions`` tasks explicitly, since
+    forming pairs multiplies rows after a shuffle that adaptive execution
+    would otherwise size by its (small) input.
     """
+    parts = num_partitions or _parallelism(sets)
     threshold = sets.count() * min_support
     item_counts = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
     frequent = item_counts.where(F.col("count") >= F.lit(threshold)).select("product_id")
-    # Cut each order set down to its frequent products.
-    members = sets.select("order_id", F.explode("items").alias("product_id")).join(frequent, "product_id", "left_semi")
-    pruned = members.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+    codes = contiguous_index(frequent, ["product_id"], "code")
+    n_codes = codes.count()
+    members = sets.select("order_id", F.explode("items").alias("product_id")).join(codes, "product_id")
+    pruned = (
+        members.repartition(parts, "order_id")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_list("code")).alias("items"))
+    )
     n = F.size("items")
-    pairs = pruned.where(n >= 2).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), n - 1),
-                    lambda i: F.transform(
-                        F.slice("items", i + 1, n),
-                        lambda b: F.struct(F.element_at("items", i).alias("a"), b.alias("b")),
-                    ),
-                )
-            )
-        ).alias("p")
+    pair_keys = F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), n - 1),
+            lambda i: F.transform(
+                F.slice("items", i + 1, n),
+                lambda b: F.element_at("items", i) * F.lit(n_codes) + b,
+            ),
+        )
     )
-    counts = pairs.groupBy(F.col("p.a").alias("product_a"), F.col("p.b").alias("product_b")).agg(
-        F.count(F.lit(1)).alias("orders")
+    pairs = pruned.where(n >= 2).select(F.explode(pair_keys).alias("key"))
+    counts = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= F.lit(threshold))
+    decoded = counts.select(
+        (F.col("key") / F.lit(n_codes)).cast("bigint").alias("code_a"),
+        F.pmod(F.col("key"), F.lit(n_codes)).alias("code_b"),
+        "orders",
     )
-    return counts.where(F.col("orders") >= F.lit(threshold))
+    a = codes.select(F.col("code").alias("code_a"), F.col("product_id").alias("product_a"))
+    b = codes.select(F.col("code").alias("code_b"), F.col("product_id").alias("product_b"))
+    return decoded.join(a, "code_a").join(b, "code_b").select("product_a", "product_b", "orders")
