@@ -15,16 +15,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators.customers import current_customers, customer_industry_map, customer_versions
+from orderpulse.operators.customers import customer_versions
 from orderpulse.operators.enrich import history_headers, matched_rows, point_in_time_rows, unmatched_rows
 from orderpulse.schemas import FACT, FACT_COLUMNS
 from orderpulse.session import ensure_utc, new_work_dir, path_exists
 from orderpulse.sources import tables
 from orderpulse.sources.files import DEFAULT_FILES_PER_DATE, write_partitioned
-from orderpulse.streaming.enrich import run_enrich_stored_topic
+from orderpulse.streaming.enrich import run_enrich_stored_topic, static_industry_map
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,12 @@ def backfill_history(
     other dates are kept, so a rerun changes nothing. Unmatched lines replace
     the unmatched table.
     """
-    headers = history_headers(history)
-    write_partitioned(matched_rows(headers, industry_map), fact_path, "date", files_per_date, ["order_id", "industry"])
-    unmatched_rows(headers, industry_map, "history").write.mode("overwrite").parquet(unmatched_path)
+    headers = history_headers(history).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitioned(matched_rows(headers, industry_map), fact_path, "date", files_per_date, ["order_id", "industry"])
+        unmatched_rows(headers, industry_map, "history").write.mode("overwrite").parquet(unmatched_path)
+    finally:
+        headers.unpersist()
 
 
 def backfill_history_point_in_time(
@@ -111,9 +115,9 @@ def build_fact_store(spark: SparkSession, base: str, root: str | None = None) ->
     ensure_utc(spark)
     store = FactStore(root or new_work_dir(spark, "facts"))
     deliveries = tables.customer_batches(spark, base)
-    industry_map = customer_industry_map(current_customers(deliveries)).checkpoint(eager=True)
+    industry_map = static_industry_map(spark, deliveries, f"{store.root}/_industry_map")
     backfill_history(tables.order_history(spark, base), industry_map, store.history, store.history_unmatched)
-    run_enrich_stored_topic(spark, base, store.stream, store.stream_unmatched, store.checkpoint, deliveries)
+    run_enrich_stored_topic(spark, base, store.stream, store.stream_unmatched, store.checkpoint, industry_map=industry_map)
     return store
 
 

@@ -22,6 +22,7 @@ from orderpulse.operators.enrich import (
 )
 from orderpulse.schemas import FACT_COLUMNS
 from orderpulse.sources import kafka, tables
+from orderpulse.session import new_work_dir
 from orderpulse.sources.files import DEFAULT_FILES_PER_DATE
 
 
@@ -69,11 +70,17 @@ def start_enrichment(
     return [q1, q2]
 
 
-def static_industry_map(spark: SparkSession, deliveries: DataFrame) -> DataFrame:
-    """The customer industry map computed once and materialised in the
-    checkpoint folder, so micro-batches join against a stored table instead
-    of re-aggregating every delivery."""
-    return customer_industry_map(current_customers(deliveries)).checkpoint(eager=True)
+def static_industry_map(spark: SparkSession, deliveries: DataFrame, location: str | None = None) -> DataFrame:
+    """The customer industry map computed once and stored as Parquet (by
+    default in a fresh folder below the shared working root).
+
+    Micro-batches join against the stored table instead of re-aggregating
+    every delivery, and the stored files give Catalyst a real size, so the
+    map is broadcast only when it is under the broadcast threshold.
+    """
+    location = location or new_work_dir(spark, "industry-map")
+    customer_industry_map(current_customers(deliveries)).write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
 
 
 def run_enrich_order_stream(
@@ -108,15 +115,18 @@ def run_enrich_stored_topic(
     output: str,
     unmatched_output: str,
     checkpoint: str,
-    deliveries: DataFrame | None = None,
+    industry_map: DataFrame | None = None,
     trigger: dict | None = None,
 ) -> None:
     """The same enrichment over a stored copy of the topic under ``base``,
     drained with an ``availableNow`` trigger."""
     records = tables.stream_table(spark, base, "order_messages")
-    deliveries = deliveries if deliveries is not None else tables.customer_batches(spark, base)
-    for q in start_enrichment(records, static_industry_map(spark, deliveries), output, unmatched_output, checkpoint, trigger):
+    if industry_map is None:
+        industry_map = static_industry_map(spark, tables.customer_batches(spark, base))
+    for q in start_enrichment(records, industry_map, output, unmatched_output, checkpoint, trigger):
         q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
 
 
 def refreshing_enrichment_batch(
