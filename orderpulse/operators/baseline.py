@@ -57,7 +57,7 @@ def baseline_rows(facts: DataFrame, first: dt.date, last: dt.date, days: int = 3
 
 def upsert_baseline(rows: DataFrame, path: str) -> None:
     """Store baseline rows, replacing the run dates present in ``rows``."""
-    write_partitioned(rows, path, "as_of_date", files_per_value=1, salt_cols=["industry"])
+    write_partitioned(rows, path, "as_of_date", order_cols=["industry"])
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:
@@ -102,4 +102,4 @@ def restated_totals(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def store_daily_totals(totals: DataFrame, path: str) -> None:
     """Replace the stored daily totals of exactly the dates in ``totals``."""
-    write_partitioned(totals, path, "date", files_per_value=1, salt_cols=["industry"])
+    write_partitioned(totals, path, "date", order_cols=["industry"])

@@ -24,7 +24,7 @@ from orderpulse.operators.enrich import history_headers, matched_rows, point_in_
 from orderpulse.schemas import FACT, FACT_COLUMNS
 from orderpulse.session import ensure_utc, new_work_dir, path_exists
 from orderpulse.sources import tables
-from orderpulse.sources.files import DEFAULT_FILES_PER_DATE, write_partitioned
+from orderpulse.sources.files import write_partitioned
 from orderpulse.streaming.enrich import run_enrich_stored_topic, static_industry_map
 
 
@@ -58,7 +58,7 @@ def backfill_history(
     industry_map: DataFrame,
     fact_path: str,
     unmatched_path: str,
-    files_per_date: int = DEFAULT_FILES_PER_DATE,
+    num_files: int | None = None,
 ) -> None:
     """Load the order history into the fact table.
 
@@ -68,7 +68,7 @@ def backfill_history(
     """
     headers = history_headers(history).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitioned(matched_rows(headers, industry_map), fact_path, "date", files_per_date, ["order_id", "industry"])
+        write_partitioned(matched_rows(headers, industry_map), fact_path, "date", num_files, ["order_id", "industry"])
         unmatched_rows(headers, industry_map, "history").write.mode("overwrite").parquet(unmatched_path)
     finally:
         headers.unpersist()
@@ -79,13 +79,13 @@ def backfill_history_point_in_time(
     deliveries: DataFrame,
     fact_path: str,
     unmatched_path: str,
-    files_per_date: int = DEFAULT_FILES_PER_DATE,
+    num_files: int | None = None,
 ) -> None:
     """Load the history with each order's industries as they were when it
     was placed (the customer version valid at the order time)."""
     headers = history_headers(history)
     matched, unmatched = point_in_time_rows(headers, customer_versions(deliveries))
-    write_partitioned(matched, fact_path, "date", files_per_date, ["order_id", "industry"])
+    write_partitioned(matched, fact_path, "date", num_files, ["order_id", "industry"])
     unmatched.write.mode("overwrite").parquet(unmatched_path)
 
 

@@ -22,21 +22,50 @@ def _quote(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The location of a catalog table, None when the table does not exist."""
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next((r[1] for r in rows if r[0] == "Location"), None)
+
+
+def _same_path(a: str | None, b: str) -> bool:
+    if a is None:
+        return False
+
+    def strip(p: str) -> str:
+        return p.replace("file://", "").replace("file:", "").rstrip("/")
+
+    return strip(a) == strip(b)
+
+
+def _ensure_table(spark: SparkSession, table: str, location: str) -> bool:
+    """Create an external partitioned table over ``location`` unless it
+    already points there (keeping its partition state). A table of that name
+    over another location is dropped first; its files stay. Returns whether
+    the table was created."""
+    current = table_location(spark, table)
+    if _same_path(current, location):
+        return False
+    if current is not None:
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(
+        f"CREATE TABLE {table} ({FACT_DDL_COLUMNS}) USING parquet "
+        f"PARTITIONED BY (`date`) LOCATION {_quote(location)}"
+    )
+    return True
+
+
 def register_fact_table(spark: SparkSession, name: str, batch_location: str, stream_location: str | None = None) -> DataFrame:
     """Register the fact folders under ``name`` and return the table by name."""
     batch_table = f"{name}_batch"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {batch_table} ({FACT_DDL_COLUMNS}) USING parquet "
-        f"PARTITIONED BY (`date`) LOCATION {_quote(batch_location)}"
-    )
-    spark.catalog.recoverPartitions(batch_table)
+    if _ensure_table(spark, batch_table, batch_location):
+        spark.catalog.recoverPartitions(batch_table)
     parts = [f"SELECT {FACT_SELECT} FROM {batch_table}"]
     if stream_location:
         stream_table = f"{name}_stream"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {stream_table} ({FACT_DDL_COLUMNS}) USING parquet "
-            f"PARTITIONED BY (`date`) LOCATION {_quote(stream_location)}"
-        )
+        _ensure_table(spark, stream_table, stream_location)
         parts.append(f"SELECT {FACT_SELECT} FROM {stream_table}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + " UNION ALL ".join(parts))
     return spark.table(name)

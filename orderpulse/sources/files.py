@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from orderpulse import schemas
 from orderpulse.functions.orders import ORDER_JSON_OPTIONS
 
-DEFAULT_FILES_PER_DATE = 4
-
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV letting Spark infer column types.
@@ -64,31 +62,37 @@ def read_orders_jsonl(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ORDER).option("timeZone", "UTC").option("mode", "PERMISSIVE").json(path)
 
 
-def spread_over_files(df: DataFrame, partition_col: str, files_per_value: int, salt_cols: list[str]) -> DataFrame:
-    """Repartition so each partition value is written by a bounded number of
-    tasks: few files per value, and a large value is still split across
-    ``files_per_value`` writers instead of landing in one task.
+def spread_over_files(df: DataFrame, partition_col: str, num_files: int | None, order_cols: list[str]) -> DataFrame:
+    """Range-partition rows on (partition value, order columns) into
+    ``num_files`` balanced tasks (by default the session's parallelism).
+
+    Each task covers a contiguous run of partition values, so small values
+    share a task and one file, while a large value is split over as many
+    tasks as its size needs. No task holds more than about 1/num_files of
+    the rows, whatever the skew between values.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(files_per_value))
-    return df.repartition(F.col(partition_col), salt)
+    spark = df.sparkSession
+    n = num_files or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionByRange(n, F.col(partition_col), *[F.col(c) for c in order_cols])
 
 
 def write_partitioned(
     df: DataFrame,
     path: str,
     partition_col: str = "date",
-    files_per_value: int = DEFAULT_FILES_PER_DATE,
-    salt_cols: list[str] | None = None,
+    num_files: int | None = None,
+    order_cols: list[str] | None = None,
     replace_partitions: bool = True,
 ) -> None:
     """Write a Parquet table partitioned by one column.
 
-    With ``replace_partitions`` the partitions present in ``df`` are replaced
-    and all others are kept (dynamic partition overwrite), so re-running a
-    load of the same dates changes nothing.
+    Rows are range-partitioned first (see :func:`spread_over_files`). With
+    ``replace_partitions`` the partitions present in ``df`` are replaced and
+    all others are kept (dynamic partition overwrite), so re-running a load
+    of the same dates changes nothing.
     """
-    salt_cols = salt_cols or [c for c in df.columns if c != partition_col][:2]
-    out = spread_over_files(df, partition_col, files_per_value, salt_cols)
+    order_cols = order_cols or [c for c in df.columns if c != partition_col][:2]
+    out = spread_over_files(df, partition_col, num_files, order_cols)
     writer = out.write.partitionBy(partition_col).format("parquet")
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

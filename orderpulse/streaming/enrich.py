@@ -23,7 +23,6 @@ from orderpulse.operators.enrich import (
 from orderpulse.schemas import FACT_COLUMNS
 from orderpulse.sources import kafka, tables
 from orderpulse.session import new_work_dir
-from orderpulse.sources.files import DEFAULT_FILES_PER_DATE
 
 
 def _apply_trigger(writer, trigger: dict | None):
@@ -133,22 +132,34 @@ def refreshing_enrichment_batch(
     deliveries_reader,
     fact_path: str,
     unmatched_path: str,
-    files_per_date: int = DEFAULT_FILES_PER_DATE,
+    unmatched_files: int = 1,
 ):
     """A ``foreachBatch`` function that enriches each micro-batch against the
     customer deliveries present when the batch runs.
 
     ``deliveries_reader()`` re-reads the delivery location, so a new
-    delivery is picked up without a restart. Each record is matched against
-    the customer version valid at the record's arrival time (its
-    ``timestamp`` column), so results do not depend on batch boundaries.
-    Output partitions are keyed by (date, batch), and a replayed batch
-    replaces exactly its own files.
+    delivery file is picked up without a restart. The customer version table
+    is rebuilt (and stored below the shared working root) only when the set
+    of delivery files changed. Each record is matched against the customer
+    version valid at the record's arrival time (its ``timestamp`` column),
+    so results do not depend on batch boundaries. Output partitions are
+    keyed by (date, batch), and a replayed batch replaces exactly its own
+    files.
     """
+    stored = {}
+
+    def current_versions(spark: SparkSession) -> DataFrame:
+        deliveries = deliveries_reader()
+        signature = tuple(sorted(deliveries.inputFiles()))
+        if stored.get("signature") != signature:
+            path = new_work_dir(spark, "customer-versions")
+            customer_versions(deliveries).write.parquet(path)
+            stored.update(signature=signature, path=path)
+        return spark.read.parquet(stored["path"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        versions = customer_versions(deliveries_reader())
+        versions = current_versions(batch.sparkSession)
         headers = message_headers(batch.withColumnRenamed("timestamp", "arrival"), keep=["arrival"])
         matched, unmatched = point_in_time_rows(headers, versions, at="arrival")
         unmatched = unmatched.withColumn("source", F.lit("stream"))
@@ -162,7 +173,7 @@ def refreshing_enrichment_batch(
         )
         (
             unmatched.withColumn("batch", F.lit(batch_id))
-            .coalesce(max(1, files_per_date))
+            .coalesce(max(1, unmatched_files))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
