@@ -40,7 +40,16 @@ def read_customer_delivery_csv(spark: SparkSession, path: str, delivered_at) ->
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    """Write a headed CSV folder keeping values exactly (no trimming; empty
+    text quoted, NULL empty), so :func:`read_csv_text` reads it back."""
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def write_orders_jsonl(orders: DataFrame, path: str) -> None:
