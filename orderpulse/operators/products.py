@@ -124,17 +124,22 @@ def _parallelism(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def frequent_itemsets(sets: DataFrame, min_support: float, num_partitions: int | None = None) -> DataFrame:
+def frequent_itemsets(sets: DataFrame, min_support: float, num_groups: int | None = None) -> DataFrame:
     """Every product set contained in at least min_support of the order sets.
 
-    Spark's parallel FP-growth: transactions are split into conditional
-    transactions per item group, each group mines its own FP-tree, and
-    counts are exact. ``num_partitions`` sets the number of item groups
-    (by default the session's parallelism), independent of how few
-    partitions a small input arrives in.
+    Spark's parallel FP-growth: transactions are cut down to frequent items
+    and split into conditional transactions per item group; each group mines
+    its own FP-tree and counts are exact. Every group repeats the prefixes it
+    receives, so by default there is one group per 64 frequent items, at
+    least two and at most the session's parallelism: small catalogs mine in
+    few groups, large ones spread over the cluster.
     """
-    groups = num_partitions or _parallelism(sets)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=groups).fit(sets)
+    if num_groups is None:
+        threshold = sets.count() * min_support
+        counts = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
+        n_frequent = counts.where(F.col("count") >= F.lit(threshold)).count()
+        num_groups = max(2, min(_parallelism(sets), -(-n_frequent // 64)))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=num_groups).fit(sets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"), F.col("freq").alias("orders")
     )

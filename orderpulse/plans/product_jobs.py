@@ -9,7 +9,7 @@ from orderpulse.operators import customers as C
 from orderpulse.operators import orders as O
 from orderpulse.operators import products as P
 from orderpulse.plans.order_jobs import _DEDUP_CTE, _LINES_CTE, dedup_orders
-from orderpulse.session import ensure_utc
+from orderpulse.session import ensure_utc, new_work_dir
 from orderpulse.sources import tables
 
 
@@ -154,10 +154,18 @@ FROM counts ORDER BY rank LIMIT 20
 """
 
 
+def order_sets_table(spark: SparkSession, base: str) -> DataFrame:
+    """Each de-duplicated order's product set, written once to a work table
+    because the basket jobs read it several times."""
+    path = new_work_dir(spark, "order-sets")
+    P.order_product_sets(dedup_orders(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def product_pair_cooccurrence(spark: SparkSession, base: str, min_support: float = 0.001) -> DataFrame:
     """Pairs of products bought together in at least min_support of orders."""
     ensure_utc(spark)
-    return P.pair_cooccurrence(P.order_product_sets(dedup_orders(spark, base)), min_support)
+    return P.pair_cooccurrence(order_sets_table(spark, base), min_support)
 
 
 _ITEMS_CTE = (
@@ -183,7 +191,7 @@ GROUP BY 1, 2 HAVING count(*) >= 0.001 * (SELECT m FROM m)
 def frequent_product_sets(spark: SparkSession, base: str, min_support: float = 0.05) -> DataFrame:
     """Every product set bought together in at least min_support of orders."""
     ensure_utc(spark)
-    return P.frequent_itemsets(P.order_product_sets(dedup_orders(spark, base)), min_support)
+    return P.frequent_itemsets(order_sets_table(spark, base), min_support)
 
 UNUSABLE_PRODUCT_PRICES_SQL = r"""
 SELECT product_id, product_name, price AS raw_price
