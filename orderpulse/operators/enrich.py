@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.customers import split_industries
-from orderpulse.functions.orders import decode_payload, order_date, parse_order, serialize_order
+from orderpulse.functions.orders import decode_payload, order_date, parse_order
 from orderpulse.schemas import FACT_COLUMNS
 
 HEADER_COLUMNS = ["order_id", "customer_id", "amount", "timestamp", "date"]
@@ -38,17 +38,26 @@ def message_headers(records: DataFrame, keep: tuple[str, ...] | list[str] = ())
     )
 
 
+def _hash96(*cols):
+    """A 96-bit hash (xxHash64 and Murmur3, two independent functions) of
+    the given columns, nested arrays and structs included. Spark's hashes
+    skip NULLs, so each column's NULL flag is hashed too: (NULL, 'x') and
+    ('x', NULL) hash differently."""
+    parts = [x for c in cols for x in (c, c.isNull())]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
+
+
 def lines_digest(lines="order_lines"):
-    """A SHA-256 digest of an order's lines, so exact-row de-duplication
-    shuffles 32 bytes instead of the whole array. NULL and empty arrays
-    differ.
-    """
-    return F.sha2(F.to_json(F.struct(F.col(lines).alias("l")), {"ignoreNullFields": "false"}), 256)
+    """A 96-bit hash of an order's lines, so exact-row de-duplication
+    shuffles 12 bytes instead of the whole array. Rows are only ever
+    compared with rows of the same order header, where a collision of both
+    hash functions is beyond practical reach."""
+    return _hash96(F.col(lines))
 
 
 def row_digest():
-    """A SHA-256 digest of a whole order row at full precision."""
-    return F.sha2(serialize_order(), 256)
+    """A 96-bit hash of a whole order row."""
+    return _hash96(*[F.col(c) for c in ("order_id", "customer_id", "order_lines", "amount", "timestamp")])
 
 
 def history_headers(history: DataFrame) -> DataFrame:

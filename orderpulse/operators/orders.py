@@ -1,7 +1,7 @@
 """Order-level operators: de-duplication, line flattening and order reports.
 
-Orders are de-duplicated by comparing SHA-256 digests of whole rows, so the
-shuffle carries a digest and one surviving row per order and task instead
+Orders are de-duplicated by comparing 96-bit hashes of whole rows, so the
+shuffle carries the hashes and one surviving row per order and task instead
 of every copy.
 """
 

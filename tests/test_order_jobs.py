@@ -48,3 +48,28 @@ def test_published_records_parse_back(spark, base):
     parsed = records.select(F.from_json(F.decode("value", "UTF-8"), schemas.ORDER).alias("o")).select("o.*")
     expected = tables.order_history(spark, base).where(F.col("order_id").isNotNull())
     assert_same_rows(spark_rows(parsed), spark_rows(expected))
+
+
+def test_dedup_tells_rows_apart_that_differ_only_by_nulls(spark):
+    import datetime as dt
+
+    from orderpulse.operators import orders as O
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up rows: o1 copies agree; o2 differs by where a NULL sits;
+    # o3 differs only inside a line; o4 has NULL and empty lines.
+    rows = [
+        ("o1", "c", [("p", 1, 2.0)], 2.0, t),
+        ("o1", "c", [("p", 1, 2.0)], 2.0, t),
+        ("o2", "c", None, None, t),
+        ("o2", None, None, None, t),
+        ("o3", "c", [("p", 1, None)], 2.0, t),
+        ("o3", "c", [("p", None, 1.0)], 2.0, t),
+        ("o4", "c", None, 2.0, t),
+        ("o4", "c", [], 2.0, t),
+        (None, "c", [], 1.0, t),
+    ]
+    df = spark.createDataFrame(rows, "order_id string, customer_id string, order_lines array<struct<product_id:string,volume:int,price:double>>, amount double, timestamp timestamp")
+    clean, conflicts = O.dedup_orders(df)
+    assert sorted(r[0] for r in clean.collect()) == ["o1"]
+    assert sorted(r[0] for r in conflicts.collect()) == ["o2", "o2", "o3", "o3", "o4", "o4"]
