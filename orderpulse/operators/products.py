@@ -163,7 +163,8 @@ def pair_cooccurrence(sets: DataFrame, min_support: float, num_partitions: int |
     threshold = sets.count() * min_support
     item_counts = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
     frequent = item_counts.where(F.col("count") >= F.lit(threshold)).select("product_id")
-    codes = contiguous_index(frequent, ["product_id"], "code")
+    # Stored once: the codes are read by the join and both decode joins.
+    codes = contiguous_index(frequent, ["product_id"], "code").checkpoint(eager=True)
     n_codes = codes.count()
     members = sets.select("order_id", F.explode("items").alias("product_id")).join(codes, "product_id")
     pruned = (
@@ -171,17 +172,11 @@ def pair_cooccurrence(sets: DataFrame, min_support: float, num_partitions: int |
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_list("code")).alias("items"))
     )
-    n = F.size("items")
-    pair_keys = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.transform(
-                F.slice("items", i + 1, n),
-                lambda b: F.element_at("items", i) * F.lit(n_codes) + b,
-            ),
-        )
-    )
-    pairs = pruned.where(n >= 2).select(F.explode(pair_keys).alias("key"))
+    # For each code a at position i, the codes after it: one pair per row,
+    # keyed a * n_codes + b.
+    firsts = pruned.where(F.size("items") >= 2).select("items", F.posexplode("items").alias("pos", "a"))
+    seconds = firsts.select("a", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("b"))
+    pairs = seconds.select((F.col("a") * F.lit(n_codes) + F.col("b")).alias("key"))
     counts = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= F.lit(threshold))
     decoded = counts.select(
         (F.col("key") / F.lit(n_codes)).cast("bigint").alias("code_a"),
