@@ -16,15 +16,34 @@ from orderpulse.operators.enrich import message_headers, versioned_rows
 from orderpulse.plans.customer_jobs import CUSTOMER_HISTORY_SCD_SQL
 from orderpulse.plans.fact_sql import FACT_CTES_SQL
 from orderpulse.plans.facts import FactStore, backfill_history_point_in_time, read_fact_folder
-from orderpulse.session import ensure_utc, new_work_dir
+from orderpulse import schemas
+from orderpulse.session import ensure_utc, new_work_dir, path_exists
 from orderpulse.sources import kafka, tables
 from orderpulse.sources.files import read_orders_jsonl, write_orders_jsonl
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 7)
 
 
+_DEDUP: dict[tuple[str, str], str] = {}
+
+
+def dedup_table(spark: SparkSession, base: str) -> str:
+    """The de-duplicated history and its conflicts, written once per
+    application below the shared working root (``clean/``, ``conflicts/``);
+    the order reports all read it instead of de-duplicating again."""
+    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    root = _DEDUP.get(key)
+    if root is None or not path_exists(spark, f"{root}/conflicts"):
+        root = new_work_dir(spark, "dedup")
+        clean, conflicts = O.dedup_orders(tables.order_history(spark, base))
+        clean.write.parquet(f"{root}/clean")
+        conflicts.write.parquet(f"{root}/conflicts")
+        _DEDUP[key] = root
+    return root
+
+
 def dedup_orders(spark: SparkSession, base: str) -> DataFrame:
-    return O.dedup_orders(tables.order_history(spark, base))[0]
+    return spark.read.schema(schemas.ORDER).parquet(f"{dedup_table(spark, base)}/clean")
 
 
 def dedup_order_history(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +55,7 @@ def dedup_order_history(spark: SparkSession, base: str) -> DataFrame:
 def dedup_order_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """All rows of order ids whose copies disagree."""
     ensure_utc(spark)
-    return O.dedup_orders(tables.order_history(spark, base))[1]
+    return spark.read.schema(schemas.ORDER).parquet(f"{dedup_table(spark, base)}/conflicts")
 
 
 _DEDUP_CTE = """

@@ -12,9 +12,9 @@ from orderpulse.functions.orders import ORDER_JSON_OPTIONS
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV letting Spark infer column types.
 
-    This is how a first version of the enrichment read customers; inference
-    turns an id such as '0000001234' into the number 1234, which no longer
-    matches the order's text id. Kept to expose that loss.
+    Inference turns an id such as '0000001234' into the number 1234, which
+    no longer matches the order's text id; this reader exists to expose that
+    loss in deliveries, while the jobs read every field as text.
     """
     return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
 
