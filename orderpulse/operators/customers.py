@@ -163,3 +163,78 @@ def customer_industry_counts(current: DataFrame, bridge: DataFrame) -> DataFrame
         F.lit(None).cast("string").alias("industry"), F.count(F.lit(1)).alias("customers")
     )
     return listed.unionByName(without)
+
+
+
+VERSION_COLUMNS = ["customer_id", "company_name", "specialized_industries", "valid_from", "valid_to"]
+
+
+def delivery_changes(versions: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Each customer's chosen row of a delivery flagged against its open
+    version: ``is_new`` (no version yet) or ``is_same`` (company name and
+    industry list unchanged, NULL equal to NULL)."""
+    chosen = delivery_choices(delivery)
+    open_versions = versions.where(F.col("valid_to").isNull()).select(
+        F.col("customer_id").alias("o_id"),
+        F.col("company_name").alias("o_name"),
+        F.col("specialized_industries").alias("o_list"),
+        F.lit(True).alias("o_present"),
+    )
+    compared = chosen.join(open_versions, chosen["customer_id"].eqNullSafe(open_versions["o_id"]), "left")
+    same = _same(F.col("company_name"), F.col("o_name")) & _same(F.col("specialized_industries"), F.col("o_list"))
+    return compared.select(
+        "customer_id",
+        "company_name",
+        "specialized_industries",
+        "delivered_at",
+        F.col("o_present").isNull().alias("is_new"),
+        (F.col("o_present").isNotNull() & same).alias("is_same"),
+    )
+
+
+def merge_delivery(versions: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Merge one delivery, later than every stored version, into a version
+    table: a changed customer's open version is closed at the delivery time
+    and a new one opened, a new customer gets its first version, unchanged
+    re-sends change nothing. Merging the same delivery again changes
+    nothing, and folding deliveries in time order gives
+    :func:`customer_versions` of all of them.
+    """
+    changes = delivery_changes(versions, delivery).where(~F.col("is_same"))
+    opened = changes.select(
+        "customer_id",
+        "company_name",
+        "specialized_industries",
+        F.col("delivered_at").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+    )
+    closing = changes.where(~F.col("is_new")).select(F.col("customer_id").alias("c_id"), F.col("delivered_at").alias("close_at"))
+    cond = versions["customer_id"].eqNullSafe(closing["c_id"]) & versions["valid_to"].isNull()
+    kept = versions.join(closing, cond, "left").select(
+        "customer_id", "company_name", "specialized_industries", "valid_from",
+        F.coalesce(F.col("valid_to"), F.col("close_at")).alias("valid_to"),
+    )
+    return kept.unionByName(opened)
+
+
+def summarize_delivery(versions: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The summary row of one delivery against the versions stored before it."""
+    rows = delivery.groupBy("delivered_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*CUSTOMER_COLUMNS)).alias("distinct_rows"),
+    )
+    ids = delivery_changes(versions, delivery).groupBy("delivered_at").agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.count(F.when(F.col("is_new"), 1)).alias("new_ids"),
+        F.count(F.when(~F.col("is_new") & ~F.col("is_same"), 1)).alias("changed_ids"),
+        F.count(F.when(F.col("is_same"), 1)).alias("unchanged_ids"),
+    )
+    return rows.join(ids, "delivered_at").select(
+        "delivered_at",
+        "rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        "ids",
+        "new_ids",
+        "changed_ids",
+        "unchanged_ids",
+    )

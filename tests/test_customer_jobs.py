@@ -80,3 +80,19 @@ def test_versions_and_bridge_edges(spark):
     )
     summary = spark_rows(C.delivery_summary(df).orderBy("delivered_at"))
     assert summary == [(T1, 5, 1, 3, 3, 0, 0), (T2, 1, 0, 1, 0, 0, 1), (T3, 3, 0, 3, 1, 2, 0)]
+
+
+def test_merging_deliveries_one_by_one_equals_versions(spark):
+    df = _deliveries(spark, ROWS)
+    versions = spark.createDataFrame(
+        [], "customer_id string, company_name string, specialized_industries string, valid_from timestamp, valid_to timestamp"
+    )
+    summaries = []
+    for t in (T1, T2, T3):
+        delivery = df.where(df.delivered_at == t)
+        summaries += spark_rows(C.summarize_delivery(versions, delivery))
+        versions = C.merge_delivery(versions, delivery).checkpoint(eager=True)
+    again = C.merge_delivery(versions, df.where(df.delivered_at == T3))
+    assert_same_rows(spark_rows(versions), spark_rows(C.customer_versions(df)))
+    assert_same_rows(spark_rows(again), spark_rows(versions))
+    assert summaries == spark_rows(C.delivery_summary(df).orderBy("delivered_at"))
