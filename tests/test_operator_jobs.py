@@ -34,3 +34,38 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, base, job, sql):
     compare_with_sql(job(spark, base), base, sql)
+
+
+def test_parsed_orders_agree_with_parsed_headers(spark, base):
+    from orderpulse.plans import message_jobs
+
+    parsed = J.parse_order_json(spark, base).select(
+        "partition", "offset", "order_id", "customer_id", "amount", "timestamp"
+    )
+    headers = message_jobs.parse_order_messages(spark, base).select(
+        "partition", "offset", "order_id", "customer_id", "amount", "timestamp"
+    )
+    assert parsed.exceptAll(headers).count() == 0 and headers.exceptAll(parsed).count() == 0
+
+
+def test_serialized_history_parses_back(spark, base):
+    from pyspark.sql import functions as F
+
+    from orderpulse import schemas
+    from orderpulse.sources import tables
+
+    back = J.serialize_order_json(spark, base).select(F.from_json("json", schemas.ORDER).alias("o")).select("o.*")
+    history = tables.order_history(spark, base)
+    assert back.exceptAll(history).count() == 0 and history.exceptAll(back).count() == 0
+
+
+def test_generated_lines_are_in_range(spark, base):
+    from pyspark.sql import functions as F
+
+    lines = J.generate_order_lines(spark, base)
+    stats = lines.agg(
+        F.min("line_no"), F.max("line_no"), F.min("volume"), F.max("volume"), F.count(F.when(F.col("price").isNull(), 1))
+    ).first()
+    assert stats[0] == 1 and stats[1] <= 100 and stats[2] >= 0 and stats[3] <= 100 and stats[4] == 0
+    per_order = lines.groupBy("order_id").agg(F.max("line_no").alias("n"), F.count(F.lit(1)).alias("c"))
+    assert per_order.where(F.col("n") != F.col("c")).count() == 0
