@@ -43,6 +43,7 @@ def dedup_table(spark: SparkSession, base: str) -> str:
 
 
 def dedup_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The stored de-duplicated history (one row per consistent order)."""
     return spark.read.schema(schemas.ORDER).parquet(f"{dedup_table(spark, base)}/clean")
 
 
@@ -113,6 +114,7 @@ SELECT order_id, amount, computed_amount, abs(amount - computed_amount) > 0.01 A
 
 
 def order_size_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Orders counted by their number of lines."""
     ensure_utc(spark)
     return O.size_distribution(dedup_orders(spark, base))
 
@@ -125,6 +127,7 @@ FROM dedup WHERE order_lines IS NOT NULL GROUP BY 1
 
 
 def daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and order amount per UTC day, each order counted once."""
     ensure_utc(spark)
     return O.daily_revenue(dedup_orders(spark, base))
 
@@ -137,6 +140,7 @@ FROM dedup WHERE "timestamp" IS NOT NULL GROUP BY 1
 
 
 def customer_order_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's order count, amounts and first and last order time."""
     ensure_utc(spark)
     return O.customer_order_stats(dedup_orders(spark, base))
 
@@ -156,6 +160,7 @@ CUSTOMER_ORDER_STATS_SQL = f"WITH {_STATS_CTE} SELECT * FROM stats"
 
 
 def top_customers_by_amount(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k customers with the largest total order amount."""
     ensure_utc(spark)
     return O.top_customers(O.customer_order_stats(dedup_orders(spark, base)), k)
 
