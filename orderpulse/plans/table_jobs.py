@@ -125,15 +125,16 @@ def compact_fact_partitions(
 ) -> DataFrame:
     """Rewrite closed date partitions into few files; return the table read after.
 
-    By default every date before the latest one present is compacted.
+    By default every date before the latest one present is compacted, rows
+    of the history and the stream folders alike.
     """
     ensure_utc(spark)
     store = fact_store(spark, base)
-    catalog.register_fact_table(spark, name, store.history, store.stream)
+    table = catalog.register_fact_table(spark, name, store.history, store.stream)
     if dates is None:
-        present = sorted(catalog.partition_dates(spark, f"{name}_batch"))
-        latest = spark.table(name).agg(F.max("date")).first()[0]
-        dates = [d for d in present if latest is None or dt.date.fromisoformat(d) < latest]
+        present = [r[0] for r in table.where(F.col("date").isNotNull()).select("date").distinct().collect()]
+        latest = max(present) if present else None
+        dates = [d for d in present if d < latest]
     catalog.compact_partitions(spark, name, dates, new_work_dir(spark, "compacted"), files_per_date)
     return spark.sql(f"SELECT order_id, customer_id, `timestamp`, `date`, amount, industry FROM {name}")
 

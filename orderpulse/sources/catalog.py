@@ -57,17 +57,52 @@ def _ensure_table(spark: SparkSession, table: str, location: str) -> bool:
     return True
 
 
+def _compacted_tables(spark: SparkSession, name: str) -> list[tuple[int, str, list[str]]]:
+    """Compacted-date tables of a fact table, oldest first: (version, table,
+    dates it holds). The dates are kept as a table property."""
+    prefix = f"{name}_compacted_"
+    found = []
+    for t in spark.catalog.listTables():
+        if t.name.startswith(prefix) and t.name[len(prefix):].isdigit():
+            props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {t.name}").collect()}
+            dates = [d for d in props.get("compacted_dates", "").split(",") if d]
+            found.append((int(t.name[len(prefix):]), t.name, dates))
+    return sorted(found)
+
+
+def _not_in(dates) -> str:
+    if not dates:
+        return ""
+    listed = ", ".join(f"DATE '{d}'" for d in sorted(dates))
+    return f" WHERE `date` IS NULL OR `date` NOT IN ({listed})"
+
+
+def _define_view(spark: SparkSession, name: str) -> None:
+    """(Re)define the view: each date is read from the newest compacted
+    table holding it, other dates from the batch and stream tables. One
+    ``CREATE OR REPLACE VIEW`` switches readers at once."""
+    compacted = _compacted_tables(spark, name)
+    covered: set[str] = set()
+    parts = []
+    for _, table, dates in reversed(compacted):
+        parts.append(f"SELECT {FACT_SELECT} FROM {table}{_not_in(covered)}")
+        covered |= set(dates)
+    parts.append(f"SELECT {FACT_SELECT} FROM {name}_batch{_not_in(covered)}")
+    if spark.catalog.tableExists(f"{name}_stream"):
+        parts.append(f"SELECT {FACT_SELECT} FROM {name}_stream{_not_in(covered)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + " UNION ALL ".join(parts))
+
+
 def register_fact_table(spark: SparkSession, name: str, batch_location: str, stream_location: str | None = None) -> DataFrame:
     """Register the fact folders under ``name`` and return the table by name."""
     batch_table = f"{name}_batch"
     if _ensure_table(spark, batch_table, batch_location):
         spark.catalog.recoverPartitions(batch_table)
-    parts = [f"SELECT {FACT_SELECT} FROM {batch_table}"]
+        for _, table, _ in _compacted_tables(spark, name):
+            spark.sql(f"DROP TABLE {table}")
     if stream_location:
-        stream_table = f"{name}_stream"
-        _ensure_table(spark, stream_table, stream_location)
-        parts.append(f"SELECT {FACT_SELECT} FROM {stream_table}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + " UNION ALL ".join(parts))
+        _ensure_table(spark, f"{name}_stream", stream_location)
+    _define_view(spark, name)
     return spark.table(name)
 
 
@@ -86,22 +121,29 @@ def partition_dates(spark: SparkSession, table: str) -> list:
 
 
 def compact_partitions(spark: SparkSession, name: str, dates: list, root: str, files_per_date: int = 1) -> list:
-    """Rewrite the listed date partitions of the batch table into
-    ``files_per_date`` files each.
-
-    One job writes every listed date into a new versioned folder; then each
-    partition's catalog location is switched to its new folder. Readers that
-    go through the catalog see either the old or the new files of a date,
-    never both. The old files are left in place for readers still running.
+    """Rewrite the listed dates of a registered fact table, from both the
+    batch and the stream folders, into ``files_per_date`` files each.
+
+    One job writes the rows of every listed date, read through the view,
+    into a new folder, registered as the next compacted-date table; then one
+    view redefinition makes readers take those dates from it. Readers see
+    either the old files of a date or the new ones, never both or neither.
+    Other dates keep their files, and no file is deleted.
     """
-    table = f"{name}_batch"
+    dates = sorted({str(d) for d in dates})
     if not dates:
         return []
+    previous = _compacted_tables(spark, name)
+    version = (previous[-1][0] + 1) if previous else 1
+    table = f"{name}_compacted_{version}"
     target = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    rows = spark.table(table).where(F.col("date").isin([F.lit(d) for d in dates]))
+    rows = spark.table(name).where(F.col("date").isin([F.lit(d).cast("date") for d in dates]))
     salt = F.pmod(F.xxhash64("order_id", "industry"), F.lit(files_per_date))
     rows.repartition(F.col("date"), salt).write.partitionBy("date").parquet(target)
-    for d in dates:
-        spark.sql(f"ALTER TABLE {table} PARTITION (`date`='{d}') SET LOCATION {_quote(f'{target}/date={d}')}")
-    spark.catalog.refreshTable(table)
-    return list(dates)
+    spark.sql(
+        f"CREATE TABLE {table} ({FACT_DDL_COLUMNS}) USING parquet PARTITIONED BY (`date`) "
+        f"LOCATION {_quote(target)} TBLPROPERTIES ('compacted_dates'='{','.join(dates)}')"
+    )
+    spark.catalog.recoverPartitions(table)
+    _define_view(spark, name)
+    return dates

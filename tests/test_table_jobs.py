@@ -32,3 +32,30 @@ def test_registered_table_prunes_dates(spark, base):
     df = J.register_order_table(spark, base, name="order_industry_pruning")
     plan = df.where("date = DATE '2026-01-02'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2026-01-02" in plan
+
+
+def test_compaction_rewrites_listed_dates_only_and_keeps_rows(spark, base):
+    import datetime as dt
+
+    from orderpulse.plans.facts import fact_store, read_facts
+    from orderpulse.session import new_work_dir
+    from orderpulse.sources import catalog
+
+    store = fact_store(spark, base)
+    name = "order_industry_compaction_check"
+    before = spark_rows(catalog.register_fact_table(spark, name, store.history, store.stream))
+    first = [dt.date(2025, 12, 31), dt.date(2026, 1, 1)]
+    catalog.compact_partitions(spark, name, first, new_work_dir(spark, "compact-test"), files_per_date=1)
+    catalog.compact_partitions(spark, name, [dt.date(2026, 1, 1), dt.date(2026, 1, 2)], new_work_dir(spark, "compact-test"))
+    after_df = spark.table(name)
+    assert_same_rows(spark_rows(after_df), before)
+    assert_same_rows(spark_rows(after_df), spark_rows(read_facts(spark, store)))
+    from pyspark.sql import functions as F
+
+    def files_of(day):
+        rows = spark.table(name).where(F.col("date") == F.lit(day)).select(F.input_file_name()).distinct().collect()
+        return [r[0] for r in rows]
+
+    compacted = files_of(dt.date(2026, 1, 1))
+    assert len(compacted) == 1 and "compact-test" in compacted[0]
+    assert all("compact-test" not in f for f in files_of(dt.date(2025, 12, 20)))
