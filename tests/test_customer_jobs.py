@@ -1,6 +1,7 @@
 """Customer-delivery jobs against their reference SQL on the stored tables."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -96,3 +97,23 @@ def test_merging_deliveries_one_by_one_equals_versions(spark):
     assert_same_rows(spark_rows(versions), spark_rows(C.customer_versions(df)))
     assert_same_rows(spark_rows(again), spark_rows(versions))
     assert summaries == spark_rows(C.delivery_summary(df).orderBy("delivered_at"))
+
+
+def test_loading_deliveries_into_stored_tables(spark, base, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from orderpulse.sources import tables
+
+    batches = tables.customer_batches(spark, base)
+    times = sorted(r[0] for r in batches.select("delivered_at").distinct().collect())[:4]
+    loaded = batches.where(F.col("delivered_at").isin(times))
+    root = os.path.join(tmp_dir, "customers")
+    for t in times + times[-1:]:
+        paths = J.apply_delivery(spark, root, batches.where(F.col("delivered_at") == F.lit(t)))
+    assert_same_rows(spark_rows(spark.read.parquet(paths["current"])), spark_rows(C.current_customers(loaded)))
+    assert_same_rows(spark_rows(spark.read.parquet(paths["versions"])), spark_rows(C.customer_versions(loaded)))
+    summary = spark.read.parquet(paths["deliveries"]).select(
+        "delivered_at", "rows", "repeated_rows", "ids", "new_ids", "changed_ids", "unchanged_ids"
+    )
+    expected = C.delivery_summary(loaded)
+    assert_same_rows(spark_rows(summary), spark_rows(expected))
