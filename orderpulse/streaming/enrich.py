@@ -116,10 +116,18 @@ def run_enrich_stored_topic(
     checkpoint: str,
     industry_map: DataFrame | None = None,
     trigger: dict | None = None,
+    starting_offsets: dict[int, int] | None = None,
 ) -> None:
     """The same enrichment over a stored copy of the topic under ``base``,
-    drained with an ``availableNow`` trigger."""
+    drained with an ``availableNow`` trigger. ``starting_offsets`` maps a
+    topic partition to its first offset to read (others are read whole)."""
     records = tables.stream_table(spark, base, "order_messages")
+    if starting_offsets:
+        keep = None
+        for partition, start in starting_offsets.items():
+            c = (F.col("partition") != F.lit(partition)) | (F.col("offset") >= F.lit(start))
+            keep = c if keep is None else keep & c
+        records = records.where(keep)
     if industry_map is None:
         industry_map = static_industry_map(spark, tables.customer_batches(spark, base))
     for q in start_enrichment(records, industry_map, output, unmatched_output, checkpoint, trigger):

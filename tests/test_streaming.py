@@ -112,3 +112,20 @@ def test_dedup_stream_passes_each_payload_once(spark, base, tmp_dir):
     expected = {(r.p.partition, r.p.offset) for r in firsts.collect()}
     expected |= {(r.partition, r.offset) for r in records.where(F.col("value").isNull()).collect()}
     assert {(r.partition, r.offset) for r in got.collect()} == expected
+
+
+def test_stored_topic_enrichment_from_a_starting_offset(spark, base, tmp_dir):
+    from orderpulse.streaming.enrich import run_enrich_stored_topic
+
+    records = tables.order_messages(spark, base)
+    bounds = records.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
+    starts = {p: (lo + hi) // 2 for p, lo, hi in bounds}
+    industry_map = customer_industry_map(current_customers(tables.customer_batches(spark, base))).cache()
+    out, unmatched, ck = (os.path.join(tmp_dir, p) for p in ("facts", "unmatched", "ck"))
+    run_enrich_stored_topic(spark, base, out, unmatched, ck, industry_map=industry_map, starting_offsets=starts)
+    cond = None
+    for p, start in starts.items():
+        c = (F.col("partition") != p) | (F.col("offset") >= start)
+        cond = c if cond is None else cond & c
+    expected = matched_rows(message_headers(records.where(cond)), industry_map)
+    assert_same_rows(spark_rows(spark.read.parquet(out).select(*FACT_COLUMNS)), spark_rows(expected))
