@@ -71,11 +71,14 @@ def history_headers(history: DataFrame) -> DataFrame:
     )
 
 
-def matched_rows(headers: DataFrame, industry_map: DataFrame) -> DataFrame:
-    """Fact rows: one per order and industry item of its customer."""
+def matched_rows(headers: DataFrame, industry_map: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Fact rows: one per order and industry item of its customer.
+
+    ``keep`` names header columns carried along after the fact columns.
+    """
     items = industry_map.where(F.col("industry").isNotNull())
     joined = headers.join(items, headers["customer_id"] == items["known_id"], "inner")
-    return joined.select(*FACT_COLUMNS)
+    return joined.select(*FACT_COLUMNS, *keep)
 
 
 def unmatched_rows(headers: DataFrame, industry_map: DataFrame, source: str) -> DataFrame:

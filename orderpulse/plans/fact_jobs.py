@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators import movers
 from orderpulse.plans.fact_sql import with_facts
-from orderpulse.plans.facts import fact_store, facts, read_fact_folder, read_unmatched
+from orderpulse.plans.facts import fact_store, facts, read_fact_folder, read_stream_facts, read_unmatched
 from orderpulse.session import ensure_utc
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 7)
@@ -36,9 +36,10 @@ FROM history_headers h JOIN bridge b ON h.customer_id = b.customer_id
 
 
 def enrich_order_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The fact rows the enrichment stream appended from the stored topic."""
+    """The fact rows the enrichment stream appended from the stored topic
+    (with any replayed ranges replaced by their replay)."""
     ensure_utc(spark)
-    return read_fact_folder(spark, fact_store(spark, base).stream)
+    return read_stream_facts(spark, fact_store(spark, base))
 
 
 ENRICH_ORDER_STREAM_SQL = with_facts(

@@ -18,9 +18,10 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderpulse.operators.customers import customer_versions
-from orderpulse.operators.enrich import history_headers, matched_rows, point_in_time_rows, unmatched_rows
+from orderpulse.operators.enrich import history_headers, matched_rows, message_headers, point_in_time_rows, unmatched_rows
 from orderpulse.schemas import FACT, FACT_COLUMNS
 from orderpulse.session import ensure_utc, new_work_dir, path_exists
 from orderpulse.sources import tables
@@ -52,6 +53,49 @@ class FactStore:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/enrich"
 
+    @property
+    def replays(self) -> str:
+        return f"{self.root}/replays"
+
+    @property
+    def replay_ranges(self) -> str:
+        return f"{self.root}/replay_ranges"
+
+
+POSITION_COLUMNS = ["record_partition", "record_offset"]
+STREAM_FACT = T.StructType(
+    FACT.fields
+    + [T.StructField("record_partition", T.IntegerType()), T.StructField("record_offset", T.LongType())]
+)
+REPLAY_FACT = T.StructType(STREAM_FACT.fields + [T.StructField("replay", T.IntegerType())])
+
+
+def replay_ranges(spark: SparkSession, store: FactStore) -> list[tuple[int, int, int, int]]:
+    """Committed replays as (replay, topic partition, start, end): a small
+    table with one row per replay and topic partition."""
+    if not path_exists(spark, store.replay_ranges):
+        return []
+    rows = spark.read.parquet(store.replay_ranges).select("replay", "partition", "start", "end").collect()
+    return sorted((int(r[0]), int(r[1]), int(r[2]), int(r[3])) for r in rows)
+
+
+def _covers(r: tuple[int, int, int, int]) -> str:
+    _, partition, start, end = r
+    return f"(record_partition = {partition} AND record_offset >= {start} AND record_offset < {end})"
+
+
+def replay_filters(ranges: list[tuple[int, int, int, int]]) -> tuple[str, str] | None:
+    """SQL predicates applying committed replays: (stream rows to keep,
+    replay rows to keep). A stream row is dropped when any replay covered
+    its record; a replay row is dropped when a later replay covered it.
+    Plain filters with literals: no join, whatever the table size."""
+    if not ranges:
+        return None
+    stream_keep = "NOT (" + " OR ".join(_covers(r) for r in ranges) + ")"
+    ids = ", ".join(str(i) for i in sorted({r[0] for r in ranges}))
+    later = " AND ".join(f"NOT (replay < {r[0]} AND {_covers(r)})" for r in ranges)
+    return stream_keep, f"replay IN ({ids}) AND {later}"
+
 
 def backfill_history(
     history: DataFrame,
@@ -96,9 +140,65 @@ def read_fact_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT).parquet(path).select(*FACT_COLUMNS)
 
 
+def read_stream_facts(spark: SparkSession, store: FactStore) -> DataFrame:
+    """The stream's committed fact rows, with replayed ranges of the topic
+    replaced by their replay's rows."""
+    filters = replay_filters(replay_ranges(spark, store))
+    if filters is None:
+        return read_fact_folder(spark, store.stream)
+    stream_keep, replay_keep = filters
+    stream = spark.read.schema(STREAM_FACT).parquet(store.stream).where(F.expr(stream_keep))
+    replays = spark.read.schema(REPLAY_FACT).parquet(store.replays).where(F.expr(replay_keep))
+    return stream.select(*FACT_COLUMNS).unionByName(replays.select(*FACT_COLUMNS))
+
+
 def read_facts(spark: SparkSession, store: FactStore) -> DataFrame:
     """The whole fact table: history loads plus the stream's committed rows."""
-    return read_fact_folder(spark, store.history).unionByName(read_fact_folder(spark, store.stream))
+    return read_fact_folder(spark, store.history).unionByName(read_stream_facts(spark, store))
+
+
+def replay_into_store(
+    spark: SparkSession,
+    store: FactStore,
+    records: DataFrame,
+    industry_map: DataFrame,
+    ranges: dict[int, tuple[int, int]] | None = None,
+) -> DataFrame:
+    """Re-enrich a bounded offset range of the topic and replace the
+    stream's rows of those records with the result.
+
+    ``records`` is a batch read of the topic (``sources.kafka.topic_range``
+    or a stored copy); ``ranges`` maps a topic partition to (start
+    inclusive, end exclusive), by default every record given. The replay's
+    rows are written first and its ranges last: the ranges commit the
+    replay, so readers see either the old rows of those records or the new
+    ones. Returns the replay's rows.
+    """
+    from orderpulse.sources.kafka import in_offset_range
+
+    if not ranges:
+        bounds = records.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
+        ranges = {int(p): (int(lo), int(hi) + 1) for p, lo, hi in bounds}
+    done = replay_ranges(spark, store)
+    replay = (max(r[0] for r in done) + 1) if done else 1
+    positioned = in_offset_range(records, ranges).withColumnRenamed("partition", "record_partition").withColumnRenamed(
+        "offset", "record_offset"
+    )
+    headers = message_headers(positioned, keep=POSITION_COLUMNS)
+    rows = matched_rows(headers, industry_map, keep=POSITION_COLUMNS).withColumn("replay", F.lit(replay))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("replay", "date")
+        .parquet(store.replays)
+    )
+    committed = spark.createDataFrame(
+        [(replay, p, s, e) for p, (s, e) in sorted(ranges.items())], "replay int, partition int, start bigint, end bigint"
+    )
+    committed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("replay").parquet(
+        store.replay_ranges
+    )
+    return spark.read.schema(REPLAY_FACT).parquet(store.replays).where(F.col("replay") == replay).select(*FACT_COLUMNS)
 
 
 def read_unmatched(spark: SparkSession, store: FactStore) -> DataFrame:
@@ -141,3 +241,19 @@ def facts(spark: SparkSession, base: str) -> DataFrame:
 
 def with_fact_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c) for c in FACT_COLUMNS])
+
+
+def register_store(spark: SparkSession, name: str, store: FactStore) -> DataFrame:
+    """Register a fact store's folders (with its committed replays) as one
+    catalog table and return it by name."""
+    from orderpulse.sources.catalog import register_fact_table
+
+    predicates = replay_filters(replay_ranges(spark, store))
+    return register_fact_table(
+        spark, name, store.history, store.stream, store.replays if predicates else None, predicates
+    )
+
+
+def industry_map_of(spark: SparkSession, store: FactStore) -> DataFrame:
+    """The customer industry map the store was built with."""
+    return spark.read.parquet(f"{store.root}/_industry_map")

@@ -24,7 +24,7 @@ from orderpulse.operators.messages import validate_records
 from orderpulse.operators.orders import dedup_orders
 from orderpulse.plans.customer_jobs import CURRENT_CUSTOMERS_SQL
 from orderpulse.plans.fact_sql import with_facts
-from orderpulse.plans.facts import fact_store, facts, read_fact_folder
+from orderpulse.plans.facts import fact_store, facts, read_fact_folder, register_store
 from orderpulse.session import ensure_utc, new_work_dir
 from orderpulse.sources import catalog, kafka, tables
 from orderpulse.sources.files import read_csv_text, read_orders_jsonl, write_csv, write_orders_jsonl
@@ -74,8 +74,7 @@ def parquet_stream_sink(spark: SparkSession, base: str) -> DataFrame:
 def external_table(spark: SparkSession, base: str) -> DataFrame:
     """The fact folders registered as a date-partitioned external table."""
     ensure_utc(spark)
-    store = fact_store(spark, base)
-    return catalog.register_fact_table(spark, "order_industry", store.history, store.stream)
+    return register_store(spark, "order_industry", fact_store(spark, base))
 
 
 def table_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from orderpulse.operators import baseline as B
 from orderpulse.operators.customers import current_customers, customer_industry_map
 from orderpulse.operators.enrich import matched_rows, message_headers
 from orderpulse.plans.fact_sql import with_facts
-from orderpulse.plans.facts import fact_store, facts
+from orderpulse.plans.facts import fact_store, facts, register_store
 from orderpulse.session import ensure_utc, new_work_dir, path_exists
 from orderpulse.sources import catalog, tables
 
@@ -112,8 +112,7 @@ FROM facts WHERE date IN (SELECT date FROM late_dates) GROUP BY date, industry
 def register_order_table(spark: SparkSession, base: str, name: str = "order_industry") -> DataFrame:
     """Register the fact folders as a date-partitioned table and read it by name."""
     ensure_utc(spark)
-    store = fact_store(spark, base)
-    catalog.register_fact_table(spark, name, store.history, store.stream)
+    register_store(spark, name, fact_store(spark, base))
     return spark.sql(f"SELECT order_id, customer_id, `timestamp`, `date`, amount, industry FROM {name}")
 
 
@@ -129,8 +128,7 @@ def compact_fact_partitions(
     of the history and the stream folders alike.
     """
     ensure_utc(spark)
-    store = fact_store(spark, base)
-    table = catalog.register_fact_table(spark, name, store.history, store.stream)
+    table = register_store(spark, name, fact_store(spark, base))
     if dates is None:
         present = [r[0] for r in table.where(F.col("date").isNotNull()).select("date").distinct().collect()]
         latest = max(present) if present else None

@@ -40,7 +40,15 @@ def _same_path(a: str | None, b: str) -> bool:
     return strip(a) == strip(b)
 
 
-def _ensure_table(spark: SparkSession, table: str, location: str) -> bool:
+REPLAY_DDL_COLUMNS = (
+    "order_id STRING, customer_id STRING, `timestamp` TIMESTAMP, amount DOUBLE, industry STRING, "
+    "record_partition INT, record_offset BIGINT, replay INT, `date` DATE"
+)
+
+
+def _ensure_table(
+    spark: SparkSession, table: str, location: str, columns: str = FACT_DDL_COLUMNS, partitions: str = "`date`"
+) -> bool:
     """Create an external partitioned table over ``location`` unless it
     already points there (keeping its partition state). A table of that name
     over another location is dropped first; its files stay. Returns whether
@@ -51,8 +59,8 @@ def _ensure_table(spark: SparkSession, table: str, location: str) -> bool:
     if current is not None:
         spark.sql(f"DROP TABLE {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({FACT_DDL_COLUMNS}) USING parquet "
-        f"PARTITIONED BY (`date`) LOCATION {_quote(location)}"
+        f"CREATE TABLE {table} ({columns}) USING parquet "
+        f"PARTITIONED BY ({partitions}) LOCATION {_quote(location)}"
     )
     return True
 
@@ -77,9 +85,16 @@ def _not_in(dates) -> str:
     return f" WHERE `date` IS NULL OR `date` NOT IN ({listed})"
 
 
+def _and(where: str, predicate: str | None) -> str:
+    if not predicate:
+        return where
+    return f"{where} AND ({predicate})" if where else f" WHERE ({predicate})"
+
+
 def _define_view(spark: SparkSession, name: str) -> None:
     """(Re)define the view: each date is read from the newest compacted
-    table holding it, other dates from the batch and stream tables. One
+    table holding it, other dates from the batch and stream tables, with
+    replayed topic records taken from their latest replay. One
     ``CREATE OR REPLACE VIEW`` switches readers at once."""
     compacted = _compacted_tables(spark, name)
     covered: set[str] = set()
@@ -87,14 +102,33 @@ def _define_view(spark: SparkSession, name: str) -> None:
     for _, table, dates in reversed(compacted):
         parts.append(f"SELECT {FACT_SELECT} FROM {table}{_not_in(covered)}")
         covered |= set(dates)
-    parts.append(f"SELECT {FACT_SELECT} FROM {name}_batch{_not_in(covered)}")
+    rest = _not_in(covered).replace(" WHERE ", " WHERE (", 1) + ")" if covered else ""
+    parts.append(f"SELECT {FACT_SELECT} FROM {name}_batch{rest}")
+    stream_keep = replay_keep = None
+    if spark.catalog.tableExists(f"{name}_replays"):
+        props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}_replays").collect()}
+        stream_keep, replay_keep = props.get("stream_keep"), props.get("replay_keep")
     if spark.catalog.tableExists(f"{name}_stream"):
-        parts.append(f"SELECT {FACT_SELECT} FROM {name}_stream{_not_in(covered)}")
+        parts.append(f"SELECT {FACT_SELECT} FROM {name}_stream{_and(rest, stream_keep)}")
+    if replay_keep:
+        parts.append(f"SELECT {FACT_SELECT} FROM {name}_replays{_and(rest, replay_keep)}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + " UNION ALL ".join(parts))
 
 
-def register_fact_table(spark: SparkSession, name: str, batch_location: str, stream_location: str | None = None) -> DataFrame:
-    """Register the fact folders under ``name`` and return the table by name."""
+def register_fact_table(
+    spark: SparkSession,
+    name: str,
+    batch_location: str,
+    stream_location: str | None = None,
+    replays_location: str | None = None,
+    replay_predicates: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Register the fact folders under ``name`` and return the table by name.
+
+    ``replays_location`` and ``replay_predicates`` (see
+    :func:`orderpulse.plans.facts.replay_filters`) make replayed topic
+    ranges replace the stream's rows of those records.
+    """
     batch_table = f"{name}_batch"
     if _ensure_table(spark, batch_table, batch_location):
         spark.catalog.recoverPartitions(batch_table)
@@ -102,6 +136,14 @@ def register_fact_table(spark: SparkSession, name: str, batch_location: str, str
             spark.sql(f"DROP TABLE {table}")
     if stream_location:
         _ensure_table(spark, f"{name}_stream", stream_location)
+    replays = f"{name}_replays"
+    if replays_location and replay_predicates:
+        _ensure_table(spark, replays, replays_location, REPLAY_DDL_COLUMNS, "replay, `date`")
+        spark.catalog.recoverPartitions(replays)
+        stream_keep, replay_keep = replay_predicates
+        spark.sql(f"ALTER TABLE {replays} SET TBLPROPERTIES ('stream_keep'='{stream_keep}', 'replay_keep'='{replay_keep}')")
+    elif spark.catalog.tableExists(replays):
+        spark.sql(f"DROP TABLE {replays}")
     _define_view(spark, name)
     return spark.table(name)
 

@@ -46,8 +46,11 @@ def start_enrichment(
     ``trigger`` is passed to ``DataStreamWriter.trigger``, by default
     ``availableNow`` (drain the available input, then stop).
     """
-    headers = message_headers(records)
-    matched = matched_rows(headers, industry_map)
+    positioned = records.withColumnRenamed("partition", "record_partition").withColumnRenamed("offset", "record_offset")
+    headers = message_headers(positioned, keep=["record_partition", "record_offset"])
+    # Fact rows keep the position of their record, so a replay of a range
+    # of the topic can replace exactly the rows those records produced.
+    matched = matched_rows(headers, industry_map, keep=["record_partition", "record_offset"])
     unmatched = unmatched_rows(headers, industry_map, "stream")
     q1 = _apply_trigger(
         matched.writeStream.format("parquet")

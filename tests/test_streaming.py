@@ -129,3 +129,37 @@ def test_stored_topic_enrichment_from_a_starting_offset(spark, base, tmp_dir):
         cond = c if cond is None else cond & c
     expected = matched_rows(message_headers(records.where(cond)), industry_map)
     assert_same_rows(spark_rows(spark.read.parquet(out).select(*FACT_COLUMNS)), spark_rows(expected))
+
+
+def test_replay_replaces_the_stream_rows_of_its_records(spark, base, tmp_dir):
+    from orderpulse.plans.facts import build_fact_store, read_stream_facts, register_store, replay_into_store
+
+    store = build_fact_store(spark, base, root=os.path.join(tmp_dir, "store"))
+    records = tables.order_messages(spark, base)
+    before = spark_rows(read_stream_facts(spark, store))
+    bounds = records.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
+    lower = {p: (lo, (lo + hi) // 2) for p, lo, hi in bounds}
+    # A made-up industry map in which every known customer gained one industry.
+    base_map = spark.read.parquet(f"{store.root}/_industry_map")
+    extra = base_map.where(F.col("industry").isNotNull()).select("known_id").distinct().withColumn("industry", F.lit("Extra"))
+    changed_map = base_map.unionByName(extra)
+    replayed = replay_into_store(spark, store, records, changed_map, lower)
+    after = read_stream_facts(spark, store)
+
+    in_lower = None
+    for p, (s, e) in lower.items():
+        c = (F.col("partition") == p) & (F.col("offset") >= s) & (F.col("offset") < e)
+        in_lower = c if in_lower is None else in_lower | c
+    expected_new = matched_rows(message_headers(records.where(in_lower)), changed_map)
+    expected_old = matched_rows(message_headers(records.where(~in_lower)), base_map)
+    assert_same_rows(spark_rows(replayed), spark_rows(expected_new))
+    assert_same_rows(spark_rows(after), spark_rows(expected_new.unionByName(expected_old)))
+    assert len(spark_rows(after)) > len(before)
+
+    # Replaying the same range with the original map restores the rows.
+    replay_into_store(spark, store, records, base_map, lower)
+    assert_same_rows(spark_rows(read_stream_facts(spark, store)), before)
+    table = register_store(spark, "order_industry_replay_check", store)
+    assert_same_rows(spark_rows(table), spark_rows(
+        spark.read.parquet(store.history).select(*FACT_COLUMNS).unionByName(read_stream_facts(spark, store))
+    ))
