@@ -40,6 +40,10 @@ def _same_path(a: str | None, b: str) -> bool:
     return strip(a) == strip(b)
 
 
+STREAM_DDL_COLUMNS = (
+    "order_id STRING, customer_id STRING, `timestamp` TIMESTAMP, amount DOUBLE, industry STRING, "
+    "record_partition INT, record_offset BIGINT, `date` DATE"
+)
 REPLAY_DDL_COLUMNS = (
     "order_id STRING, customer_id STRING, `timestamp` TIMESTAMP, amount DOUBLE, industry STRING, "
     "record_partition INT, record_offset BIGINT, replay INT, `date` DATE"
@@ -135,7 +139,7 @@ def register_fact_table(
         for _, table, _ in _compacted_tables(spark, name):
             spark.sql(f"DROP TABLE {table}")
     if stream_location:
-        _ensure_table(spark, f"{name}_stream", stream_location)
+        _ensure_table(spark, f"{name}_stream", stream_location, STREAM_DDL_COLUMNS)
     replays = f"{name}_replays"
     if replays_location and replay_predicates:
         _ensure_table(spark, replays, replays_location, REPLAY_DDL_COLUMNS, "replay, `date`")
