@@ -86,15 +86,6 @@ def movers_vs_baseline(facts: DataFrame, baseline: DataFrame, as_of, hours: int
     )
 
 
-def late_record_dates(headers_with_arrival: DataFrame) -> DataFrame:
-    """Event dates of records whose event date precedes their arrival date."""
-    return (
-        headers_with_arrival.where(F.col("date").isNotNull() & (F.col("date") < F.to_date("arrival")))
-        .select("date")
-        .distinct()
-    )
-
-
 def restated_totals(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Daily totals recomputed from all fact rows of the given dates only."""
     return daily_totals(facts.join(dates, "date", "left_semi")).select(*DAILY_TOTAL_COLUMNS)

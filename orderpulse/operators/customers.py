@@ -165,10 +165,6 @@ def customer_industry_counts(current: DataFrame, bridge: DataFrame) -> DataFrame
     return listed.unionByName(without)
 
 
-
-VERSION_COLUMNS = ["customer_id", "company_name", "specialized_industries", "valid_from", "valid_to"]
-
-
 def delivery_changes(versions: DataFrame, delivery: DataFrame) -> DataFrame:
     """Each customer's chosen row of a delivery flagged against its open
     version: ``is_new`` (no version yet) or ``is_same`` (company name and

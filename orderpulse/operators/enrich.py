@@ -18,7 +18,6 @@ from orderpulse.functions.orders import decode_payload, order_date, parse_order
 from orderpulse.schemas import FACT_COLUMNS
 
 HEADER_COLUMNS = ["order_id", "customer_id", "amount", "timestamp", "date"]
-UNMATCHED_COLUMNS = ["source", "order_id", "customer_id", "timestamp", "amount", "reason"]
 
 
 def message_headers(records: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:

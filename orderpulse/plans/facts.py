@@ -239,10 +239,6 @@ def facts(spark: SparkSession, base: str) -> DataFrame:
     return read_facts(spark, fact_store(spark, base))
 
 
-def with_fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in FACT_COLUMNS])
-
-
 def register_store(spark: SparkSession, name: str, store: FactStore) -> DataFrame:
     """Register a fact store's folders (with its committed replays) as one
     catalog table and return it by name."""

@@ -33,12 +33,6 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return df.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in columns])
 
 
-def read_customer_delivery_csv(spark: SparkSession, path: str, delivered_at) -> DataFrame:
-    """One customer delivery file as text rows stamped with its delivery time."""
-    cols = ["customer_id", "company_name", "specialized_industries"]
-    return read_csv_text(spark, path, cols).withColumn("delivered_at", F.lit(delivered_at).cast("timestamp"))
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder keeping values exactly (no trimming; empty
     text quoted, NULL empty), so :func:`read_csv_text` reads it back."""
