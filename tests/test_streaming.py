@@ -163,3 +163,29 @@ def test_replay_replaces_the_stream_rows_of_its_records(spark, base, tmp_dir):
     assert_same_rows(spark_rows(table), spark_rows(
         spark.read.parquet(store.history).select(*FACT_COLUMNS).unionByName(read_stream_facts(spark, store))
     ))
+
+
+def test_replayed_micro_batches_change_nothing(spark, base, tmp_dir):
+    from orderpulse.plans.facts import fact_store, read_fact_folder
+
+    records = tables.order_messages(spark, base)
+    industry_map = customer_industry_map(current_customers(tables.customer_batches(spark, base))).cache()
+    history = read_fact_folder(spark, fact_store(spark, base).history)
+    root = os.path.join(tmp_dir, "movers")
+    process = S.top_movers_batch(spark, history, industry_map, f"{root}/facts", f"{root}/progress", f"{root}/ranking")
+    first, second = records.where(F.col("offset") % 2 == 0), records.where(F.col("offset") % 2 == 1)
+    process(first, 0)
+    process(second, 1)
+    facts_once = spark_rows(spark.read.parquet(f"{root}/facts").select(*FACT_COLUMNS))
+    ranking_once = spark_rows(spark.read.parquet(f"{root}/ranking"))
+    process(second, 1)
+    assert_same_rows(spark_rows(spark.read.parquet(f"{root}/facts").select(*FACT_COLUMNS)), facts_once)
+    assert spark_rows(spark.read.parquet(f"{root}/ranking")) == ranking_once
+
+    dedup_root = os.path.join(tmp_dir, "dedup")
+    dedup = S.dedup_batch(spark, f"{dedup_root}/out", f"{dedup_root}/seen", 24 * 7)
+    dedup(first, 0)
+    dedup(second, 1)
+    once = spark_rows(spark.read.parquet(f"{dedup_root}/out"))
+    dedup(second, 1)
+    assert_same_rows(spark_rows(spark.read.parquet(f"{dedup_root}/out")), once)
