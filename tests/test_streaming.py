@@ -189,3 +189,22 @@ def test_replayed_micro_batches_change_nothing(spark, base, tmp_dir):
     once = spark_rows(spark.read.parquet(f"{dedup_root}/out"))
     dedup(second, 1)
     assert_same_rows(spark_rows(spark.read.parquet(f"{dedup_root}/out")), once)
+
+
+def test_dedup_forgets_payloads_after_the_retention(spark, tmp_dir):
+    from orderpulse.streaming import jobs as S
+
+    t0 = dt.datetime(2026, 1, 1)
+    # Made-up records: one payload sent three times, 1 hour and 3 days apart.
+    rows = [
+        (b'{"order_id": "a"}', 0, 1, t0),
+        (b'{"order_id": "a"}', 0, 2, t0 + dt.timedelta(hours=1)),
+        (b'{"order_id": "a"}', 0, 3, t0 + dt.timedelta(days=3)),
+    ]
+    df = spark.createDataFrame(rows, "value binary, partition int, offset bigint, timestamp timestamp")
+    root = os.path.join(tmp_dir, "dedup")
+    process = S.dedup_batch(spark, f"{root}/out", f"{root}/seen", retention_hours=24)
+    for batch_id, offset in enumerate((1, 2, 3)):
+        process(df.where(F.col("offset") == offset), batch_id)
+    passed = sorted(r.offset for r in spark.read.parquet(f"{root}/out").collect())
+    assert passed == [1, 3]
