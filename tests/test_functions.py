@@ -155,3 +155,12 @@ def test_csv_reads_bind_by_header_name(spark, tmp_dir):
     assert [tuple(r) for r in typed] == [("0000001234", "Acme, Inc.", "Food;Polymer"), ("0000000007", "Beta", None)]
     inferred = read_csv_inferred(spark, path).select("customer_id").collect()
     assert [r[0] for r in inferred] == [1234, 7]
+
+
+def test_command_line_runs_a_job(spark, tmp_dir):
+    from orderpulse.__main__ import main
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = os.path.join(tmp_dir, "movers")
+    main(["plans.fact_jobs.top_industry_movers", base, out])
+    assert spark.read.parquet(out).columns == ["industry", "difference"]
