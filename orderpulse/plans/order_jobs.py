@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.functions.windows import ts_literal
+from orderpulse.functions.windows import as_instant, ts_literal
 from orderpulse.operators import customers as C
 from orderpulse.operators import orders as O
 from orderpulse.operators.enrich import message_headers, versioned_rows
@@ -211,6 +211,7 @@ def inactive_customers(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, days
     """Current customers without an order in the trailing days, with their
     last order time at or before as_of."""
     ensure_utc(spark)
+    as_of = as_instant(as_of)
     upper = ts_literal(as_of)
     lower = ts_literal(as_of - dt.timedelta(days=days))
     orders = all_orders(spark, base).where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
