@@ -37,7 +37,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
-    found = [F.filter(_places(F.col("text"), pattern, rank, 1 if kind == "assign" else 0), lambda m, least=least: F.length(m["value"]) >= least) for rank, (kind, pattern, least) in enumerate(KINDS)]
+    found = [_long_enough(_places(F.col("text"), pattern, rank, int(kind == "assign")), least) for rank, (kind, pattern, least) in enumerate(KINDS)]
     random = F.filter(_places(F.col("text"), CANDIDATE, len(KINDS), 0), lambda m: ~m["value"].rlike(allowed) & looks_random(m["value"]))
     names = F.array(*(F.lit(kind) for kind, *_ in KINDS), F.lit("entropy"))
     secrets = F.array_sort(F.concat(*found, random))
@@ -46,6 +46,10 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
 
 
+def _long_enough(matches: Column, least: int) -> Column:
+    return F.filter(matches, lambda m: F.length(m["value"]) >= least)
+
+
 def _places(text: Column, pattern: str, rank: int, group: int) -> Column:
     """All matches, leftmost first and without overlap, with their places.
 
