@@ -34,17 +34,22 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         rows.select("row", "doc_id", lines.alias("lines"))
         .withColumn("codes", F.transform("lines", lambda line: F.pmod(F.xxhash64(line), F.lit(MODULUS))))
         .withColumn("ends", _ends(F.col("codes"), average))
-        .select("row", "doc_id", "lines", F.posexplode("ends").alias("k", "last"), "ends")
+        .select("row", "lines", F.posexplode("ends").alias("k", "last"), "ends")
         .withColumn("first", F.when(F.col("k") == 0, 1).otherwise(F.get("ends", F.col("k") - 1) + 1))
         .where(F.col("last") - F.col("first") + 1 >= least_lines)
-        .select("row", "doc_id", "first", "last", F.array_join(F.slice("lines", F.col("first"), F.col("last") - F.col("first") + 1), "\n").alias("passage"))
-        .withColumn("hash", F.xxhash64("passage"))
+        .select("row", "first", "last", F.xxhash64(_passage(F.col("lines"))).alias("hash"))
     )
     repeated = groups.groupBy("hash").count().where("count > 1").select("hash")
-    candidates = groups.join(repeated, "hash")
+    spans = groups.join(repeated, "hash").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    candidates = (
+        rows.join(spans, "row")
+        .select("row", "doc_id", lines.alias("lines"), F.explode("spans").alias("span"))
+        .select("row", "doc_id", "lines", "span.first", "span.last")
+        .select("row", "doc_id", "first", "last", _passage(F.col("lines")).alias("passage"))
+    )
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row", "first")
-    owners = candidates.groupBy("hash", "passage").agg(F.min(place).alias("owner")).withColumnsRenamed({"hash": "same_hash", "passage": "same"})
-    later = candidates.join(owners, (F.col("hash") == F.col("same_hash")) & (F.col("passage") == F.col("same"))).where(
+    owners = candidates.groupBy("passage").agg(F.min(place).alias("owner")).withColumnRenamed("passage", "same")
+    later = candidates.join(owners, F.col("passage") == F.col("same")).where(
         (F.col("row") != F.col("owner.row")) | (F.col("first") != F.col("owner.first"))
     )
     gone = later.groupBy("row").agg(_marks(F.array_sort(F.collect_list(F.struct("first", "last")))).alias("gone"))
@@ -55,6 +60,11 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     )
 
 
+def _passage(lines: Column) -> Column:
+    """The text of the lines from ``first`` to ``last``."""
+    return F.array_join(F.slice(lines, F.col("first"), F.col("last") - F.col("first") + 1), "\n")
+
+
 def _ends(codes: Column, average: int) -> Column:
     """Numbers of the lines that end a group: where the rolling hash is a multiple, and the last."""
     rolling = F.zip_with(F.concat(F.array(F.lit(0)), codes), codes, lambda before, code: F.pmod(before * BASE + code, F.lit(MODULUS)))
