@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from orderpulse import schemas
 
-# ISO-8601 date-time: date, 'T', time with seconds and an optional fraction,
+# ISO-8601 date-time: date, 'T', time with optional seconds and fraction,
 # then an optional offset ('Z', '+hh:mm' or '+hhmm').
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
 _HAS_OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
 
 JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"
@@ -33,10 +34,26 @@ def event_time(text: Column | str) -> Column:
     gets an explicit 'Z' before the conversion.
     """
     t = F.col(text) if isinstance(text, str) else text
-    zoned = F.when(t.rlike(_HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
+    full = F.regexp_replace(t, r"(T\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")
+    zoned = F.when(t.rlike(_HAS_OFFSET), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(t.rlike(ISO_DATETIME), F.try_to_timestamp(zoned)).otherwise(F.lit(None).cast("timestamp"))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing after it.
+
+    The JSON functions stop at the end of the first value; inside brackets,
+    further text is an error or a second element.
+    """
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<order_id string>>")
+    return F.coalesce((F.size(inside) == 1) & F.get(inside, F.lit(0)).isNotNull() & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
+def _text_only(value: Column) -> Column:
+    """The text of a JSON string; NULL for any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def parse_order(text: Column, header_only: bool = False) -> Column:
     """Parse order JSON text into the order struct.
 
@@ -46,8 +63,9 @@ def parse_order(text: Column, header_only: bool = False) -> Column:
     by :func:`event_time`.
     """
     schema = schemas.ORDER_HEADER_WIRE if header_only else schemas.ORDER_WIRE
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    fields = [parsed.getField(f.name).alias(f.name) for f in schema.fields if f.name != "timestamp"]
+    parsed = F.from_json(F.when(is_one_object(text), text), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    fields = [parsed.getField(f.name) for f in schema.fields if f.name != "timestamp"]
+    fields = [(_text_only(c) if f.dataType == VariantType() else c).alias(f.name) for c, f in zip(fields, schema.fields)]
     fields.append(event_time(parsed.getField("timestamp")).alias("timestamp"))
     return F.struct(*fields)
 

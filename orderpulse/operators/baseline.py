@@ -36,7 +36,7 @@ def baseline_rows(facts: DataFrame, first: dt.date, last: dt.date, days: int = 3
     Facts are rolled up per date and industry first; each daily total then
     fans out to the days + 1 run dates whose window holds it.
     """
-    daily = daily_totals(facts.where(F.col("date").isNotNull()))
+    daily = daily_totals(facts.where(F.col("date").between(F.lit(first - dt.timedelta(days=days)), F.lit(last))))
     spread = daily.select("*", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("lag")).withColumn(
         "as_of_date", F.date_add("date", F.col("lag"))
     )

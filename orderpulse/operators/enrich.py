@@ -51,12 +51,20 @@ def lines_digest(lines="order_lines"):
     shuffles 12 bytes instead of the whole array. Rows are only ever
     compared with rows of the same order header, where a collision of both
     hash functions is beyond practical reach."""
-    return _hash96(F.col(lines))
+    return _hash96(F.col(lines), _null_marks(lines))
 
 
 def row_digest():
     """A 96-bit hash of a whole order row."""
-    return _hash96(*[F.col(c) for c in ("order_id", "customer_id", "order_lines", "amount", "timestamp")])
+    return _hash96(*[F.col(c) for c in ("order_id", "customer_id", "order_lines", "amount", "timestamp")], _null_marks("order_lines"))
+
+
+def _null_marks(lines: str):
+    """A number for each line that tells which of its fields are NULL. Hashes
+    skip NULLs inside arrays too; with these, an empty line, a missing field
+    and the number of lines all count."""
+    fields = ("product_id", "volume", "price")
+    return F.transform(lines, lambda l: sum((l.getField(f).isNull().cast("int") * 2**i for i, f in enumerate(fields, 1)), l.isNull().cast("int")))
 
 
 def history_headers(history: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def segment_customers(features: DataFrame, k: int = 4, seed: int = 1) -> DataFra
     prepared = features.select(
         "*",
         F.log1p("orders").alias("f_orders"),
-        F.log1p("amount_avg").alias("f_amount"),
+        (F.signum("amount_avg") * F.log1p(F.abs("amount_avg"))).alias("f_amount"),
         F.col("lines_avg").alias("f_lines"),
         F.col("product_breadth").alias("f_breadth"),
     )
@@ -47,17 +47,17 @@ def segment_customers(features: DataFrame, k: int = 4, seed: int = 1) -> DataFra
     )
 
 
-def forecast_daily_means(daily: DataFrame, as_of: dt.date, history_days: int = 28, horizon: int = 7) -> DataFrame:
+def forecast_daily_means(daily: DataFrame, as_of: dt.date, history_days: int | None = None, horizon: int = 7) -> DataFrame:
     """Forecast each industry's daily mean amount for the next days.
 
-    A least-squares line through the daily means of the last
-    ``history_days`` days before as_of, with a band of two residual standard
+    A least-squares line through all daily means before as_of, or those of
+    the last ``history_days`` days, with a band of two residual standard
     deviations: a day outside the band is an unusual move.
     """
-    first = as_of - dt.timedelta(days=history_days)
-    recent = daily.where(
-        (F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(as_of)) & F.col("amount_avg").isNotNull()
-    ).withColumn("t", F.datediff("date", F.lit(first)).cast("double"))
+    recent = daily.where((F.col("date") < F.lit(as_of)) & F.col("amount_avg").isNotNull())
+    if history_days is not None:
+        recent = recent.where(F.col("date") >= F.lit(as_of - dt.timedelta(days=history_days)))
+    recent = recent.withColumn("t", F.datediff("date", F.lit(as_of)).cast("double"))
     fit = recent.groupBy("industry").agg(
         F.regr_slope("amount_avg", "t").alias("slope"),
         F.regr_intercept("amount_avg", "t").alias("intercept"),
@@ -71,7 +71,7 @@ def forecast_daily_means(daily: DataFrame, as_of: dt.date, history_days: int = 2
         F.stddev_samp(F.col("amount_avg") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("resid_sd")
     )
     steps = fit.join(resid, "industry").select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("h"))
-    t = F.lit(float(history_days)) + F.col("h")
+    t = F.col("h").cast("double")
     point = F.col("intercept") + F.col("slope") * t
     band = F.lit(2.0) * F.coalesce(F.col("resid_sd"), F.lit(0.0))
     return steps.select(
@@ -124,15 +124,22 @@ def suggest_industries(customer_products: DataFrame, affinity: DataFrame, target
 def amount_anomalies(facts: DataFrame, threshold: float = 3.5, min_orders: int = 5) -> DataFrame:
     """Orders whose amount is far from their customer-and-industry median,
     measured in robust standard deviations (1.4826 x median absolute
-    deviation). Groups with fewer than ``min_orders`` rows are not judged."""
+    deviation). Where most amounts are equal that deviation is 0, and the
+    mean absolute deviation takes its place. Orders of groups with fewer than
+    ``min_orders`` rows are not judged: their ``is_anomaly`` is NULL."""
     rows = facts.where(F.col("amount").isNotNull() & F.col("customer_id").isNotNull())
     med = rows.groupBy("customer_id", "industry").agg(
         F.percentile_approx("amount", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("n")
     )
     dev = rows.join(med, ["customer_id", "industry"]).withColumn("dev", F.abs(F.col("amount") - F.col("median")))
-    mad = dev.groupBy("customer_id", "industry").agg(F.percentile_approx("dev", 0.5, 10000).alias("mad"))
-    scored = dev.join(mad, ["customer_id", "industry"]).where(F.col("n") >= min_orders)
-    score = F.when(F.col("mad") > 0, F.col("dev") / (F.lit(1.4826) * F.col("mad")))
+    mad = dev.groupBy("customer_id", "industry").agg(
+        F.percentile_approx("dev", 0.5, 10000).alias("mad"), F.avg("dev").alias("mean_dev")
+    )
+    scored = dev.join(mad, ["customer_id", "industry"])
+    score = F.when(F.col("mad") > 0, F.col("dev") / (F.lit(1.4826) * F.col("mad"))).when(
+        F.col("mean_dev") > 0, F.col("dev") / (F.lit(1.2533) * F.col("mean_dev"))
+    )
+    score = F.when(F.col("n") >= min_orders, score)
     return scored.select(
         "order_id",
         "customer_id",
@@ -142,5 +149,5 @@ def amount_anomalies(facts: DataFrame, threshold: float = 3.5, min_orders: int =
         "median",
         "mad",
         score.alias("score"),
-        (F.coalesce(score, F.lit(0.0)) > F.lit(threshold)).alias("is_anomaly"),
+        F.when(F.col("n") >= min_orders, F.coalesce(score, F.lit(0.0)) > F.lit(threshold)).alias("is_anomaly"),
     )

@@ -112,8 +112,8 @@ def movers_backtest(
     if hours % 24:
         raise ValueError("a midnight backtest needs a window of whole days")
     short_days = hours // 24
-    totals = daily_totals(facts)
     spread = max(days, short_days)
+    totals = daily_totals(facts.where(F.col("date").between(F.lit(first - dt.timedelta(days=spread)), F.lit(last))))
     # Each daily total contributes to as_of dates date+1 .. date+spread
     # (full day) and to as_of = date itself (its midnight rows only).
     fan = totals.select(
@@ -155,7 +155,7 @@ def sliding_hourly_averages(facts: DataFrame, first_end: dt.datetime, last_end:
     hour = F.date_trunc("hour", F.col("timestamp"))
     on_hour = F.col("timestamp") == hour
     hourly = (
-        facts.where(F.col("timestamp").isNotNull())
+        facts.where(F.col("timestamp").isNotNull() & F.col("date").between(F.lit((first_end - dt.timedelta(hours=hours + 1)).date()), F.lit(last_end.date())))
         .groupBy("industry", hour.alias("hour"), on_hour.alias("on_hour"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count("amount").alias("n"), F.sum("amount").alias("s"))
     )

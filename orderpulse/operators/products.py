@@ -134,15 +134,14 @@ def frequent_itemsets(sets: DataFrame, min_support: float, num_groups: int | Non
     and split into conditional transactions per item group; each group mines
     its own FP-tree and counts are exact. Every group repeats the prefixes it
     receives, so by default there is one group per ``ITEMS_PER_GROUP``
-    frequent-item occurrences (at least one, at most the session's
-    parallelism): a group's work stays bounded as the data grows, and small
+    frequent-item occurrences: a group's work stays bounded as the data grows, and small
     inputs are not split into groups that only repeat work.
     """
     if num_groups is None:
         threshold = sets.count() * min_support
         counts = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
         occurrences = counts.where(F.col("count") >= F.lit(threshold)).agg(F.sum("count")).first()[0] or 0
-        num_groups = max(1, min(_parallelism(sets), -(-int(occurrences) // ITEMS_PER_GROUP)))
+        num_groups = max(1, -(-int(occurrences) // ITEMS_PER_GROUP))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=num_groups).fit(sets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"), F.col("freq").alias("orders")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from orderpulse.operators.customers import customer_versions
 from orderpulse.operators.enrich import history_headers, matched_rows, message_headers, point_in_time_rows, unmatched_rows
 from orderpulse.schemas import FACT, FACT_COLUMNS
-from orderpulse.session import ensure_utc, new_work_dir, path_exists
+from orderpulse.session import ensure_utc, input_state, new_work_dir, path_exists
 from orderpulse.sources import tables
 from orderpulse.sources.files import write_partitioned
 from orderpulse.streaming.enrich import run_enrich_stored_topic, static_industry_map
@@ -221,12 +221,12 @@ def build_fact_store(spark: SparkSession, base: str, root: str | None = None) ->
     return store
 
 
-_STORES: dict[tuple[str, str], FactStore] = {}
+_STORES: dict[tuple[str, ...], FactStore] = {}
 
 
 def fact_store(spark: SparkSession, base: str) -> FactStore:
     """The fact table built from ``base``, built once per application."""
-    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), input_state(spark, base))
     store = _STORES.get(key)
     if store is None or not path_exists(spark, store.history):
         store = build_fact_store(spark, base)

@@ -17,21 +17,21 @@ from orderpulse.plans.customer_jobs import CUSTOMER_HISTORY_SCD_SQL
 from orderpulse.plans.fact_sql import FACT_CTES_SQL
 from orderpulse.plans.facts import FactStore, backfill_history_point_in_time, read_fact_folder
 from orderpulse import schemas
-from orderpulse.session import ensure_utc, new_work_dir, path_exists
+from orderpulse.session import ensure_utc, input_state, new_work_dir, path_exists
 from orderpulse.sources import kafka, tables
 from orderpulse.sources.files import read_orders_jsonl, write_orders_jsonl
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 7)
 
 
-_DEDUP: dict[tuple[str, str], str] = {}
+_DEDUP: dict[tuple[str, ...], str] = {}
 
 
 def dedup_table(spark: SparkSession, base: str) -> str:
     """The de-duplicated history and its conflicts, written once per
     application below the shared working root (``clean/``, ``conflicts/``);
     the order reports all read it instead of de-duplicating again."""
-    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), input_state(spark, base))
     root = _DEDUP.get(key)
     if root is None or not path_exists(spark, f"{root}/conflicts"):
         root = new_work_dir(spark, "dedup")

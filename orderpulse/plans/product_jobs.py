@@ -9,7 +9,7 @@ from orderpulse.operators import customers as C
 from orderpulse.operators import orders as O
 from orderpulse.operators import products as P
 from orderpulse.plans.order_jobs import _DEDUP_CTE, _LINES_CTE, dedup_orders
-from orderpulse.session import ensure_utc, new_work_dir, path_exists
+from orderpulse.session import ensure_utc, input_state, new_work_dir, path_exists
 from orderpulse.sources import tables
 
 
@@ -154,13 +154,13 @@ FROM counts ORDER BY rank LIMIT 20
 """
 
 
-_ORDER_SETS: dict[tuple[str, str], str] = {}
+_ORDER_SETS: dict[tuple[str, ...], str] = {}
 
 
 def order_sets_table(spark: SparkSession, base: str) -> DataFrame:
     """Each de-duplicated order's product set, written once per application
     to a work table because the basket jobs read it several times."""
-    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), input_state(spark, base))
     path = _ORDER_SETS.get(key)
     if path is None or not path_exists(spark, path):
         path = new_work_dir(spark, "order-sets")

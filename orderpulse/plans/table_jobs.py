@@ -13,18 +13,18 @@ from orderpulse.operators.customers import current_customers, customer_industry_
 from orderpulse.operators.enrich import matched_rows, message_headers
 from orderpulse.plans.fact_sql import with_facts
 from orderpulse.plans.facts import fact_store, facts, register_store
-from orderpulse.session import ensure_utc, new_work_dir, path_exists
+from orderpulse.session import ensure_utc, input_state, new_work_dir, path_exists
 from orderpulse.sources import catalog, tables
 
 BASELINE_FIRST = dt.date(2025, 10, 1)
 BASELINE_LAST = dt.date(2026, 1, 7)
 
-_BASELINES: dict[tuple[str, str], str] = {}
+_BASELINES: dict[tuple, str] = {}
 
 
 def baseline_table(spark: SparkSession, base: str, first=BASELINE_FIRST, last=BASELINE_LAST, days: int = 30) -> str:
-    """The stored baseline built from ``base`` (once per application)."""
-    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    """The stored baseline built from ``base``, once per application and set of parameters."""
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), input_state(spark, base), first, last, days)
     path = _BASELINES.get(key)
     if path is None or not path_exists(spark, path):
         path = new_work_dir(spark, "baseline")
@@ -120,7 +120,7 @@ REGISTER_ORDER_TABLE_SQL = with_facts("SELECT * FROM facts")
 
 
 def compact_fact_partitions(
-    spark: SparkSession, base: str, dates: list | None = None, files_per_date: int = 1, name: str = "order_industry_compacted"
+    spark: SparkSession, base: str, dates: list | None = None, files_per_date: int | None = None, name: str = "order_industry_compacted"
 ) -> DataFrame:
     """Rewrite closed date partitions into few files; return the table read after.
 

@@ -30,8 +30,8 @@ ORDER = T.StructType(
 # only ISO-8601 date-times are accepted (see functions.orders.event_time).
 ORDER_WIRE = T.StructType(
     [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
+        T.StructField("order_id", T.VariantType()),
+        T.StructField("customer_id", T.VariantType()),
         T.StructField("order_lines", T.ArrayType(ORDER_LINE)),
         T.StructField("amount", T.DoubleType()),
         T.StructField("timestamp", T.StringType()),

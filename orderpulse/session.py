@@ -7,6 +7,7 @@ see it. Only when a session has no such folder (a local test) is one created.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,7 +52,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the folder set on the context). When
     neither is set, as in a local test, a fresh folder is created and set as
-    the checkpoint folder so that ``DataFrame.checkpoint`` works too.
+    the checkpoint folder so that ``DataFrame.checkpoint`` works too; on a
+    cluster that is an error, because executors would not see the folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -59,6 +61,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="orderpulse-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -82,3 +86,22 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def input_state(spark: SparkSession, base: str) -> str:
+    """Names, sizes and times of the tables' files below a folder.
+
+    Part of the key of everything that is stored once per application, so
+    changed inputs are not answered from old results.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state, folders = [], [root]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                state.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(state)).encode()).hexdigest()

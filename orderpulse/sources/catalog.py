@@ -95,17 +95,41 @@ def _and(where: str, predicate: str | None) -> str:
     return f"{where} AND ({predicate})" if where else f" WHERE ({predicate})"
 
 
+def _newest_file(spark: SparkSession, location: str | None, date: str) -> int:
+    """When the last file of a date was written, 0 if there is none."""
+    if location is None:
+        return 0
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/date={date}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((f.getModificationTime() for f in fs.listStatus(folder)), default=0) if fs.exists(folder) else 0
+
+
+def _up_to_date(spark: SparkSession, name: str, table: str, dates: list[str]) -> list[str]:
+    """The compacted dates whose source folders have not changed since.
+
+    A late row, a reload or a replay writes newer files; the date is then read
+    from its sources again, which compaction leaves in place.
+    """
+    compacted = table_location(spark, table)
+    sources = [table_location(spark, f"{name}_{part}") for part in ("batch", "stream", "replays")]
+    return [d for d in dates if max(_newest_file(spark, s, d) for s in sources) < _newest_file(spark, compacted, d)]
+
+
 def _define_view(spark: SparkSession, name: str) -> None:
     """(Re)define the view: each date is read from the newest compacted
-    table holding it, other dates from the batch and stream tables, with
+    table holding it, unless rows of that date were written since; those and
+    all other dates are read from the batch and stream tables, with
     replayed topic records taken from their latest replay. One
     ``CREATE OR REPLACE VIEW`` switches readers at once."""
     compacted = _compacted_tables(spark, name)
     covered: set[str] = set()
     parts = []
-    for _, table, dates in reversed(compacted):
-        parts.append(f"SELECT {FACT_SELECT} FROM {table}{_not_in(covered)}")
-        covered |= set(dates)
+    for _, table, stored in reversed(compacted):
+        dates = _up_to_date(spark, name, table, stored)
+        if left := sorted(set(dates) - covered):
+            listed = ", ".join(f"DATE '{d}'" for d in left)
+            parts.append(f"SELECT {FACT_SELECT} FROM {table} WHERE `date` IN ({listed})")
+            covered |= set(left)
     rest = _not_in(covered).replace(" WHERE ", " WHERE (", 1) + ")" if covered else ""
     parts.append(f"SELECT {FACT_SELECT} FROM {name}_batch{rest}")
     stream_keep = replay_keep = None
@@ -166,9 +190,10 @@ def partition_dates(spark: SparkSession, table: str) -> list:
     return [v for v in values if v != "__HIVE_DEFAULT_PARTITION__"]
 
 
-def compact_partitions(spark: SparkSession, name: str, dates: list, root: str, files_per_date: int = 1) -> list:
+def compact_partitions(spark: SparkSession, name: str, dates: list, root: str, files_per_date: int | None = None) -> list:
     """Rewrite the listed dates of a registered fact table, from both the
-    batch and the stream folders, into ``files_per_date`` files each.
+    batch and the stream folders, into few large files: as many as
+    the size of a date asks for, or ``files_per_date``.
 
     One job writes the rows of every listed date, read through the view,
     into a new folder, registered as the next compacted-date table; then one
@@ -184,8 +209,11 @@ def compact_partitions(spark: SparkSession, name: str, dates: list, root: str, f
     table = f"{name}_compacted_{version}"
     target = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     rows = spark.table(name).where(F.col("date").isin([F.lit(d).cast("date") for d in dates]))
-    salt = F.pmod(F.xxhash64("order_id", "industry"), F.lit(files_per_date))
-    rows.repartition(F.col("date"), salt).write.partitionBy("date").parquet(target)
+    if files_per_date is None:
+        rows = rows.hint("rebalance", F.col("date"))
+    else:
+        rows = rows.repartition(F.col("date"), F.pmod(F.xxhash64("order_id", "industry"), F.lit(files_per_date)))
+    rows.write.partitionBy("date").parquet(target)
     spark.sql(
         f"CREATE TABLE {table} ({FACT_DDL_COLUMNS}) USING parquet PARTITIONED BY (`date`) "
         f"LOCATION {_quote(target)} TBLPROPERTIES ('compacted_dates'='{','.join(dates)}')"

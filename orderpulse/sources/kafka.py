@@ -32,13 +32,15 @@ def topic_stream(
     ``starting_offsets`` is 'earliest', 'latest' or a per-partition dict
     {topic: {partition: offset}}; it only matters for a new checkpoint.
     ``min_partitions`` splits a busy topic partition over several tasks.
+    The stream fails when offsets it has not read yet are gone, unless
+    ``failOnDataLoss="false"`` is among the options.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets if isinstance(starting_offsets, str) else json.dumps(starting_offsets))
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

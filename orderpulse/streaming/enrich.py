@@ -106,9 +106,23 @@ def run_enrich_order_stream(
     deliveries = spark.read.parquet(customers_location)
     queries = start_enrichment(records, static_industry_map(spark, deliveries), output, unmatched_output, checkpoint, trigger)
     if await_termination:
+        await_all(queries)
+    return queries
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries end; when one fails, stop the others and raise its error."""
+    try:
+        while active := [q for q in queries if q.isActive]:
+            active[0].awaitTermination(1)
+            for q in queries:
+                if not q.isActive and q.exception() is not None:
+                    raise q.exception()
         for q in queries:
             q.awaitTermination()
-    return queries
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def run_enrich_stored_topic(
@@ -133,17 +147,13 @@ def run_enrich_stored_topic(
         records = records.where(keep)
     if industry_map is None:
         industry_map = static_industry_map(spark, tables.customer_batches(spark, base))
-    for q in start_enrichment(records, industry_map, output, unmatched_output, checkpoint, trigger):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    await_all(start_enrichment(records, industry_map, output, unmatched_output, checkpoint, trigger))
 
 
 def refreshing_enrichment_batch(
     deliveries_reader,
     fact_path: str,
     unmatched_path: str,
-    unmatched_files: int = 1,
 ):
     """A ``foreachBatch`` function that enriches each micro-batch against the
     customer deliveries present when the batch runs.
@@ -176,7 +186,7 @@ def refreshing_enrichment_batch(
         unmatched = unmatched.withColumn("source", F.lit("stream"))
         tagged = matched.select(*FACT_COLUMNS).withColumn("batch", F.lit(batch_id))
         (
-            tagged.repartition("date")
+            tagged.hint("rebalance", F.col("date"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", "batch")
@@ -184,7 +194,7 @@ def refreshing_enrichment_batch(
         )
         (
             unmatched.withColumn("batch", F.lit(batch_id))
-            .coalesce(max(1, unmatched_files))
+            .hint("rebalance")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
