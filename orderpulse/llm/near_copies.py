@@ -129,10 +129,10 @@ def _leaves(tokens: np.ndarray) -> np.ndarray:
 
 def _sketch_links(sets: DataFrame) -> DataFrame:
     """Links between sets that share a leaf and have similar sketches."""
-    placed = sets.select(F.explode("leaves").alias("leaf"), "set_id", "sketch")
-    leaves = sets.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().where("count > 1")
+    placed = sets.select(F.explode("leaves").alias("leaf"), "set_id")
+    shared = placed.groupBy("leaf").count().where("count > 1")
     block = F.pmod(F.xxhash64("leaf", "set_id"), F.ceil(F.col("count") / MOST_TOGETHER))
-    together = placed.join(leaves, "leaf").select("leaf", block.alias("block"), "set_id", "sketch")
+    together = placed.join(shared, "leaf").select("leaf", block.alias("block"), "set_id").join(sets.select("set_id", "sketch"), "set_id")
     return together.repartition("leaf", "block").sortWithinPartitions("leaf", "block", "set_id").mapInArrow(_by_group(["leaf", "block"], _similar_sketches), "a binary, b binary").distinct()
 
 
