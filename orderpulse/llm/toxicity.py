@@ -22,6 +22,7 @@ from orderpulse.llm.words import mix, span_hashes, split_words
 
 BLOCK_BYTES = 8 << 20
 SAMPLE_ROWS = 12_000
+SLICE_ROWS = 500
 BITS = 20
 #: Whole words and their first bytes are features; derived words share their beginning.
 BEGINNINGS = (5, 7)
@@ -101,22 +102,23 @@ def train(texts: pa.Array, toxic: np.ndarray, prior: float, most_features: int =
     prior = min(max(prior, 1e-3), 1 - 1e-3)
     if not toxic.any():
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
-    slices = [text_features(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
-    number = np.concatenate([(part + 500 * i).astype(np.int32) for i, (part, _) in enumerate(slices)])
-    feature = np.concatenate([part.astype(np.int32) for _, part in slices])
-    del slices
     n, p = len(texts), int(toxic.sum())
-    everywhere = np.bincount(feature, minlength=1 << BITS)
-    confirmed = np.bincount(feature[toxic[number]], minlength=1 << BITS)
+    everywhere, confirmed = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    slices = []
+    for at in range(0, n, SLICE_ROWS):
+        number, feature = text_features(texts.slice(at, SLICE_ROWS))
+        everywhere += np.bincount(feature, minlength=1 << BITS)
+        confirmed += np.bincount(feature[toxic[number + at]], minlength=1 << BITS)
+        slices.append(((number + at).astype(np.int32), feature.astype(np.int32)))
     share = (everywhere + 0.5) / (n + 1)
     lift = (confirmed / p - share) / np.sqrt(share * (1 - share) / p)
     lift[confirmed < 3] = 0
     chosen = np.argsort(-lift)[:most_features]
     chosen = chosen[lift[chosen] > 3]
-    column = np.full(1 << BITS, -1)
+    column = np.full(1 << BITS, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
-    used = column[feature] >= 0
-    number, feature = number[used], column[feature[used]]
+    slices = [(number[used], column[feature[used]]) for number, feature in slices for used in [column[feature] >= 0]]
+    number, feature = (np.concatenate(x) for x in zip(*slices, strict=True))
     w, bias = _minimise(number, feature, len(chosen), toxic, prior, steps)
     weights[chosen] = w
     return ToxicityModel(weights, bias)
