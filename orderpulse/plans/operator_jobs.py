@@ -46,7 +46,7 @@ def csv_scan_typed(spark: SparkSession, base: str) -> DataFrame:
     path = new_work_dir(spark, "customers-csv")
     deliveries = tables.customer_batches(spark, base).select("company_name", "customer_id", "specialized_industries")
     write_csv(deliveries, path)
-    return read_csv_text(spark, path, ["customer_id", "company_name", "specialized_industries"])
+    return read_csv_text(spark, path, ["customer_id", "company_name", "specialized_industries"], line_breaks=True)
 
 
 def kafka_source(spark: SparkSession, base: str) -> DataFrame:

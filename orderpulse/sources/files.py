@@ -19,13 +19,17 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str], line_breaks: bool = False) -> DataFrame:
     """Read a headed CSV with every field as text, binding columns by header
-    name (an explicit CSV schema would bind by position)."""
+    name (an explicit CSV schema would bind by position).
+
+    ``line_breaks`` allows them in quoted fields; each file is then read by
+    one task, because it cannot be split.
+    """
     df = (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .csv(path)
     )
@@ -33,6 +37,19 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return df.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in columns])
 
 
+def read_customer_deliveries(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Customer deliveries from a folder of headed CSV files, all with the same header.
+
+    ``delivered_at`` is the column of that name, or else the time at which
+    the row's file was written.
+    """
+    reader = spark.read.option("header", "true").option("multiLine", line_breaks).option("escape", '"')
+    df = reader.csv(path)
+    written = F.col("_metadata.file_modification_time")
+    at = F.coalesce(F.try_to_timestamp("delivered_at"), written) if "delivered_at" in df.columns else written
+    return df.select("customer_id", "company_name", "specialized_industries", at.alias("delivered_at"))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder keeping values exactly (no trimming; empty
     text quoted, NULL empty), so :func:`read_csv_text` reads it back."""

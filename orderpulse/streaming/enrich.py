@@ -9,6 +9,8 @@ watermark is used: late records are kept and land in their event date.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,7 @@ from orderpulse.operators.enrich import (
 )
 from orderpulse.schemas import FACT_COLUMNS
 from orderpulse.sources import kafka, tables
+from orderpulse.sources.files import read_customer_deliveries
 from orderpulse.session import new_work_dir
 
 
@@ -96,14 +99,18 @@ def run_enrich_order_stream(
     starting_offsets: str | dict = "earliest",
     trigger: dict | None = None,
     await_termination: bool = True,
+    customers_format: str = "parquet",
 ) -> list[StreamingQuery]:
     """Entry point of the live enrichment: Kafka topic to the fact table.
 
-    ``customers_location`` holds the customer deliveries as Parquet rows of
-    text (customer_id, company_name, specialized_industries, delivered_at).
+    ``customers_location`` holds the customer deliveries as rows of text
+    (customer_id, company_name, specialized_industries, delivered_at), in
+    Parquet files or, with ``customers_format="csv"``, in headed CSV files,
+    where ``delivered_at`` may be missing.
     """
     records = kafka.topic_stream(spark, servers, topic, starting_offsets)
-    deliveries = spark.read.parquet(customers_location)
+    read = {"parquet": spark.read.parquet, "csv": partial(read_customer_deliveries, spark)}[customers_format]
+    deliveries = read(customers_location)
     queries = start_enrichment(records, static_industry_map(spark, deliveries), output, unmatched_output, checkpoint, trigger)
     if await_termination:
         await_all(queries)
