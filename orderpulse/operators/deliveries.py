@@ -29,7 +29,7 @@ def csv_rows(files: DataFrame, columns: list[str]) -> DataFrame:
     byte-order mark is skipped. Columns that a file lacks are NULL; empty
     lines are no rows.
     """
-    text = F.regexp_replace(F.col("content").cast("string"), "^﻿", "")
+    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
     records = F.transform(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)), lambda r: F.regexp_replace(r, r"\r\z", ""))
     split = files.select("file_no", F.filter(records, lambda r: r != "").alias("records")).where(F.size("records") > 1)
     rows = split.select("file_no", _fields(F.col("records")[0]).alias("header"), F.explode(F.slice("records", 2, F.size("records"))).alias("record"))
