@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.blocks import lower_ascii
+from orderpulse.llm.blocks import lower_ascii, row_number
 
 #: Everything in ASCII that is neither a lower-case letter nor a digit.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -57,7 +57,7 @@ def mark_benchmark_overlap(
     windows = benchmark_windows(benchmark, window)
     blocks = max(1, -(-windows.count() // windows_at_once))
     scanned = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.concat(F.array(F.lit("")), words_of(F.col(text_column))).alias("words")
+        row_number(docs).alias("row"), F.col(id_column).alias("doc_id"), F.concat(F.array(F.lit("")), words_of(F.col(text_column))).alias("words")
     ).select("row", "doc_id", "words", F.posexplode("words").alias("at", "word"))
     hits = reduce(DataFrame.unionAll, (_hits(scanned, windows.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == b), b == 0) for b in range(blocks)))
     inside = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))

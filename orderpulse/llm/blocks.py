@@ -79,9 +79,22 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(mapped)
 
 
+def row_number(docs: DataFrame) -> Column:
+    """The number of each row of a scan, the same in every scan of the same files.
+
+    Spark cuts files by the cores it has at that moment, so executors that come
+    or go between two scans would change the numbers. The first call therefore
+    fixes ``spark.sql.files.minPartitionNum`` in a session that has not set it.
+    """
+    spark = docs.sparkSession
+    if not spark.conf.get("spark.sql.files.minPartitionNum", None):
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    return F.monotonically_increasing_id()
+
+
 def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
-    """Rows of a scan with a number that is the same in every scan of the same files."""
-    return docs.withColumn(name, F.monotonically_increasing_id())
+    """Rows of a scan with their numbers."""
+    return docs.withColumn(name, row_number(docs))
 
 
 def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:

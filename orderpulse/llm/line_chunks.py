@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.llm.blocks import row_number
+
 MODULUS = 1_000_003
 BASE = 8_191
 
@@ -28,7 +30,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     are ignored. ``docs`` must be a plain scan of stored tables, which numbers
     its rows the same way each time.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows = docs.select(row_number(docs).alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     lines = F.split("text", "\n", -1)
     groups = (
         rows.select("row", "doc_id", lines.alias("lines"))

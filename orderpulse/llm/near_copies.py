@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.blocks import single, stored, text_blocks
+from orderpulse.llm.blocks import row_number, single, stored, text_blocks
 from orderpulse.llm.components import components
 from orderpulse.llm.words import WHITE_SPACE, mix, split_words, window_hashes
 
@@ -54,7 +54,7 @@ def mark_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     columns are ignored. ``docs`` must be a plain scan of stored tables, which
     numbers its rows the same way each time. An empty table gives an empty one.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows = docs.select(row_number(docs).alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     sketches = stored(
         rows.mapInArrow(_sketch(shingle), f"row bigint, doc_id {id_type}, n_shingles bigint, set_id binary, sketch binary, leaves array<bigint>"), "sketches"

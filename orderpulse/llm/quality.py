@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.blocks import single, stored, text_blocks
+from orderpulse.llm.blocks import row_number, single, stored, text_blocks
 from orderpulse.llm.words import split_words, text_bytes
 
 BLOCK_BYTES = 8 << 20
@@ -42,7 +42,7 @@ def score_quality(
     tables, which numbers its rows the same way each time.
     """
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(site).alias("site"), F.col(section).alias("section"), F.col(text_column).alias("text")
+        row_number(docs).alias("row"), F.col(id_column).alias("id"), F.col(site).alias("site"), F.col(section).alias("section"), F.col(text_column).alias("text")
     )
     known = labels.select(F.col(id_column).alias("id"), F.col("quality").alias("quality")).dropna().groupBy("id").agg(F.min("quality").alias("quality"))
     sample = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.blocks import single
+from orderpulse.llm.blocks import row_number, single
 from orderpulse.llm.words import Words, split_words
 
 CHUNK_ROWS = 1000
@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     """
     size = docs.agg(F.sum(F.octet_length(text_column)).alias("n")).first()["n"] or 0
     bits = max(4, (size // RANGE_BYTES).bit_length())
-    row = F.monotonically_increasing_id()
+    row = row_number(docs)
     chunks = docs.select(
         F.col(id_column).cast("bigint").alias("doc_id"),
         F.col(text_column).alias("text"),
