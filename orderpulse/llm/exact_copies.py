@@ -16,12 +16,11 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from orderpulse.llm.blocks import free_name, parts_for, single, stored, text_blocks
+from orderpulse.llm.blocks import free_name, numbered, parts_for, row_number, single, stored, text_blocks
 
 BLOCK_BYTES = 24 << 20
 TABLE_BYTES = 96 << 20
@@ -36,63 +35,60 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     these names. Exactly one row of each group is kept: the one with the
     largest id, or any one of several rows with that id. A NULL text counts as
     empty; a NULL id is smaller than every other. Other columns pass unchanged,
-    whatever their names. An empty table gives an empty table.
+    whatever their names. ``docs`` must be a plain scan of stored tables, which
+    numbers its rows the same way each time: texts are read again instead of
+    being stored. An empty table gives an empty table.
     """
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
-    row, lead = free_name(docs.columns, "row_number"), free_name(docs.columns, "lead_row")
-    number, best, best_id = (free_name([*docs.columns, id_column], n) for n in ("copies", "best_row", "best_id"))
     id_type = docs.schema[id_column].dataType
-    schema = StructType([
-        *docs.schema,
-        StructField(row, LongType()), StructField(lead, LongType()), StructField(number, LongType()),
-        StructField(best, LongType()), StructField(best_id, id_type), StructField("text_sha256", StringType()),
-    ])
-    records = stored(docs.mapInArrow(_fold_blocks(id_column, text_column, (row, lead, number, best, best_id)), schema), "copies")
+    texts = docs.select(row_number(docs).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("content"))
 
-    waiting = records.where(F.col(row) == F.col(lead)).select(
-        F.col(row).alias("lead"), F.col(number).alias("number"), F.col(best).alias("best"), F.col(best_id).alias("best_id"),
-        F.col("text_sha256").alias("digest"), F.col(text_column).alias("content"),
-    )
-    groups = _grace(waiting, StructField("keep_id", id_type), parts_for(records, table_bytes // 4), table_bytes)
-    return (
-        records.drop(number, best, best_id)
-        .join(groups.withColumnRenamed("lead", lead), lead)
-        .withColumn("kept", F.col(row) == F.col("keep_row"))
-        .select(*docs.columns, "keep_id", "group_size", "kept", "text_sha256")
+    leads = StructType([
+        StructField("lead", LongType()), StructField("number", LongType()), StructField("best", LongType()),
+        StructField("best_id", id_type), StructField("digest", StringType()), StructField("content", StringType()),
+    ])
+    groups = _grace(texts.mapInArrow(_leads, leads), StructField("keep_id", id_type), parts_for(docs, table_bytes // 4), table_bytes)
+    marks = (
+        texts.mapInArrow(_members, "row bigint, lead bigint, text_sha256 string")
+        .join(groups, "lead")
+        .select("row", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
     )
-
-
-def _fold_blocks(id_column: str, text_column: str, names: tuple[str, ...]) -> Callable:
-    """Number the rows and point each at the first row of its block with the same content."""
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = TaskContext.get().partitionId() << 33
-        for block in text_blocks(batches, text_column, BLOCK_BYTES):
-            ids = block.column(id_column).to_pylist()
-            leads: dict[bytes, int] = {}
-            found, digests = [], []
-            number, best = [0] * len(ids), list(range(len(ids)))
-            for i, text in enumerate(single(block.column(text_column)).cast(pa.binary())):
-                content = (text.as_py() or b"").translate(_LOWER)
-                first = leads.setdefault(content, i)
-                found.append(first)
-                digests.append(hashlib.sha256(content).hexdigest() if first == i else digests[first])
-                number[first] += 1
-                if _order(ids[i], i) > _order(ids[best[first]], best[first]):
-                    best[first] = i
-            added = (
-                pa.array(range(at, at + len(ids)), pa.int64()),
-                pa.array([at + i for i in found], pa.int64()),
-                pa.array(number, pa.int64()),
-                pa.array([at + i for i in best], pa.int64()),
-                pa.array([ids[i] for i in best], block.schema.field(id_column).type),
-            )
-            for name, values in zip(names, added, strict=True):
-                block = block.append_column(name, values)
-            yield from block.append_column("text_sha256", pa.array(digests, pa.string())).to_batches()
-            at += len(ids)
-
-    return fold
+    row = free_name([*docs.columns, *marks.columns], "row_number")
+    return numbered(docs, row).join(marks.withColumnRenamed("row", row), row).select(*docs.columns, "keep_id", "group_size", "kept", "text_sha256")
+
+
+def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each content in a block, with the number of its copies there and the best of them."""
+    for block, first, digests in _folded(batches):
+        rows, ids = block.column("row").to_pylist(), block.column("id").to_pylist()
+        number, best = dict.fromkeys(first, 0), {i: i for i in first}
+        for i, lead in enumerate(first):
+            number[lead] += 1
+            if _order(ids[i], i) > _order(ids[best[lead]], best[lead]):
+                best[lead] = i
+        leads = pa.array(list(number), pa.int64())
+        yield pa.RecordBatch.from_pydict({
+            "lead": single(block.column("row")).take(leads), "number": pa.array(number.values(), pa.int64()),
+            "best": pa.array([rows[i] for i in best.values()], pa.int64()), "best_id": single(block.column("id")).take(pa.array(best.values(), pa.int64())),
+            "digest": pa.array([digests[i] for i in number], pa.string()), "content": single(block.column("content")).take(leads),
+        })
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row with the first row of its block that has the same content."""
+    for block, first, digests in _folded(batches):
+        rows = single(block.column("row"))
+        yield pa.RecordBatch.from_pydict({"row": rows, "lead": rows.take(pa.array(first, pa.int64())), "text_sha256": pa.array([digests[i] for i in first], pa.string())})
+
+
+def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int], dict[int, str]]]:
+    """Blocks of rows, where in its block each content comes first, and the digests of those."""
+    for block in text_blocks(batches, "content", BLOCK_BYTES):
+        seen: dict[bytes, int] = {}
+        first: list[int] = []
+        for i, text in enumerate(single(block.column("content")).cast(pa.binary())):
+            first.append(seen.setdefault((text.as_py() or b"").translate(_LOWER), i))
+        yield block, first, {i: hashlib.sha256(content).hexdigest() for content, i in seen.items()}
 
 
 def _order(key, row: int) -> tuple:
