@@ -9,6 +9,7 @@ the number of groups, not with a single group's size.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -151,3 +152,40 @@ def amount_anomalies(facts: DataFrame, threshold: float = 3.5, min_orders: int =
         score.alias("score"),
         F.when(F.col("n") >= min_orders, F.coalesce(score, F.lit(0.0)) > F.lit(threshold)).alias("is_anomaly"),
     )
+
+
+def industry_weights(learned: DataFrame, smoothing: float = 0.5) -> tuple[DataFrame, list[tuple[str, float, float]]]:
+    """A naive Bayes model of which industries buy which products.
+
+    ``learned`` has ``industries`` and ``product_ids`` per customer. Returns how
+    much one purchase of a product speaks for an industry that is known to buy
+    it, and per industry its prior and the weight of any other purchase.
+    """
+    listed = learned.select(F.explode(F.array_distinct("industries")).alias("industry"), "product_ids")
+    bought = listed.select("industry", F.explode("product_ids").alias("product_id")).groupBy("industry", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    priors = listed.groupBy("industry").agg(F.count(F.lit(1)).alias("customers"))
+    totals = bought.groupBy("industry").agg(F.sum("n").alias("purchases"))
+    products = bought.select("product_id").distinct().count()
+    # One row per industry: as many as the industry list has names.
+    rows = priors.join(totals, "industry", "left").orderBy("industry").collect()
+    everyone = sum(r.customers for r in rows)
+    model = [(r.industry, math.log(r.customers / everyone), math.log(smoothing / ((r.purchases or 0) + smoothing * max(products, 1)))) for r in rows]
+    return bought.select("product_id", "industry", F.log1p(F.col("n") / smoothing).alias("gain")), model
+
+
+def most_likely_industry(customers: DataFrame, gains: DataFrame, model: list[tuple[str, float, float]]) -> DataFrame:
+    """The industry that each customer's purchases point to most; ties by name.
+
+    ``customers`` has ``customer_no`` and ``product_ids``. Without purchases
+    the most common industry is suggested.
+    """
+    industries = F.array(*[F.struct(F.lit(name).alias("industry"), F.lit(prior).alias("prior"), F.lit(other).alias("other")) for name, prior, other in model])
+    purchases = F.coalesce(F.size(F.filter("product_ids", lambda p: p.isNotNull())), F.lit(0))
+    base = customers.select("customer_no", purchases.alias("purchases"), F.inline(industries)).select(
+        "customer_no", "industry", (F.col("prior") + F.col("purchases") * F.col("other")).alias("score")
+    )
+    found = customers.select("customer_no", F.explode("product_ids").alias("product_id")).join(gains, "product_id")
+    scores = base.unionByName(found.select("customer_no", "industry", F.col("gain").alias("score"))).groupBy("customer_no", "industry").agg(F.sum("score").alias("score"))
+    # Rounded, so that the order of addition decides no tie.
+    best = F.min_by("industry", F.struct(-F.round("score", 6), "industry"))
+    return scores.groupBy("customer_no").agg(best.alias("suggested"))

@@ -21,7 +21,7 @@ from orderpulse.functions.windows import as_instant, as_of_bound, days_cutoff, h
 WINDOW_AVERAGE_COLUMNS = ["industry", "long_rows", "long_avg", "short_rows", "short_avg", "difference"]
 
 
-def _window_flags(facts: DataFrame, as_of, days: int, hours: int) -> DataFrame:
+def _window_flags(facts: DataFrame, as_of, days: int, hours: int, keep: tuple[str, ...] = ()) -> DataFrame:
     inst = as_instant(as_of)
     upper = as_of_bound(as_of)
     in_long = F.col("date") >= days_cutoff(as_of, days)
@@ -36,7 +36,7 @@ def _window_flags(facts: DataFrame, as_of, days: int, hours: int) -> DataFrame:
     else:
         scan = facts.where(F.col("date") >= F.least(days_cutoff(None, days), F.to_date(hours_cutoff(None, hours))))
     return scan.where(in_long | in_short).select(
-        "industry", "amount", in_long.alias("in_long"), in_short.alias("in_short")
+        "industry", "amount", *keep, in_long.alias("in_long"), in_short.alias("in_short")
     )
 
 
@@ -73,6 +73,28 @@ def top_industry_movers(facts: DataFrame, as_of=None, days: int = 30, hours: int
     return rank_movers(industry_window_averages(facts, as_of, days, hours), k)
 
 
+def mover_contributions(facts: DataFrame, as_of=None, days: int = 30, hours: int = 24, k: int = 3) -> DataFrame:
+    """How much each customer adds to the means of the top movers.
+
+    A customer's part of a window's mean is the sum of its amounts there over
+    the number of all the industry's amounts, so the parts add up to the mean.
+    Only the ranking, at most k rows, is broadcast.
+    """
+    order = Window.orderBy(F.col("difference").desc_nulls_last(), F.col("industry").asc())
+    ranking = top_industry_movers(facts, as_of, days, hours, k).withColumn("rank", F.row_number().over(order).cast("int"))
+    flagged = _window_flags(facts, as_of, days, hours, ("customer_id",)).where(F.col("amount").isNotNull())
+    moved = flagged.join(F.broadcast(ranking.where(F.col("difference").isNotNull())), "industry")
+    sums = [
+        f(F.when(F.col(f"in_{w}"), F.col("amount"))).alias(f"{w}_{name}") for w in ("short", "long") for name, f in (("sum", F.sum), ("n", F.count))
+    ]
+    customers = moved.groupBy("rank", "industry", "customer_id").agg(*sums)
+    totals = customers.groupBy("industry").agg(F.sum("short_n").alias("short_all"), F.sum("long_n").alias("long_all"))
+    parts = customers.join(F.broadcast(totals), "industry").select(
+        "rank", "industry", "customer_id", *[(F.coalesce(f"{w}_sum", F.lit(0.0)) / F.col(f"{w}_all")).alias(f"{w}_part") for w in ("short", "long")]
+    )
+    return parts.withColumn("contribution", F.col("short_part") - F.col("long_part"))
+
+
 def daily_totals(facts: DataFrame) -> DataFrame:
     """Per date and industry: rows, non-NULL amounts and their sum, plus the
     same for rows stamped exactly at midnight (they also belong to windows

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.functions.customers import has_industries
+from orderpulse.functions.customers import has_industries, split_industries
 from orderpulse.operators import customers as C
 from orderpulse.operators import insights as I
 from orderpulse.operators import orders as O
@@ -66,3 +66,16 @@ def order_amount_anomalies(spark: SparkSession, base: str, threshold: float = 3.
     """Fact rows whose amount is unusual for their customer and industry."""
     ensure_utc(spark)
     return I.amount_anomalies(facts(spark, base), threshold)
+
+
+def industry_inference_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """How often the industry learned from purchases is right for the fifth of
+    the customers that is held out from learning."""
+    ensure_utc(spark)
+    baskets = tables.read_table(spark, base, "customer_baskets").where(has_industries()).withColumn("industries", split_industries())
+    held_out = F.col("customer_no") % 5 == 0
+    held = baskets.where(held_out)
+    gains, model = I.industry_weights(baskets.where(~held_out))
+    return held.join(I.most_likely_industry(held, gains, model), "customer_no").select(
+        "customer_no", "specialized_industries", "suggested", F.array_contains("industries", F.col("suggested")).alias("correct")
+    )

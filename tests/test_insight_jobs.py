@@ -69,3 +69,16 @@ def test_anomaly_scores_are_robust_z(spark, base):
     for r in rows:
         assert abs(r.score - abs(r.amount - r.median) / (1.4826 * r.mad)) < 1e-9
         assert r.is_anomaly == (r.score > 3.5)
+
+
+def test_held_out_customers_get_the_right_industry_mostly(spark, base):
+    rows = J.industry_inference_accuracy(spark, base).collect()
+    assert rows and all(r.customer_no % 5 == 0 and r.suggested for r in rows)
+    assert sum(r.correct for r in rows) >= 0.8 * len(rows)
+
+
+def test_customers_without_purchases_get_the_most_common_industry(spark):
+    learned = spark.createDataFrame([(["Food"], ["a"]), (["Food"], ["a", None]), (["Polymer"], ["b"])], "industries array<string>, product_ids array<string>")
+    asked = spark.createDataFrame([(1, None), (2, []), (3, ["b", "b"])], "customer_no bigint, product_ids array<string>")
+    gains, model = I.industry_weights(learned)
+    assert {r.customer_no: r.suggested for r in I.most_likely_industry(asked, gains, model).collect()} == {1: "Food", 2: "Food", 3: "Polymer"}
