@@ -10,7 +10,9 @@ with their whole texts, where links are confirmed on the full sets.
 
 Texts with equal sets are one entry from the start, and within a group only
 what is not yet connected is compared, so groups of thousands of copies do not
-cost all their pairs.
+cost all their pairs. A group that is too large for one place is compared in
+blocks first; then whatever is not connected to most of the group meets all of
+it, so no pair is missed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.llm.blocks import row_number, single, stored, text_blocks
@@ -33,8 +35,10 @@ DEPTH = 3
 TREES = 20
 #: Equal 4-bit tokens of two sketches; sets of similarity 0.8 have 104 on average, with a deviation of 4.4.
 LEAST_EQUAL = 85
-#: Documents that are compared in one place at most; larger groups are dealt into blocks, anew in each tree.
+#: Documents in a block; larger groups are compared block by block.
 MOST_TOGETHER = 20_000
+#: A block has one pivot in so many documents; pivots are in all blocks of their group, to connect them.
+PIVOT_STEP = 16
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -63,9 +67,8 @@ def mark_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     near = components(_sketch_links(sets))
 
     clusters = near.union(near.select("root", "root").distinct()).withColumnsRenamed({"node": "set_id", "root": "cluster"})
-    members = sets.select("set_id", "row").join(clusters, "set_id").join(rows.select("row", "text"), "row")
-    links = _confirmed_links(members, clusters, shingle, percent)
-    groups = components(links)
+    with_text = lambda dealt: dealt.join(sets.select("set_id", "row"), "set_id").join(rows.select("row", "text"), "row")
+    groups = components(_links_within(clusters.withColumnRenamed("cluster", "group"), with_text, _similar_sets(shingle, percent)))
 
     marked = sketches.select("row", "doc_id", "n_shingles", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     alone = F.when(F.col("n_shingles") == 0, F.col("row").cast("string").cast("binary"))
@@ -129,21 +132,48 @@ def _leaves(tokens: np.ndarray) -> np.ndarray:
 
 def _sketch_links(sets: DataFrame) -> DataFrame:
     """Links between sets that share a leaf and have similar sketches."""
-    placed = sets.select(F.explode("leaves").alias("leaf"), "set_id")
-    shared = placed.groupBy("leaf").count().where("count > 1")
-    block = F.pmod(F.xxhash64("leaf", "set_id"), F.ceil(F.col("count") / MOST_TOGETHER))
-    together = placed.join(shared, "leaf").select("leaf", block.alias("block"), "set_id").join(sets.select("set_id", "sketch"), "set_id")
-    return together.repartition("leaf", "block").sortWithinPartitions("leaf", "block", "set_id").mapInArrow(_by_group(["leaf", "block"], _similar_sketches), "a binary, b binary").distinct()
+    placed = sets.select(F.explode("leaves").alias("group"), "set_id")
+    return _links_within(placed, lambda dealt: dealt.join(sets.select("set_id", "sketch"), "set_id"), _similar_sketches)
 
 
-def _confirmed_links(members: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links between the sets of a cluster, by their full sets."""
-    sizes = clusters.groupBy("cluster").count()
-    tries = F.when(F.col("count") > MOST_TOGETHER, F.sequence(F.lit(0), F.lit(TREES - 1))).otherwise(F.array(F.lit(0)))
-    block = F.pmod(F.xxhash64("try", "set_id"), F.ceil(F.col("count") / MOST_TOGETHER))
-    dealt = members.join(sizes, "cluster").withColumn("try", F.explode(tries)).select("cluster", "try", block.alias("block"), "set_id", "text")
-    keys = ["cluster", "try", "block"]
-    return dealt.repartition(*keys).sortWithinPartitions(*keys, "set_id").mapInArrow(_by_group(keys, _similar_sets(shingle, percent)), "a binary, b binary")
+def _links_within(placed: DataFrame, with_content: Callable, links_of: Callable) -> DataFrame:
+    """Links that connect all similar sets of each group, whatever its size.
+
+    ``placed`` has the sets of each group; ``with_content`` adds what is compared. Sets
+    in different blocks of a large group are connected through pivots, which
+    are in every block. Two sets that are still apart are not both in the
+    group's largest part, so all sets outside that part meet the whole group.
+    """
+    sizes = stored(placed.groupBy("group").count().where("count > 1").withColumn("blocks", _blocks(F.col("count"))), "sizes")
+    grouped = placed.join(sizes, "group")
+    block = F.pmod(F.xxhash64("group", "set_id"), F.col("blocks"))
+    is_pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("set_id", "group"), F.col("blocks") * PIVOT_STEP) == 0)
+    blocks = F.when(is_pivot, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array(block))
+    first = grouped.select("group", F.lit(0).cast("bigint").alias("part"), F.explode(blocks).alias("block"), "set_id")
+    links = stored(_compared(with_content(first), links_of), "near-links")
+    if sizes.where("blocks > 1").isEmpty():
+        return links
+
+    roots = components(links).withColumnRenamed("node", "set_id")
+    large = stored(grouped.where("blocks > 1").join(roots, "set_id", "left").select("group", "set_id", "blocks", block.alias("block"), F.coalesce("root", "set_id").alias("root")), "large")
+    main = large.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    apart = large.join(main, "group").where("root <> main")
+    parts = apart.groupBy("group").count().select("group", _blocks(F.col("count")).alias("parts"))
+    part = F.pmod(F.xxhash64("set_id", "group"), F.col("parts"))
+    each = lambda number: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(number) - 1))
+    outside = apart.join(parts, "group").select("group", part.alias("part"), each("blocks").alias("block"), "set_id")
+    whole = large.join(parts, "group").select("group", each("parts").alias("part"), "block", "set_id")
+    return links.union(_compared(with_content(outside.union(whole).distinct()), links_of))
+
+
+def _blocks(count: Column) -> Column:
+    return F.ceil(count / MOST_TOGETHER)
+
+
+def _compared(dealt: DataFrame, links_of: Callable) -> DataFrame:
+    """Links between the sets that are in the same block."""
+    keys = ["group", "part", "block"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys, "set_id").mapInArrow(_by_group(keys, links_of), "a binary, b binary").distinct()
 
 
 def _by_group(keys: list[str], links_of: Callable) -> Callable:
@@ -202,8 +232,7 @@ def _similar_sketches(rows: pa.Table, firsts: np.ndarray) -> tuple[np.ndarray, n
     b.append(leader[a[0]])
     for group in np.flatnonzero(np.logical_and.reduceat(near, firsts) == 0):
         first = firsts[group]
-        own = tokens[first : first + sizes[group]]
-        for x, y in connect(len(own), lambda i, rest, own=own: (own[rest] == own[i]).sum(1) >= LEAST_EQUAL):
+        for x, y in connect(int(sizes[group]), _SketchComparison(tokens[first : first + sizes[group]])):
             a.append(first + x)
             b.append(np.full(len(x), first + y))
     return np.concatenate(a), np.concatenate(b)
@@ -242,6 +271,26 @@ def _similar_sets(shingle: int, percent: int) -> Callable:
     return similar_sets
 
 
+class _SketchComparison:
+    """Compares one sketch with many; each bit of the tokens is in a plane of its own, 64 tokens a number."""
+
+    def __init__(self, tokens: np.ndarray):
+        self.planes = np.concatenate([np.packbits(tokens >> bit & 1, axis=1).view(np.uint64).T for bit in range(4)])
+        self.rest, self.others = np.arange(len(tokens)), self.planes
+
+    def __call__(self, at: int, rest: np.ndarray) -> np.ndarray:
+        if len(rest) == len(self.rest) - 1 and rest[0] == self.rest[1]:
+            self.others = self.others[:, 1:]
+        elif len(rest) != len(self.rest):
+            self.others = self.planes[:, rest]
+        self.rest = rest
+        half = TOKENS // 64
+        other = self.others[:half] ^ self.planes[:half, at, None]
+        for first in range(half, 4 * half, half):
+            other |= self.others[first : first + half] ^ self.planes[first : first + half, at, None]
+        return np.bitwise_count(other).sum(0, dtype=np.uint8) <= TOKENS - LEAST_EQUAL
+
+
 class _SetComparison:
     """Compares one set with many; shingles are numbered so that a lookup table tells common ones."""
 
