@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ DEPTH = 3
 TREES = 20
 #: Equal 4-bit tokens of two sketches; sets of similarity 0.8 have 104 on average, with a deviation of 4.4.
 LEAST_EQUAL = 85
-#: Documents in a block; larger groups are compared block by block.
+#: Documents in a block, and bytes of what is compared; larger groups are compared block by block.
 MOST_TOGETHER = 20_000
+MOST_BYTES = 32 << 20
 #: A block has one pivot in so many documents; pivots are in all blocks of their group, to connect them.
 PIVOT_STEP = 16
 
@@ -61,14 +63,15 @@ def mark_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows = docs.select(row_number(docs).alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     sketches = stored(
-        rows.mapInArrow(_sketch(shingle), f"row bigint, doc_id {id_type}, n_shingles bigint, set_id binary, sketch binary, leaves array<bigint>"), "sketches"
+        rows.mapInArrow(_sketch(shingle), f"row bigint, doc_id {id_type}, n_shingles bigint, n_bytes bigint, set_id binary, sketch binary, leaves array<bigint>"), "sketches"
     )
-    sets = stored(sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("row"), F.first("sketch").alias("sketch"), F.first("leaves").alias("leaves")), "sets")
+    sets = stored(sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("row"), F.max("n_bytes").alias("n_bytes"), F.first("sketch").alias("sketch"), F.first("leaves").alias("leaves")), "sets")
     near = components(_sketch_links(sets))
 
-    clusters = near.union(near.select("root", "root").distinct()).withColumnsRenamed({"node": "set_id", "root": "cluster"})
+    clusters = near.union(near.select("root", "root").distinct()).withColumnsRenamed({"node": "set_id", "root": "group"})
     with_text = lambda dealt: dealt.join(sets.select("set_id", "row"), "set_id").join(rows.select("row", "text"), "row")
-    groups = components(_links_within(clusters.withColumnRenamed("cluster", "group"), with_text, _similar_sets(shingle, percent)))
+    placed = clusters.join(sets.select("set_id", "n_bytes"), "set_id")
+    groups = components(_links_within(placed, with_text, _similar_sets(shingle, percent)))
 
     marked = sketches.select("row", "doc_id", "n_shingles", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     alone = F.when(F.col("n_shingles") == 0, F.col("row").cast("string").cast("binary"))
@@ -114,6 +117,7 @@ def _sketch(shingle: int) -> Callable:
                 leaves[some] = _leaves(tokens)
             yield pa.RecordBatch.from_pydict({
                 "row": single(block.column("row")), "doc_id": single(block.column("doc_id")), "n_shingles": pa.array(sizes.astype(np.int64)),
+                "n_bytes": pc.binary_length(single(block.column("text"))).cast(pa.int64()),
                 "set_id": pa.array([x.tobytes() for x in set_ids], pa.binary()), "sketch": pa.array([x.tobytes() for x in packed], pa.binary()),
                 "leaves": pa.ListArray.from_arrays(pa.array(np.arange(0, leaves.size + 1, TREES, dtype=np.int32)), pa.array(leaves.ravel())),
             })
@@ -132,19 +136,20 @@ def _leaves(tokens: np.ndarray) -> np.ndarray:
 
 def _sketch_links(sets: DataFrame) -> DataFrame:
     """Links between sets that share a leaf and have similar sketches."""
-    placed = sets.select(F.explode("leaves").alias("group"), "set_id")
+    placed = sets.select(F.explode("leaves").alias("group"), "set_id", F.lit(TOKENS // 2).cast("bigint").alias("n_bytes"))
     return _links_within(placed, lambda dealt: dealt.join(sets.select("set_id", "sketch"), "set_id"), _similar_sketches)
 
 
 def _links_within(placed: DataFrame, with_content: Callable, links_of: Callable) -> DataFrame:
     """Links that connect all similar sets of each group, whatever its size.
 
-    ``placed`` has the sets of each group; ``with_content`` adds what is compared. Sets
-    in different blocks of a large group are connected through pivots, which
-    are in every block. Two sets that are still apart are not both in the
-    group's largest part, so all sets outside that part meet the whole group.
+    ``placed`` has the sets of each group and their bytes; ``with_content`` adds
+    what is compared. Sets in different blocks of a large group are connected
+    through pivots, which are in every block. Two sets that are still apart are
+    not both in the group's largest part, so all sets outside that part meet
+    the whole group.
     """
-    sizes = stored(placed.groupBy("group").count().where("count > 1").withColumn("blocks", _blocks(F.col("count"))), "sizes")
+    sizes = stored(placed.groupBy("group").agg(F.count("*").alias("count"), _blocks().alias("blocks")).where("count > 1").drop("count"), "sizes")
     grouped = placed.join(sizes, "group")
     block = F.pmod(F.xxhash64("group", "set_id"), F.col("blocks"))
     is_pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("set_id", "group"), F.col("blocks") * PIVOT_STEP) == 0)
@@ -155,10 +160,10 @@ def _links_within(placed: DataFrame, with_content: Callable, links_of: Callable)
         return links
 
     roots = components(links).withColumnRenamed("node", "set_id")
-    large = stored(grouped.where("blocks > 1").join(roots, "set_id", "left").select("group", "set_id", "blocks", block.alias("block"), F.coalesce("root", "set_id").alias("root")), "large")
+    large = stored(grouped.where("blocks > 1").join(roots, "set_id", "left").select("group", "set_id", "n_bytes", "blocks", block.alias("block"), F.coalesce("root", "set_id").alias("root")), "large")
     main = large.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     apart = large.join(main, "group").where("root <> main")
-    parts = apart.groupBy("group").count().select("group", _blocks(F.col("count")).alias("parts"))
+    parts = apart.groupBy("group").agg(_blocks().alias("parts"))
     part = F.pmod(F.xxhash64("set_id", "group"), F.col("parts"))
     each = lambda number: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(number) - 1))
     outside = apart.join(parts, "group").select("group", part.alias("part"), each("blocks").alias("block"), "set_id")
@@ -166,8 +171,9 @@ def _links_within(placed: DataFrame, with_content: Callable, links_of: Callable)
     return links.union(_compared(with_content(outside.union(whole).distinct()), links_of))
 
 
-def _blocks(count: Column) -> Column:
-    return F.ceil(count / MOST_TOGETHER)
+def _blocks() -> Column:
+    """Number of blocks for the sets of a group."""
+    return F.ceil(F.greatest(F.count("*") / MOST_TOGETHER, F.sum("n_bytes") / MOST_BYTES))
 
 
 def _compared(dealt: DataFrame, links_of: Callable) -> DataFrame:
@@ -262,7 +268,7 @@ def _similar_sets(shingle: int, percent: int) -> Callable:
         for first, last in zip(firsts.tolist(), [*firsts[1:].tolist(), rows.num_rows], strict=True):
             if last - first < 2:
                 continue
-            sets = shingle_sets(single(rows.column("text")).slice(first, last - first), shingle)
+            sets = [s for texts in rows.column("text").slice(first, last - first).chunks for s in shingle_sets(texts, shingle)]
             for x, y in connect(len(sets), _SetComparison(sets, percent)):
                 a.append(first + x)
                 b.append(np.full(len(x), first + y))
