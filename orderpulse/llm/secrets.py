@@ -3,7 +3,9 @@
 Known forms are found by pattern. Beyond them, long strings of letters and
 digits are judged by the Shannon entropy of a window that slides over them: the
 counts of its characters are updated by the one that enters and the one that
-leaves. Each class of strings has its own limit, and an allow-list suppresses
+leaves. Each class of strings has its own limit. Names made of words have as much
+entropy as random letters, but mostly pairs of letters that are common in
+words, so a window with many of those does not count. An allow-list suppresses
 strings that look random but are public.
 """
 
@@ -19,10 +21,20 @@ ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["
 #: the last two kinds cannot hold a match that is long enough, so their patterns
 #: ask for the length at once.
 KINDS = (("assign", ASSIGNMENT, 8), ("access", "AKIA[A-Z0-9]{12,}", 16), ("hex", "[0-9a-f]{32,}", 32))
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
-#: Classes of candidates, the first that fits counts, and the least entropy in bits of their windows.
-CLASSES = ((r"^[0-9_/+-]+$", 3.1), (r"^[0-9a-fA-F_-]+$", 3.2), (r"^[a-z0-9_/-]+$", 3.8), (r"", 3.7))
+#: Classes of candidates, the first that fits counts, and the least entropy in bits of their windows:
+#: what all but 1 in 200 random strings of the class's characters have.
+CLASSES = (
+    (r"^[0-9_/+-]+$", 2.43), (r"^([0-9a-f_-]+|[0-9A-F_-]+)$", 2.82), (r"^([a-z_/-]+|[A-Z_/-]+)$", 3.14),
+    (r"^([a-z0-9_/-]+|[A-Z0-9_/-]+)$", 3.34), (r"^[A-Za-z_/-]+$", 3.52), (r"", 3.58),
+)
+#: Pairs of letters that are common in words of European languages, and how many of them a random window has at most.
+PAIRS = (
+    "th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld ur ll me ne ri ro li la el "
+    "ic io ch co ma om ec ss ns us ut em ce ge be ie ei un ue ai ci ac ta tr pe no ho so lo ad ke ct ol il ir ee sc da do na am au fa if ft ts"
+)
+MOST_PAIRS = 7
 #: UUIDs, paths and slugs of ordinary words, and placeholders.
 ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^/?([a-z]+|[0-9]{1,8})([/_-]([a-z]+|[0-9]{1,8}))+/?$|example|x{6}|1234567"
 
@@ -71,7 +83,7 @@ def _places(text: Column, pattern: str, rank: int, group: int) -> Column:
 
 
 def looks_random(value: Column) -> Column:
-    """Whether some window of a string has the entropy that its class asks for.
+    """Whether some window of a string has the entropy that its class asks for, and few pairs as in words.
 
     The entropy of a window of n characters is log2(n) - S / n, where S sums
     c * log2(c) over the counts c of its characters.
@@ -81,7 +93,10 @@ def looks_random(value: Column) -> Column:
         limit = F.when(value.rlike(pattern), least).otherwise(limit)
     terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)))
     code = lambda at: F.ascii(F.substring(value, at, F.lit(1))) - 42
-    start = F.struct(F.array_repeat(F.lit(0), 81).alias("counts"), F.lit(0.0).alias("s"), F.lit(1e9).alias("least"))
+    start = F.struct(F.array_repeat(F.lit(0), 81).alias("counts"), F.lit(0.0).alias("s"), F.lit(0).alias("pairs"), F.lit(1e9).alias("least"))
+    small = F.lower(value)
+    # A separator ends a word, so pairs with one count as common.
+    common = F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda at: (F.lit(PAIRS).contains(F.substring(small, at, F.lit(2))) | F.substring(small, at, F.lit(2)).rlike("[_/-]")).cast("int"))
 
     def slide(state: Column, at: Column) -> Column:
         enters, leaves = code(at), F.when(at > WINDOW, code(at - WINDOW)).otherwise(F.lit(0))
@@ -91,7 +106,9 @@ def looks_random(value: Column) -> Column:
         )
         counts = F.transform(state["counts"], lambda c, i: c + (i + 1 == enters).cast("int") - (i + 1 == leaves).cast("int"))
         s = state["s"] + more
-        return F.struct(counts.alias("counts"), s.alias("s"), F.when(at >= WINDOW, F.least(state["least"], s)).otherwise(state["least"]).alias("least"))
+        pairs = state["pairs"] + F.when(at > 1, F.get(common, at - 2)).otherwise(0) - F.when(at > WINDOW, F.get(common, at - WINDOW - 1)).otherwise(0)
+        counts_now = (at >= WINDOW) & (pairs <= MOST_PAIRS)
+        return F.struct(counts.alias("counts"), s.alias("s"), pairs.alias("pairs"), F.when(counts_now, F.least(state["least"], s)).otherwise(state["least"]).alias("least"))
 
     least = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda state: state["least"])
     return math.log2(WINDOW) - least / WINDOW >= limit
