@@ -1,10 +1,9 @@
-"""Removal of groups of lines that stand in several places of a corpus.
+"""Removal of passages of lines that stand in several places of a corpus.
 
-A rolling hash over neighbouring lines decides where a group ends. The decision
-depends on those lines alone, so a copied passage is cut in the same places
-wherever it stands and whatever precedes it. Groups of several lines whose
-hashes occur more than once are compared by their whole text, and only the
-first occurrence stays.
+A hash goes over every few neighbouring lines, so a copied passage has the same
+hashes wherever it stands and whatever surrounds it. Only the first place of
+each hash keeps its lines. Hashes have 128 bits, and texts do not travel to be
+compared.
 """
 
 from __future__ import annotations
@@ -14,47 +13,39 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.blocks import row_number
 
-MODULUS = 1_000_003
-BASE = 8_191
 
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_lines: int = 2) -> DataFrame:
+    """Texts without the passages of lines that occur earlier in the corpus.
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", average: int = 4, least_lines: int = 2) -> DataFrame:
-    """Texts without the groups of lines that occur earlier in the corpus.
-
-    Groups have ``average`` lines on average; those with fewer than
-    ``least_lines`` always stay. Earlier means a smaller id, and within a
-    document further up; NULL ids come last, and rows with equal ids follow each
-    other in the order of the scan. Columns: ``row`` (a number for each row of
-    the scan), the id, ``n_lines``, ``n_removed`` and ``text``. A NULL text
-    stays NULL and has no lines; an empty one has one empty line. Other columns
-    are ignored. ``docs`` must be a plain scan of stored tables, which numbers
-    its rows the same way each time.
+    A passage is any ``least_lines`` or more lines in a row; this is judged on
+    the texts as given. Earlier means a smaller id, and within a document
+    further up, without overlap; NULL ids come last, and rows with equal ids
+    follow each other in the order of the scan. Columns: ``row`` (a number for
+    each row of the scan), the id, ``n_lines``, ``n_removed`` and ``text``. A
+    NULL text stays NULL and has no lines; an empty one has one empty line.
+    Other columns are ignored. ``docs`` must be a plain scan of stored tables,
+    which numbers its rows the same way each time.
     """
     rows = docs.select(row_number(docs).alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     lines = F.split("text", "\n", -1)
-    groups = (
+
+    def hashed(at: Column) -> Column:
+        passage = F.slice("lines", at, least_lines)
+        return F.struct(F.xxhash64(passage).alias("hash"), F.xxhash64(F.lit(1), passage).alias("more"))
+
+    passages = (
         rows.select("row", "doc_id", lines.alias("lines"))
-        .withColumn("codes", F.transform("lines", lambda line: F.pmod(F.xxhash64(line), F.lit(MODULUS))))
-        .withColumn("ends", _ends(F.col("codes"), average))
-        .select("row", "lines", F.posexplode("ends").alias("k", "last"), "ends")
-        .withColumn("first", F.when(F.col("k") == 0, 1).otherwise(F.get("ends", F.col("k") - 1) + 1))
-        .where(F.col("last") - F.col("first") + 1 >= least_lines)
-        .select("row", "first", "last", F.xxhash64(_passage(F.col("lines"))).alias("hash"))
-    )
-    repeated = groups.groupBy("hash").count().where("count > 1").select("hash")
-    spans = groups.join(repeated, "hash").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    candidates = (
-        rows.join(spans, "row")
-        .select("row", "doc_id", lines.alias("lines"), F.explode("spans").alias("span"))
-        .select("row", "doc_id", "lines", "span.first", "span.last")
-        .select("row", "doc_id", "first", "last", _passage(F.col("lines")).alias("passage"))
+        .where(F.size("lines") >= least_lines)
+        .select("row", "doc_id", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("lines") - least_lines + 1), hashed)).alias("before", "passage"))
+        .select("row", "doc_id", (F.col("before") + 1).alias("first"), "passage.hash", "passage.more")
     )
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row", "first")
-    owners = candidates.groupBy("passage").agg(F.min(place).alias("owner")).withColumnRenamed("passage", "same")
-    later = candidates.join(owners, F.col("passage") == F.col("same")).where(
-        (F.col("row") != F.col("owner.row")) | (F.col("first") != F.col("owner.first"))
+    owners = passages.groupBy("hash", "more").agg(F.min(place).alias("owner"), F.count("*").alias("places")).where("places > 1")
+    later = passages.join(owners.select("hash", "more", F.col("owner.row").alias("owner"), F.col("owner.first").alias("top")), ["hash", "more"]).where(
+        (F.col("row") != F.col("owner")) | (F.col("first") >= F.col("top") + least_lines)
     )
-    gone = later.groupBy("row").agg(_marks(F.array_sort(F.collect_list(F.struct("first", "last")))).alias("gone"))
+    spans = F.collect_list(F.struct("first", (F.col("first") + least_lines - 1).alias("last")))
+    gone = later.groupBy("row").agg(_marks(F.array_sort(spans)).alias("gone"))
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.array_compact(F.zip_with(lines, "gone", lambda line, out: F.when(out.isNull(), line))), "\n"))
     return rows.join(gone, "row", "left").select(
         "row", F.col("doc_id").alias(id_column), F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("bigint").alias("n_lines"),
@@ -62,20 +53,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     )
 
 
-def _passage(lines: Column) -> Column:
-    """The text of the lines from ``first`` to ``last``."""
-    return F.array_join(F.slice(lines, F.col("first"), F.col("last") - F.col("first") + 1), "\n")
-
-
-def _ends(codes: Column, average: int) -> Column:
-    """Numbers of the lines that end a group: where the rolling hash is a multiple, and the last."""
-    rolling = F.zip_with(F.concat(F.array(F.lit(0)), codes), codes, lambda before, code: F.pmod(before * BASE + code, F.lit(MODULUS)))
-    marked = F.transform(rolling, lambda r, i: F.when((F.pmod(r, F.lit(average)) == 0) & (i > 0), i + 1))
-    return F.array_distinct(F.concat(F.array_compact(F.slice(marked, 1, F.size(codes))), F.array(F.size(codes))))
-
-
 def _marks(groups: Column) -> Column:
-    """For sorted groups of lines: an array with a 1 for each line in them and NULL for the lines before."""
+    """For sorted groups of lines, which may overlap: an array with a 1 for each line in them and NULL for the lines before."""
     empty = F.array().cast("array<int>")
-    add = lambda marks, g: F.concat(marks, F.array_repeat(F.lit(None).cast("int"), g["first"] - F.size(marks) - 1), F.array_repeat(F.lit(1), g["last"] - g["first"] + 1))
+    add = lambda marks, g: F.concat(marks, F.array_repeat(F.lit(None).cast("int"), g["first"] - F.size(marks) - 1), F.array_repeat(F.lit(1), g["last"] - F.greatest(g["first"] - 1, F.size(marks))))
     return F.aggregate(groups, empty, add)
