@@ -162,6 +162,7 @@ class WordEncoder:
         follows = np.ones(256, bool)
         follows[list(SPACE_LEADS)] = False
         cut[:-2] = (body[:-1] == 0x20) & follows[body[1:]]
+        cut[bounds[1:] - 1] = False  # what follows there is another text
         cut[bounds] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
