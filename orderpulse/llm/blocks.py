@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,35 @@ def single(column: pa.ChunkedArray | pa.Array) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
 
 
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Rows with equal keys, for batches that are sorted by them."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bounds = [*run_starts(batch, keys).tolist(), batch.num_rows]
+        for at, to in zip(bounds[:-1], bounds[1:], strict=True):
+            key = [batch.column(k)[at].as_py() for k in keys]
+            if held and key != last:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            held.append(batch.slice(at, to - at))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def run_starts(rows: pa.RecordBatch | pa.Table, keys: list[str]) -> np.ndarray:
+    """Where runs of rows with equal keys begin; there must be rows."""
+    fresh = np.zeros(rows.num_rows, bool)
+    fresh[0] = True
+    for key in keys:
+        codes = single(rows.column(key)).dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        fresh[1:] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(fresh)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the shared working folder and read it back.
 

@@ -6,17 +6,22 @@ digests, so that results stay small and can be compared.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.benchmark_overlap import mark_benchmark_overlap
+from orderpulse.llm.blocks import run_starts, stored
 from orderpulse.llm.exact_copies import mark_copies
 from orderpulse.llm.host_reputation import judge_pages, path_of
 from orderpulse.llm.line_chunks import drop_repeated_lines
 from orderpulse.llm.near_copies import mark_near_copies
 from orderpulse.llm.packing import pack_documents
+from orderpulse.llm.prefix_trie import conversation_paths, grow_trie, node_of
 from orderpulse.llm.quality import score_quality
 from orderpulse.llm.repeated_passages import remove_repeated_passages
 from orderpulse.llm.secrets import find_secrets
@@ -101,3 +106,41 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     source = pages.select("page_id", F.try_to_number(F.regexp_extract(path_of(F.col("url")), r"/([0-9]{1,18})[^0-9]*$", 1), F.lit("9" * 18)).cast("bigint").alias("doc_id"))
     outcomes = source.join(_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good")), "doc_id").select("page_id", "good")
     return judge_pages(pages, outcomes, URL_RULES)
+
+
+def conversation_tree(turns: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The prefix trie of conversations, and a digest of the ids that end at each node."""
+    paths = stored(conversation_paths(turns, everyone), "conversations")
+    nodes = grow_trie(paths)
+    ends = paths.select(node_of(F.col("path")).alias("node_id"), "conv_id")
+    digests = ends.repartition("node_id").sortWithinPartitions("node_id", "conv_id").mapInArrow(_digest_ids, "node_id binary, ends_sha256 string")
+    return nodes.join(digests, "node_id", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    )
+
+
+def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the comma-joined ids of each node, of which only the digest so far is held."""
+    last, digest = None, hashlib.sha256()
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        done = []
+        bounds = [*run_starts(batch, ["node_id"]).tolist(), batch.num_rows]
+        ids = batch.column("conv_id").to_pylist()
+        for at, to in zip(bounds[:-1], bounds[1:], strict=True):
+            node = batch.column("node_id")[at].as_py()
+            joined = ",".join(map(str, ids[at:to])).encode()
+            if node == last:
+                digest.update(b"," + joined)
+                continue
+            if last is not None:
+                done.append((last, digest.hexdigest()))
+            last, digest = node, hashlib.sha256(joined)
+        yield _digest_rows(done)
+    if last is not None:
+        yield _digest_rows([(last, digest.hexdigest())])
+
+
+def _digest_rows(done: list[tuple[bytes, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], pa.binary()), pa.array([d[1] for d in done], pa.string())], names=["node_id", "ends_sha256"])
