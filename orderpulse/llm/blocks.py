@@ -46,25 +46,34 @@ def single(column: pa.ChunkedArray | pa.Array) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Rows with equal keys, for batches that are sorted by them."""
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Sorted batches joined or cut so that rows with equal keys are never apart."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        bounds = [*run_starts(batch, keys).tolist(), batch.num_rows]
-        for at, to in zip(bounds[:-1], bounds[1:], strict=True):
-            key = [batch.column(k)[at].as_py() for k in keys]
-            if held and key != last:
-                yield pa.Table.from_batches(held).combine_chunks()
-                held = []
-            held.append(batch.slice(at, to - at))
-            last = key
+        if held and last != [batch.column(k)[0].as_py() for k in keys]:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+        cut = int(run_starts(batch, keys)[-1])
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held = []
+        held.append(batch.slice(cut))
+        last = [batch.column(k)[batch.num_rows - 1].as_py() for k in keys]
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each run of equal keys in sorted batches."""
+    for rows in whole_runs(batches, keys):
+        bounds = [*run_starts(rows, keys).tolist(), rows.num_rows]
+        for at, to in zip(bounds[:-1], bounds[1:], strict=True):
+            yield rows.slice(at, to - at)
+
+
 def run_starts(rows: pa.RecordBatch | pa.Table, keys: list[str]) -> np.ndarray:
     """Where runs of rows with equal keys begin; there must be rows."""
     fresh = np.zeros(rows.num_rows, bool)
@@ -131,3 +140,16 @@ def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of a scan whose numbers are not in the column ``row`` of another table."""
     name = free_name(docs.columns, "row_number")
     return numbered(docs, name).join(rows.select(F.col("row").alias(name)), name, "left_anti").select(*docs.columns)
+
+
+def join_uneven(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of rows whose keys may be very unevenly common.
+
+    ``table`` has one row for each key, and ``n``, its number of rows. Fewer than
+    a thousand keys can hold more than a thousandth of all rows each; these are
+    broadcast, so no task gets all rows of a common key.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") * 1000 > total
+    often = F.broadcast(table.where(common).drop("n"))
+    return rows.join(often, key).union(rows.join(often.select(key), key, "left_anti").join(table.where(~common).drop("n"), key))

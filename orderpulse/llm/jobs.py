@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderpulse.llm.benchmark_overlap import mark_benchmark_overlap
 from orderpulse.llm.blocks import run_starts, stored
 from orderpulse.llm.exact_copies import mark_copies
+from orderpulse.llm.fingerprints import mark_similar_fingerprints
 from orderpulse.llm.host_reputation import judge_pages, path_of
 from orderpulse.llm.line_chunks import drop_repeated_lines
 from orderpulse.llm.near_copies import mark_near_copies
@@ -26,6 +27,7 @@ from orderpulse.llm.quality import score_quality
 from orderpulse.llm.repeated_passages import remove_repeated_passages
 from orderpulse.llm.secrets import find_secrets
 from orderpulse.llm.toxicity import score_toxicity
+from orderpulse.llm.whitening import whiten
 
 #: Verdicts on hosts and paths that no reputation overrides.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -58,6 +60,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
+    return mark_similar_fingerprints(_table(spark, folder, "documents"), shingle=4, most_bits=4)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along the eight components with the largest variance, each scaled to variance one."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document, learnt from four fifths of the labels."""
     labels = _table(spark, folder, "labels")
