@@ -112,7 +112,7 @@ def _links(prints: DataFrame, most_bits: int) -> DataFrame:
     pairs = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(F.transform(other, lambda o: F.least(o, block) * F.col("blocks") + F.greatest(o, block)))
     dealt = placed.join(large, "bucket", "left").select("bucket", F.explode(pairs).alias("pair"), "own", "print")
     sorted_rows = dealt.repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
-    return sorted_rows.mapInArrow(_compare(most_bits), "a bigint, b bigint").distinct()
+    return stored(sorted_rows.mapInArrow(_compare(most_bits), "a bigint, b bigint"), "near-fingerprints")
 
 
 def _bits(prints: np.ndarray) -> np.ndarray:
@@ -130,7 +130,7 @@ def _agreement(prints: DataFrame, n: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([both.astype(np.int64).ravel().tolist()])], names=["both"])
 
     counts = prints.mapInArrow(count, "both array<bigint>").select(F.posexplode("both").alias("place", "n")).groupBy("place").agg(F.sum("n")).collect()
-    both = np.array([c[1] for c in sorted(counts)], float).reshape(BITS, BITS) / n if counts else np.zeros((BITS, BITS))
+    both = np.array([c[1] for c in sorted(counts)], float).reshape(BITS, BITS) / max(n, 1) if counts else np.zeros((BITS, BITS))
     share = np.diag(both)
     deviation = np.sqrt(share * (1 - share)) + 1e-9
     return np.abs((both - np.outer(share, share)) / np.outer(deviation, deviation))
