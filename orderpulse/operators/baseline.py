@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.functions.sums import exact_mean, exact_sum
 from orderpulse.functions.windows import as_instant, hours_cutoff, ts_literal
 from orderpulse.sources.files import write_partitioned
 
@@ -24,7 +25,7 @@ def daily_totals(facts: DataFrame) -> DataFrame:
     """Rows, non-NULL amounts and their sum per date and industry."""
     return facts.groupBy("date", "industry").agg(
         F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("amount").alias("amount_sum"),
+        exact_sum("amount").alias("amount_sum"),
         F.count("amount").alias("amount_count"),
     )
 
@@ -42,7 +43,7 @@ def baseline_rows(facts: DataFrame, first: dt.date, last: dt.date, days: int = 3
     )
     spread = spread.where((F.col("as_of_date") >= F.lit(first)) & (F.col("as_of_date") <= F.lit(last)))
     agg = spread.groupBy("as_of_date", "industry").agg(
-        F.sum("amount_sum").alias("amount_sum"),
+        exact_sum("amount_sum").alias("amount_sum"),
         F.sum("amount_count").alias("amount_count"),
         F.sum("fact_rows").alias("fact_rows"),
     )
@@ -73,7 +74,7 @@ def movers_vs_baseline(facts: DataFrame, baseline: DataFrame, as_of, hours: int
         facts.where((F.col("date") >= F.lit(lo.date())) & (F.col("date") <= F.lit(inst.date())))
         .where((F.col("timestamp") >= hours_cutoff(inst, hours)) & (F.col("timestamp") <= ts_literal(inst)))
         .groupBy("industry")
-        .agg(F.avg("amount").alias("short_avg"))
+        .agg(exact_mean("amount").alias("short_avg"))
     )
     long = baseline.where(F.col("as_of_date") == F.lit(inst.date())).select(
         "industry", F.col("amount_avg").alias("long_avg")

@@ -6,7 +6,8 @@ as_of; the short window holds rows with as_of - ``hours`` <= timestamp <=
 as_of. Both windows come from one scan with conditional aggregates: the date
 bounds are literals on the partition column, so only the needed partitions
 are read, and the ten-ish industries collapse in map-side partial
-aggregation before the single shuffle.
+aggregation before the single shuffle. Sums do not depend on the order of
+addition, so industries with equal amounts tie and rank by name.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.functions.sums import exact_mean, exact_sum
 from orderpulse.functions.windows import as_instant, as_of_bound, days_cutoff, hours_cutoff
 
 WINDOW_AVERAGE_COLUMNS = ["industry", "long_rows", "long_avg", "short_rows", "short_avg", "difference"]
@@ -45,9 +47,9 @@ def industry_window_averages(facts: DataFrame, as_of=None, days: int = 30, hours
     flagged = _window_flags(facts, as_of, days, hours)
     agg = flagged.groupBy("industry").agg(
         F.count(F.when(F.col("in_long"), 1)).alias("long_rows"),
-        F.avg(F.when(F.col("in_long"), F.col("amount"))).alias("long_avg"),
+        exact_mean(F.when(F.col("in_long"), F.col("amount"))).alias("long_avg"),
         F.count(F.when(F.col("in_short"), 1)).alias("short_rows"),
-        F.avg(F.when(F.col("in_short"), F.col("amount"))).alias("short_avg"),
+        exact_mean(F.when(F.col("in_short"), F.col("amount"))).alias("short_avg"),
     )
     return agg.select(
         "industry",
@@ -106,10 +108,10 @@ def daily_totals(facts: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("amount").alias("n"),
-            F.sum("amount").alias("s"),
+            exact_sum("amount").alias("s"),
             F.count(F.when(midnight, 1)).alias("m_rows"),
             F.count(F.when(midnight, F.col("amount"))).alias("m_n"),
-            F.sum(F.when(midnight, F.col("amount"))).alias("m_s"),
+            exact_sum(F.when(midnight, F.col("amount"))).alias("m_s"),
         )
     )
 
@@ -149,10 +151,10 @@ def movers_backtest(
     agg = fan.groupBy("as_of_date", "industry").agg(
         F.sum(F.when(in_long, F.col("rows")).when(at_midnight, F.col("m_rows")).otherwise(0)).alias("long_rows"),
         F.sum(F.when(in_long, F.col("n")).when(at_midnight, F.col("m_n")).otherwise(0)).alias("long_n"),
-        F.sum(F.when(in_long, F.col("s")).when(at_midnight, F.col("m_s"))).alias("long_s"),
+        exact_sum(F.when(in_long, F.col("s")).when(at_midnight, F.col("m_s"))).alias("long_s"),
         F.sum(F.when(in_short, F.col("rows")).when(at_midnight, F.col("m_rows")).otherwise(0)).alias("short_rows"),
         F.sum(F.when(in_short, F.col("n")).when(at_midnight, F.col("m_n")).otherwise(0)).alias("short_n"),
-        F.sum(F.when(in_short, F.col("s")).when(at_midnight, F.col("m_s"))).alias("short_s"),
+        exact_sum(F.when(in_short, F.col("s")).when(at_midnight, F.col("m_s"))).alias("short_s"),
     )
     long_avg = F.when(F.col("long_n") > 0, F.col("long_s") / F.col("long_n"))
     short_avg = F.when(F.col("short_n") > 0, F.col("short_s") / F.col("short_n"))
@@ -179,7 +181,7 @@ def sliding_hourly_averages(facts: DataFrame, first_end: dt.datetime, last_end:
     hourly = (
         facts.where(F.col("timestamp").isNotNull() & F.col("date").between(F.lit((first_end - dt.timedelta(hours=hours + 1)).date()), F.lit(last_end.date())))
         .groupBy("industry", hour.alias("hour"), on_hour.alias("on_hour"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count("amount").alias("n"), F.sum("amount").alias("s"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("amount").alias("n"), exact_sum("amount").alias("s"))
     )
     start = F.when(F.col("on_hour"), F.lit(0)).otherwise(F.lit(1))
     fan = hourly.select(
@@ -189,7 +191,7 @@ def sliding_hourly_averages(facts: DataFrame, first_end: dt.datetime, last_end:
     hi = F.to_timestamp(F.lit(last_end.strftime("%Y-%m-%dT%H:%M:%SZ")))
     fan = fan.where((F.col("window_end") >= lo) & (F.col("window_end") <= hi))
     agg = fan.groupBy("window_end", "industry").agg(
-        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("s").alias("s")
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), exact_sum("s").alias("s")
     )
     return agg.select(
         "window_end",

@@ -104,7 +104,7 @@ flagged AS (
 ),
 means AS (
     SELECT industry, count(amount) FILTER (WHERE in_long) AS long_n, count(amount) FILTER (WHERE in_short) AS short_n,
-        abs(avg(amount) FILTER (WHERE in_long) - avg(amount) FILTER (WHERE in_short)) AS difference
+        abs(avg(CAST(amount AS DECIMAL(38, 12))) FILTER (WHERE in_long) - avg(CAST(amount AS DECIMAL(38, 12))) FILTER (WHERE in_short)) AS difference
     FROM flagged GROUP BY industry HAVING count(*) FILTER (WHERE in_long) > 0 AND count(*) FILTER (WHERE in_short) > 0
 ),
 ranked AS (SELECT *, row_number() OVER (ORDER BY difference DESC NULLS LAST, industry) AS rank FROM means),

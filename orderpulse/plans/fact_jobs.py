@@ -93,10 +93,10 @@ _WINDOWS = """
 averages AS (
     SELECT industry,
         count(*) FILTER (WHERE in_long) AS long_rows,
-        avg(amount) FILTER (WHERE in_long) AS long_avg,
+        avg(CAST(amount AS DECIMAL(38, 12))) FILTER (WHERE in_long) AS long_avg,
         count(*) FILTER (WHERE in_short) AS short_rows,
-        avg(amount) FILTER (WHERE in_short) AS short_avg,
-        abs(avg(amount) FILTER (WHERE in_long) - avg(amount) FILTER (WHERE in_short)) AS difference
+        avg(CAST(amount AS DECIMAL(38, 12))) FILTER (WHERE in_short) AS short_avg,
+        abs(avg(CAST(amount AS DECIMAL(38, 12))) FILTER (WHERE in_long) - avg(CAST(amount AS DECIMAL(38, 12))) FILTER (WHERE in_short)) AS difference
     FROM flagged WHERE in_long OR in_short GROUP BY industry
 )
 """
@@ -218,8 +218,8 @@ scored AS (
     SELECT d.as_of, f.industry,
         count(*) FILTER (WHERE f.date >= CAST(d.as_of AS DATE) - 30) AS long_rows,
         count(*) FILTER (WHERE f."timestamp" >= d.as_of - INTERVAL 24 HOUR) AS short_rows,
-        abs(avg(f.amount) FILTER (WHERE f.date >= CAST(d.as_of AS DATE) - 30)
-            - avg(f.amount) FILTER (WHERE f."timestamp" >= d.as_of - INTERVAL 24 HOUR)) AS difference
+        abs(avg(CAST(f.amount AS DECIMAL(38, 12))) FILTER (WHERE f.date >= CAST(d.as_of AS DATE) - 30)
+            - avg(CAST(f.amount AS DECIMAL(38, 12))) FILTER (WHERE f."timestamp" >= d.as_of - INTERVAL 24 HOUR)) AS difference
     FROM days d JOIN facts f ON f."timestamp" <= d.as_of
         AND (f.date >= CAST(d.as_of AS DATE) - 30 OR f."timestamp" >= d.as_of - INTERVAL 24 HOUR)
     GROUP BY d.as_of, f.industry

@@ -62,11 +62,11 @@ def movers_from_baseline(
 MOVERS_FROM_BASELINE_SQL = with_facts(
     """
 , long AS (
-    SELECT industry, sum(amount) / count(amount) AS long_avg FROM facts
+    SELECT industry, avg(CAST(amount AS DECIMAL(38, 12))) AS long_avg FROM facts
     WHERE date BETWEEN DATE '2025-12-07' AND DATE '2026-01-06' GROUP BY industry
 ),
 short AS (
-    SELECT industry, avg(amount) AS short_avg FROM facts
+    SELECT industry, avg(CAST(amount AS DECIMAL(38, 12))) AS short_avg FROM facts
     WHERE "timestamp" >= TIMESTAMP '2026-01-05 23:59:59.999999' AND "timestamp" <= TIMESTAMP '2026-01-06 23:59:59.999999'
     GROUP BY industry
 )
