@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,35 +24,62 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str], line_breaks: bool = False) -> DataFrame:
-    """Read a headed CSV with every field as text, binding columns by header
-    name (an explicit CSV schema would bind by position).
+def read_csv_text(spark: SparkSession, path: str | list[str], columns: list[str], line_breaks: bool = False, keep_file: bool = False) -> DataFrame:
+    """Read headed CSV files with every field as text, each file's columns
+    bound by its own header.
 
-    ``line_breaks`` allows them in quoted fields; each file is then read by
-    one task, because it cannot be split.
+    Files may order their columns differently, lack some (NULL) or have more
+    (ignored); folders are read with all folders in them. ``line_breaks`` allows
+    them in quoted fields (as LF, whatever ends the file's lines); each file is then
+    read by one task, because it cannot be split. ``keep_file`` adds ``file_path`` and ``file_time``, when the row's
+    file was written. No files give no rows.
     """
-    df = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("multiLine", line_breaks)
-        .option("escape", '"')
-        .csv(path)
-    )
-    present = set(df.columns)
-    return df.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in columns])
+    options = {"header": "true", "multiLine": line_breaks, "escape": '"'}
+    of_file = [F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("file_time")] if keep_file else []
+    found = []
+    for header, files in csv_headers(spark, path):
+        # A schema binds by position, so repeated and unwanted columns need names of their own.
+        names = [name if name in columns and name not in header[:i] else f"_{i}" for i, name in enumerate(header)]
+        rows = spark.read.schema(", ".join(f"`{name}` string" for name in names)).options(**options).csv(files)
+        found.append(rows.select(*[(F.col(c) if c in names else F.lit(None).cast("string")).alias(c) for c in columns], *of_file))
+    if not found:
+        return spark.createDataFrame([], ", ".join([*(f"`{c}` string" for c in columns), *(["file_path string", "file_time timestamp"] if keep_file else [])]))
+    return reduce(DataFrame.union, found)
+
+
+def csv_headers(spark: SparkSession, path: str | list[str]) -> list[tuple[list[str], list[str]]]:
+    """The different headers of CSV files, each with the paths of its files.
+
+    Only the first line of a file is kept; the paths are those that the
+    session lists to read the folder anyway.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select("value", "_metadata.file_path", F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"))
+    first = lines.where(F.trim("value") != "").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    found = []
+    for line, files in first.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).orderBy("header").collect():
+        header = next(csv.reader([line.removeprefix("\ufeff").rstrip("\r")]))
+        found.append((header, [literal_path(f) for f in files]))
+    return found
+
+
+def literal_path(uri: str) -> str:
+    """A path that readers take as it is, from the encoded form in which Spark names files."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(uri))
 
 
-def read_customer_deliveries(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
-    """Customer deliveries from a folder of headed CSV files, all with the same header.
+def read_customer_deliveries(spark: SparkSession, path: str | list[str], line_breaks: bool = False) -> DataFrame:
+    """Customer deliveries from headed CSV files; empty fields are NULL.
 
-    ``delivered_at`` is the column of that name, or else the time at which
-    the row's file was written.
+    ``delivered_at`` is the column of that name, in the file or in the name of
+    its folder (``delivered_at=2025-10-01 06:00:00/``), or else the time at
+    which the file was written.
     """
-    reader = spark.read.option("header", "true").option("multiLine", line_breaks).option("escape", '"')
-    df = reader.csv(path)
-    written = F.col("_metadata.file_modification_time")
-    at = F.coalesce(F.try_to_timestamp("delivered_at"), written) if "delivered_at" in df.columns else written
-    return df.select("customer_id", "company_name", "specialized_industries", at.alias("delivered_at"))
+    names = ["customer_id", "company_name", "specialized_industries"]
+    rows = read_csv_text(spark, path, [*names, "delivered_at"], line_breaks, keep_file=True)
+    # Paths are encoded, and so are the values in the names of folders.
+    folder = F.try_url_decode(F.try_url_decode(F.regexp_extract("file_path", "/delivered_at=([^/]+)/", 1)))
+    at = F.coalesce(F.try_to_timestamp("delivered_at"), F.try_to_timestamp(folder), "file_time")
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in names], at.alias("delivered_at"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ watermark is used: late records are kept and land in their event date.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,10 @@ from orderpulse.operators.enrich import (
     point_in_time_rows,
     unmatched_rows,
 )
-from orderpulse.schemas import FACT_COLUMNS
+from orderpulse.schemas import CUSTOMER_DELIVERY, FACT_COLUMNS
 from orderpulse.sources import kafka, tables
-from orderpulse.sources.files import read_customer_deliveries
-from orderpulse.session import new_work_dir
+from orderpulse.sources.files import literal_path, read_customer_deliveries
+from orderpulse.session import new_work_dir, path_exists
 
 
 def _apply_trigger(writer, trigger: dict | None):
@@ -104,14 +104,17 @@ def run_enrich_order_stream(
     """Entry point of the live enrichment: Kafka topic to the fact table.
 
     ``customers_location`` holds the customer deliveries as rows of text
-    (customer_id, company_name, specialized_industries, delivered_at), in
-    Parquet files or, with ``customers_format="csv"``, in headed CSV files,
-    where ``delivered_at`` may be missing.
+    (customer_id, company_name, specialized_industries, delivered_at): in
+    Parquet files, read once at the start, or, with ``customers_format="csv"``,
+    in a folder of headed CSV files (see :func:`customer_file_reader`), where
+    each new file counts from its delivery on.
     """
     records = kafka.topic_stream(spark, servers, topic, starting_offsets)
-    read = {"parquet": spark.read.parquet, "csv": partial(read_customer_deliveries, spark)}[customers_format]
-    deliveries = read(customers_location)
-    queries = start_enrichment(records, static_industry_map(spark, deliveries), output, unmatched_output, checkpoint, trigger)
+    if customers_format == "csv":
+        queries = [start_file_enrichment(records, customers_location, output, unmatched_output, checkpoint, trigger)]
+    else:
+        deliveries = spark.read.format(customers_format).load(customers_location)
+        queries = start_enrichment(records, static_industry_map(spark, deliveries), output, unmatched_output, checkpoint, trigger)
     if await_termination:
         await_all(queries)
     return queries
@@ -157,38 +160,51 @@ def run_enrich_stored_topic(
     await_all(start_enrichment(records, industry_map, output, unmatched_output, checkpoint, trigger))
 
 
+def customer_file_reader(spark: SparkSession, folder: str, table: str, line_breaks: bool = False) -> Callable[[], DataFrame]:
+    """A function that gives all customer deliveries of a folder of CSV files.
+
+    Each call loads only the files that arrived since the last one into
+    ``table``, so earlier files are parsed once, also after a restart. A file
+    is listed as loaded after its rows are stored: one whose load was
+    interrupted is loaded again, and repeated rows of a delivery change
+    nothing. Files must be moved into the folder complete.
+    """
+    rows, names = f"{table}/rows", f"{table}/files"
+
+    def read() -> DataFrame:
+        listed = set(spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles())
+        loaded = {r[0] for r in spark.read.parquet(names).collect()} if path_exists(spark, names) else set()
+        if new := sorted(listed - loaded):
+            read_customer_deliveries(spark, [literal_path(f) for f in new], line_breaks).write.mode("append").parquet(rows)
+            spark.createDataFrame([(f,) for f in new], "file string").coalesce(1).write.mode("append").parquet(names)
+        if not path_exists(spark, rows):
+            return spark.createDataFrame([], CUSTOMER_DELIVERY)
+        return spark.read.schema(CUSTOMER_DELIVERY).parquet(rows)
+
+    return read
+
+
 def refreshing_enrichment_batch(
-    deliveries_reader,
+    deliveries_reader: Callable[[], DataFrame],
     fact_path: str,
     unmatched_path: str,
 ):
     """A ``foreachBatch`` function that enriches each micro-batch against the
     customer deliveries present when the batch runs.
 
-    ``deliveries_reader()`` re-reads the delivery location, so a new
-    delivery file is picked up without a restart. The customer version table
-    is rebuilt (and stored below the shared working root) only when the set
-    of delivery files changed. Each record is matched against the customer
-    version valid at the record's arrival time (its ``timestamp`` column),
-    so results do not depend on batch boundaries. Output partitions are
-    keyed by (date, batch), and a replayed batch replaces exactly its own
-    files.
+    ``deliveries_reader()`` re-reads the stored deliveries, so a new one is
+    picked up without a restart. Versions are formed only for the customers of
+    the batch's orders. Each record is matched against the customer version
+    valid at the record's arrival time (its ``timestamp`` column), so results do
+    not depend on batch boundaries. Output partitions are keyed by (date,
+    batch), and a replayed batch replaces exactly its own files.
     """
-    stored = {}
-
-    def current_versions(spark: SparkSession) -> DataFrame:
-        deliveries = deliveries_reader()
-        signature = tuple(sorted(deliveries.inputFiles()))
-        if stored.get("signature") != signature:
-            path = new_work_dir(spark, "customer-versions")
-            customer_versions(deliveries).write.parquet(path)
-            stored.update(signature=signature, path=path)
-        return spark.read.parquet(stored["path"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        versions = current_versions(batch.sparkSession)
         headers = message_headers(batch.withColumnRenamed("timestamp", "arrival"), keep=["arrival"])
+        ordering = headers.select("customer_id").distinct()
+        versions = customer_versions(deliveries_reader().join(ordering, "customer_id", "left_semi"))
         matched, unmatched = point_in_time_rows(headers, versions, at="arrival")
         unmatched = unmatched.withColumn("source", F.lit("stream"))
         tagged = matched.select(*FACT_COLUMNS).withColumn("batch", F.lit(batch_id))
@@ -225,3 +241,12 @@ def start_refreshing_enrichment(
         refreshing_enrichment_batch(deliveries_reader, fact_path, unmatched_path)
     ).option("checkpointLocation", checkpoint)
     return _apply_trigger(writer, trigger).start()
+
+
+def start_file_enrichment(
+    records: DataFrame, customer_files: str, fact_path: str, unmatched_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Enrichment with the customers of a folder of CSV files, new files
+    included as they arrive. Their rows are kept below the checkpoint."""
+    reader = customer_file_reader(records.sparkSession, customer_files, f"{checkpoint}/customers", line_breaks=True)
+    return start_refreshing_enrichment(records, reader, fact_path, unmatched_path, f"{checkpoint}/records", trigger)
