@@ -36,7 +36,10 @@ PAIRS = (
 )
 MOST_PAIRS = 7
 #: UUIDs, paths and slugs of ordinary words, and placeholders.
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^/?([a-z]+|[0-9]{1,8})([/_-]([a-z]+|[0-9]{1,8}))+/?$|example|x{6}|1234567"
+#: Repeats are possessive, so long strings need neither backtracking nor deep recursion.
+ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^/?+(?:[a-z]++|[0-9]{1,8}+)(?:[/_-](?:[a-z]++|[0-9]{1,8}+))++/?+$|example|x{6}|1234567"
+#: Windows begin in pieces of this length, which reach far enough to hold them whole.
+PIECE = 500
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", allowed: str = ALLOWED) -> DataFrame:
@@ -70,45 +73,70 @@ def _places(text: Column, pattern: str, rank: int, group: int) -> Column:
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    parts = F.zip_with(F.split(text, pattern, -1), F.arrays_zip(matches.alias("whole"), values.alias("value")), lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["whole"]).alias("length"), m["value"].alias("value")))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>")
+    lengths = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m).alias("length")))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
-        one = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + part["length"]).alias("end"), part["value"].alias("value"))
-        return F.struct((start + F.coalesce(part["length"], F.lit(0))).alias("at"), F.when(part["length"].isNotNull(), F.concat(state["found"], F.array(one))).otherwise(state["found"]).alias("found"))
+        return F.struct((start + part["length"]).alias("at"), F.when(part["length"].isNull(), state["starts"]).otherwise(F.concat(state["starts"], start.cast("string"), F.lit(" "))).alias("starts"))
 
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    # The state of an aggregate is copied at each step, which is quick for a string and slow for an array.
+    starts = F.split(F.rtrim(F.aggregate(lengths, F.struct(F.lit(0).alias("at"), F.lit("").alias("starts")), add, lambda state: state["starts"])), " ")
+
+    def place(start: Column, match: Column) -> Column:
+        start = start.cast("int")
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match["whole"])).alias("end"), match["value"].alias("value"))
+
+    placed = F.zip_with(starts, F.arrays_zip(matches.alias("whole"), values.alias("value")), place)
+    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>"))
 
 
 def looks_random(value: Column) -> Column:
     """Whether some window of a string has the entropy that its class asks for, and few pairs as in words.
 
-    The entropy of a window of n characters is log2(n) - S / n, where S sums
-    c * log2(c) over the counts c of its characters.
+    Long strings are judged piece by piece, until one is random.
     """
     limit = F.lit(CLASSES[-1][1])
     for pattern, least in reversed(CLASSES[:-1]):
         limit = F.when(value.rlike(pattern), least).otherwise(limit)
+    pieces = F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{PIECE + WINDOW - 1}}}+)).{{1,{PIECE}}}+"), F.lit(1))
+    # The limit travels with each piece, so it is found once for a string.
+    judged = F.transform(F.arrays_zip(pieces.alias("piece"), F.array(limit).alias("limit")), lambda p: p)
+    return F.aggregate(judged, F.struct(F.lit(False).alias("found"), F.lit(0.0).alias("limit")), _judge, lambda state: state["found"])
+
+
+def _judge(state: Column, part: Column) -> Column:
+    limit = F.coalesce(part["limit"], state["limit"])
+    return F.struct(F.when(state["found"], True).otherwise(_most_entropy(part["piece"]) >= limit).alias("found"), limit.alias("limit"))
+
+
+def _most_entropy(value: Column) -> Column:
+    """The largest entropy of the windows of a string that have few pairs as in words.
+
+    The entropy of a window of n characters is log2(n) - S / n, where S sums
+    c * log2(c) over the counts c of its characters.
+    """
     terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)))
-    code = lambda at: F.ascii(F.substring(value, at, F.lit(1))) - 42
-    start = F.struct(F.array_repeat(F.lit(0), 81).alias("counts"), F.lit(0.0).alias("s"), F.lit(0).alias("pairs"), F.lit(1e9).alias("least"))
-    small = F.lower(value)
+    letters = lambda text: F.regexp_extract_all(text, F.lit("."), F.lit(0))
+    codes = F.transform(letters(value), lambda c: F.ascii(c) - 42)
+    small = letters(F.lower(value))
     # A separator ends a word, so pairs with one count as common.
-    common = F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda at: (F.lit(PAIRS).contains(F.substring(small, at, F.lit(2))) | F.substring(small, at, F.lit(2)).rlike("[_/-]")).cast("int"))
-
-    def slide(state: Column, at: Column) -> Column:
-        enters, leaves = code(at), F.when(at > WINDOW, code(at - WINDOW)).otherwise(F.lit(0))
-        more = F.when(enters == leaves, 0.0).otherwise(
-            F.get(terms, F.element_at(state["counts"], enters) + 1) - F.get(terms, F.element_at(state["counts"], enters))
-            + F.when(leaves > 0, F.get(terms, F.element_at(state["counts"], F.greatest(leaves, F.lit(1))) - 1) - F.get(terms, F.element_at(state["counts"], F.greatest(leaves, F.lit(1))))).otherwise(0.0)
-        )
-        counts = F.transform(state["counts"], lambda c, i: c + (i + 1 == enters).cast("int") - (i + 1 == leaves).cast("int"))
-        s = state["s"] + more
-        pairs = state["pairs"] + F.when(at > 1, F.get(common, at - 2)).otherwise(0) - F.when(at > WINDOW, F.get(common, at - WINDOW - 1)).otherwise(0)
-        counts_now = (at >= WINDOW) & (pairs <= MOST_PAIRS)
-        return F.struct(counts.alias("counts"), s.alias("s"), pairs.alias("pairs"), F.when(counts_now, F.least(state["least"], s)).otherwise(state["least"]).alias("least"))
-
-    least = F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda state: state["least"])
-    return math.log2(WINDOW) - least / WINDOW >= limit
+    common = F.zip_with(F.concat(F.array(F.lit(None).cast("string")), small), small, lambda a, b: F.coalesce(F.lit(PAIRS).contains(F.concat(a, b)) | F.concat(a, b).rlike("[_/-]"), F.lit(False)).cast("int"))
+    late = lambda column: F.concat(F.array_repeat(F.lit(0), WINDOW), column)
+    # What enters and leaves the window with each character; the arrays are a window longer than the string.
+    pairs = F.zip_with(common, late(F.slice(common, 2, 2 * PIECE)), lambda a, b: F.coalesce(a, F.lit(0)) - F.coalesce(b, F.lit(0)))
+    steps = F.zip_with(F.arrays_zip(codes.alias("enters"), late(codes).alias("leaves")), pairs, lambda c, p: F.struct(c["enters"].alias("enters"), c["leaves"].alias("leaves"), p.alias("pairs")))
+    # The counts of all characters are the letters of one string, "0" for none, which is quicker to change than an array.
+    start = F.struct(F.lit("0" * 81).alias("counts"), F.lit(0.0).alias("s"), F.lit(0).alias("pairs"), F.lit(0).alias("at"), F.lit(1e9).alias("least"))
+
+    def slide(state: Column, step: Column) -> Column:
+        enters, leaves = step["enters"], step["leaves"]
+        count = lambda code: F.ascii(F.substring(state["counts"], code, F.lit(1))) - 48
+        changed = lambda counts, code, by: F.overlay(counts, F.char(count(code) + 48 + by), code, F.lit(1))
+        more = F.get(terms, count(enters) + 1) - F.get(terms, count(enters)) + F.when(leaves > 0, F.get(terms, count(leaves) - 1) - F.get(terms, count(leaves))).otherwise(0.0)
+        after = changed(state["counts"], enters, 1)
+        counts = F.when(enters == leaves, state["counts"]).when(leaves > 0, changed(after, leaves, -1)).otherwise(after)
+        s, pairs, at = state["s"] + F.when(enters == leaves, 0.0).otherwise(more), state["pairs"] + step["pairs"], state["at"] + 1
+        least = F.when((at >= WINDOW) & (pairs <= MOST_PAIRS), F.least(state["least"], s)).otherwise(state["least"])
+        return F.when(enters.isNull(), state).otherwise(F.struct(counts.alias("counts"), s.alias("s"), pairs.alias("pairs"), at.alias("at"), least.alias("least")))
+
+    return math.log2(WINDOW) - F.aggregate(steps, start, slide, lambda state: state["least"]) / WINDOW
