@@ -17,8 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.sums import exact_mean, exact_sum
-from orderpulse.functions.windows import as_instant, as_of_bound, days_cutoff, hours_cutoff
+from orderpulse.functions.sums import digits, exact_mean, exact_sum, sum_digits, total
+from orderpulse.functions.windows import as_instant, as_of_bound, days_cutoff, hours_cutoff, ts_literal
 
 WINDOW_AVERAGE_COLUMNS = ["industry", "long_rows", "long_avg", "short_rows", "short_avg", "difference"]
 
@@ -61,6 +61,62 @@ def industry_window_averages(facts: DataFrame, as_of=None, days: int = 30, hours
     )
 
 
+def hourly_sums(facts: DataFrame) -> DataFrame:
+    """Rows, non-NULL amounts and their sums per industry and UTC hour.
+
+    The sums are exact and can be merged with :func:`merge_hourly_sums`.
+    """
+    return (
+        facts.where(F.col("timestamp").isNotNull())
+        .groupBy("industry", F.date_trunc("hour", "timestamp").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("amount").alias("n"), sum_digits(digits(F.col("amount"))).alias("sums"))
+    )
+
+
+def merge_hourly_sums(sums: DataFrame) -> DataFrame:
+    """Sums of several sets of fact rows as one row per industry and hour."""
+    return sums.groupBy("industry", "hour").agg(F.sum("rows").alias("rows"), F.sum("n").alias("n"), sum_digits(F.col("sums")).alias("sums"))
+
+
+def first_hour_needed(as_of, days: int = 30, hours: int = 24) -> dt.datetime:
+    """Where the hours begin that windows ending at as_of, or later, can hold."""
+    inst = as_instant(as_of)
+    return min(dt.datetime.combine(inst.date() - dt.timedelta(days=days), dt.time()), _hour(inst - dt.timedelta(hours=hours)))
+
+
+def _hour(inst: dt.datetime) -> dt.datetime:
+    return inst.replace(minute=0, second=0, microsecond=0)
+
+
+def window_averages_from_hours(sums: DataFrame, facts: DataFrame, as_of, days: int = 30, hours: int = 24) -> DataFrame:
+    """:func:`industry_window_averages` from hourly sums of all fact rows.
+
+    Of ``facts`` only the two hours are read that as_of and the start of the
+    short window cut in two.
+    """
+    inst = as_instant(as_of)
+    start = inst - dt.timedelta(hours=hours)
+    long_start = ts_literal(dt.datetime.combine(inst.date() - dt.timedelta(days=days), dt.time()))
+    last, cut = _hour(inst), _hour(start)
+    hour, stamp = F.col("hour"), F.col("timestamp")
+    whole = sums.where((hour >= ts_literal(first_hour_needed(inst, days, hours))) & (hour < ts_literal(last))).select(
+        "industry", "rows", "n", "sums", (hour >= long_start).alias("in_long"), (hour > ts_literal(cut)).alias("in_short")
+    )
+    in_last = (stamp >= ts_literal(last)) & (stamp <= ts_literal(inst))
+    in_cut = (stamp >= ts_literal(start)) & (stamp < ts_literal(min(cut + dt.timedelta(hours=1), last)))
+    parts = facts.where(F.col("date").isin(last.date(), cut.date())).where(in_last | in_cut).select(
+        "industry", F.lit(1).cast("bigint").alias("rows"), F.col("amount").isNotNull().cast("bigint").alias("n"), digits(F.col("amount")).alias("sums"),
+        (in_last & (stamp >= long_start)).alias("in_long"), (stamp >= ts_literal(start)).alias("in_short"),
+    )
+    aggregates = []
+    for window in ("long", "short"):
+        inside = lambda name: F.when(F.col(f"in_{window}"), F.col(name))
+        mean = F.try_divide(total(sum_digits(inside("sums"))), F.sum(inside("n")))
+        aggregates += [F.coalesce(F.sum(inside("rows")), F.lit(0)).alias(f"{window}_rows"), mean.alias(f"{window}_avg")]
+    averages = whole.unionByName(parts).where("in_long OR in_short").groupBy("industry").agg(*aggregates)
+    return averages.withColumn("difference", F.abs(F.col("long_avg") - F.col("short_avg"))).select(*WINDOW_AVERAGE_COLUMNS)
+
+
 def rank_movers(averages: DataFrame, k: int = 3) -> DataFrame:
     """Industries present in both windows, largest difference first; ties by
     industry, NULL differences last; at most k rows."""

@@ -13,7 +13,9 @@ from orderpulse.operators.customers import current_customers, customer_industry_
 from orderpulse.operators.enrich import matched_rows, message_headers
 from orderpulse.plans.fact_sql import with_facts
 from orderpulse.plans.facts import fact_store, facts, register_store
-from orderpulse.session import ensure_utc, input_state, new_work_dir, path_exists
+from orderpulse.plans.order_jobs import dedup_order_history
+from orderpulse.plans.product_jobs import load_products
+from orderpulse.session import ensure_utc, input_state, new_work_dir, path_exists, shared_root
 from orderpulse.sources import catalog, tables
 
 BASELINE_FIRST = dt.date(2025, 10, 1)
@@ -138,3 +140,27 @@ def compact_fact_partitions(
 
 
 COMPACT_FACT_PARTITIONS_SQL = REGISTER_ORDER_TABLE_SQL
+
+
+def create_dataset_tables(spark: SparkSession, base: str, format: str = "parquet", database: str = "default", location: str | None = None) -> DataFrame:
+    """A catalog table for every data set, in a chosen storage format.
+
+    Creates ``customers``, ``products``, ``industries``, ``order_history`` and
+    ``orders`` (the order-industry rows, partitioned by date) in ``database``,
+    or replaces their rows, and describes them as read back by name. Their
+    files lie below ``location``, by default a folder in the shared working one.
+    """
+    ensure_utc(spark)
+    location = location or f"{shared_root(spark)}/orderpulse/tables/{database}"
+    data_sets = {
+        "customers": current_customers(tables.customer_batches(spark, base)),
+        "products": load_products(spark, base),
+        "industries": tables.industries(spark, base),
+        "order_history": dedup_order_history(spark, base),
+        "orders": facts(spark, base),
+    }
+    for name, rows in data_sets.items():
+        by_date = ["date"] if name == "orders" else None
+        rows = rows.hint("rebalance", F.col("date")) if by_date else rows
+        catalog.create_table(spark, f"{database}.{name}", rows, format, f"{location}/{name}", by_date)
+    return catalog.describe_rows(spark, [f"{database}.{name}" for name in data_sets])

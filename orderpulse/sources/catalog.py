@@ -10,6 +10,7 @@ copies or alters files, and dropping the tables keeps them.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,6 +182,8 @@ def refresh_fact_table(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(f"{name}_batch")
     if spark.catalog.tableExists(f"{name}_stream"):
         spark.catalog.refreshTable(f"{name}_stream")
+    # Compacted dates that have newer rows are read from their sources again.
+    _define_view(spark, name)
 
 
 def partition_dates(spark: SparkSession, table: str) -> list:
@@ -221,3 +224,26 @@ def compact_partitions(spark: SparkSession, name: str, dates: list, root: str, f
     spark.catalog.recoverPartitions(table)
     _define_view(spark, name)
     return dates
+
+
+def create_table(spark: SparkSession, name: str, rows: DataFrame, format: str, location: str, partition_by: list[str] | None = None) -> None:
+    """Create a catalog table from some rows, or replace all of its rows.
+
+    ``format`` is any that the session can write; one that is not installed is
+    an error, and the table stays as it was.
+    """
+    writer = rows.write.format(format).mode("overwrite").option("path", location)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
+def describe_rows(spark: SparkSession, names: list[str]) -> DataFrame:
+    """For each column of some tables, read by name: all rows and those where it is not NULL."""
+    found = []
+    for name in names:
+        table = spark.table(name)
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(f"`{c}`")).alias(f"filled_{i}") for i, c in enumerate(table.columns)])
+        columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"filled_{i}").alias("filled")) for i, c in enumerate(table.columns)])
+        found.append(counts.select(F.lit(name.split(".")[-1]).alias("table_name"), "rows", F.inline(columns)))
+    return reduce(DataFrame.union, found).select("table_name", "column_name", "rows", "filled")

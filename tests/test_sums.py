@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.sums import digits, exact_mean, exact_sum, sum_digits, total
 from orderpulse.operators.baseline import baseline_rows, movers_vs_baseline
-from orderpulse.operators.movers import movers_backtest, top_industry_movers
+from orderpulse.operators.movers import hourly_sums, industry_window_averages, merge_hourly_sums, movers_backtest, top_industry_movers, window_averages_from_hours
 
 
 def test_sums_are_exact_and_can_be_added_up_again(spark):
@@ -45,3 +45,18 @@ def test_industries_with_the_same_orders_rank_by_name(spark, partitions):
     days = movers_backtest(facts, dt.date(2025, 11, 3), last.date()).orderBy("as_of", "rank").collect()
     assert len(days) == 33 * 3 and all([r.industry for r in days[i : i + 3]] == names for i in range(0, len(days), 3))
     assert [r.industry for r in movers_vs_baseline(facts, baseline_rows(facts, last.date(), last.date()), last).collect()] == names
+
+
+@pytest.mark.parametrize("last", ["2025-12-05T00:00:00", "2025-12-05T10:00:00", "2025-12-05T10:37:00", "2025-12-05T23:59:59.999999"])
+@pytest.mark.parametrize("days,hours", [(30, 24), (2, 72), (0, 1)])
+def test_windows_from_hourly_sums_equal_those_from_all_rows(spark, last, days, hours):
+    rng = random.Random(1)
+    moments = [dt.datetime(2025, 11, 1) + dt.timedelta(minutes=rng.randrange(36 * 1440)) for _ in range(3000)]
+    last = dt.datetime.fromisoformat(last)
+    moments += [last, last - dt.timedelta(hours=hours), last + dt.timedelta(microseconds=1), last - dt.timedelta(hours=hours, microseconds=1)]
+    rows = [("o", "c", t, t.date(), None if rng.random() < 0.05 else 1000 * rng.random(), rng.choice("abc")) for t in moments] + [("o", "c", None, None, 1.0, "a")]
+    facts = spark.createDataFrame(rows, "order_id string, customer_id string, timestamp timestamp, date date, amount double, industry string").coalesce(2)
+    halves = [facts.where((F.col("timestamp").cast("long") % 2 == half) | (F.lit(half == 1) & F.col("timestamp").isNull())) for half in (0, 1)]
+    sums = merge_hourly_sums(hourly_sums(halves[0]).union(hourly_sums(halves[1])))
+    found = window_averages_from_hours(sums, facts, last, days, hours).orderBy("industry").collect()
+    assert found == industry_window_averages(facts, last, days, hours).orderBy("industry").collect()

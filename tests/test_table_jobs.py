@@ -1,10 +1,12 @@
 """Stored-table jobs against reference SQL, plus their laws."""
 
 import datetime as dt
+import time
 
 import pytest
 
 from orderpulse.plans import fact_jobs, table_jobs as J
+from orderpulse.sources import catalog
 from tests.support import assert_same_rows, compare_with_sql, spark_rows
 
 CASES = [
@@ -59,3 +61,31 @@ def test_compaction_rewrites_listed_dates_only_and_keeps_rows(spark, base):
     compacted = files_of(dt.date(2026, 1, 1))
     assert len(compacted) == 1 and "compact-test" in compacted[0]
     assert all("compact-test" not in f for f in files_of(dt.date(2025, 12, 20)))
+
+
+def test_a_table_for_every_data_set_in_any_format(spark, base, tmp_dir):
+    first, again, other = ([tuple(r) for r in J.create_dataset_tables(spark, base, format, location=f"{tmp_dir}/{folder}").orderBy("table_name", "column_name").collect()] for format, folder in (("parquet", "a"), ("parquet", "a"), ("orc", "b")))
+    assert first == again == other
+    rows = {name: count for name, _, count, _ in first}
+    assert set(rows) == {"customers", "products", "industries", "order_history", "orders"}
+    assert rows["industries"] == 10 and rows["orders"] == fact_jobs.facts(spark, base).count()
+    assert spark.sql("SHOW PARTITIONS default.orders").count() > 50
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        J.create_dataset_tables(spark, base, "no_such_format", location=f"{tmp_dir}/c")
+    assert spark.table("default.industries").count() == 10
+
+
+def test_late_rows_of_compacted_dates_show_after_a_refresh(spark, tmp_dir):
+    day = dt.date(2026, 1, 2)
+    def add(order_id):
+        row = (order_id, "c", dt.datetime(2026, 1, 2, 5), 1.0, "Food", day)
+        df = spark.createDataFrame([row], "order_id string, customer_id string, timestamp timestamp, amount double, industry string, date date")
+        df.coalesce(1).write.mode("append").partitionBy("date").parquet(f"{tmp_dir}/facts")
+    add("a")
+    add("b")
+    catalog.register_fact_table(spark, "late_rows", f"{tmp_dir}/facts")
+    catalog.compact_partitions(spark, "late_rows", [day], f"{tmp_dir}/compacted")
+    time.sleep(0.1)
+    add("late")
+    catalog.refresh_fact_table(spark, "late_rows")
+    assert sorted(r.order_id for r in spark.table("late_rows").collect()) == ["a", "b", "late"]
