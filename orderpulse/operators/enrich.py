@@ -88,8 +88,11 @@ def matched_rows(headers: DataFrame, industry_map: DataFrame, keep: tuple[str, .
     return joined.select(*FACT_COLUMNS, *keep)
 
 
-def unmatched_rows(headers: DataFrame, industry_map: DataFrame, source: str) -> DataFrame:
-    """Orders no industry could be attached to, with the reason."""
+def unmatched_rows(headers: DataFrame, industry_map: DataFrame, source: str, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Orders no industry could be attached to, with the reason.
+
+    ``keep`` names header columns carried along at the end.
+    """
     joined = headers.join(industry_map, headers["customer_id"] == industry_map["known_id"], "left")
     reason = (
         F.when(F.col("customer_id").isNull(), "no_customer_id")
@@ -97,7 +100,7 @@ def unmatched_rows(headers: DataFrame, industry_map: DataFrame, source: str) ->
         .otherwise("no_industry")
     )
     return joined.where(F.col("industry").isNull()).select(
-        F.lit(source).alias("source"), "order_id", "customer_id", "timestamp", "amount", reason.alias("reason")
+        F.lit(source).alias("source"), "order_id", "customer_id", "timestamp", "amount", reason.alias("reason"), *keep
     )
 
 

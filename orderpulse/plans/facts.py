@@ -14,6 +14,7 @@ Readers union the two. Unmatched orders of each writer go to
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,10 @@ class FactStore:
     def replays(self) -> str:
         return f"{self.root}/replays"
 
+    @property
+    def replays_unmatched(self) -> str:
+        return f"{self.root}/replays_unmatched"
+
     @property
     def replay_ranges(self) -> str:
         return f"{self.root}/replay_ranges"
@@ -68,6 +73,8 @@ STREAM_FACT = T.StructType(
     + [T.StructField("record_partition", T.IntegerType()), T.StructField("record_offset", T.LongType())]
 )
 REPLAY_FACT = T.StructType(STREAM_FACT.fields + [T.StructField("replay", T.IntegerType())])
+UNMATCHED = "source string, order_id string, customer_id string, timestamp timestamp, amount double, reason string"
+STREAM_UNMATCHED = f"{UNMATCHED}, record_partition int, record_offset bigint"
 
 
 def replay_ranges(spark: SparkSession, store: FactStore) -> list[tuple[int, int, int, int]]:
@@ -168,7 +175,7 @@ def replay_into_store(
     stream's rows of those records with the result.
 
     ``records`` is a batch read of the topic (``sources.kafka.topic_range``
-    or a stored copy); ``ranges`` maps a topic partition to (start
+    or a stored copy), matched or not; ``ranges`` maps a topic partition to (start
     inclusive, end exclusive), by default every record given. The replay's
     rows are written first and its ranges last: the ranges commit the
     replay, so readers see either the old rows of those records or the new
@@ -186,12 +193,9 @@ def replay_into_store(
     )
     headers = message_headers(positioned, keep=POSITION_COLUMNS)
     rows = matched_rows(headers, industry_map, keep=POSITION_COLUMNS).withColumn("replay", F.lit(replay))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("replay", "date")
-        .parquet(store.replays)
-    )
+    unmatched = unmatched_rows(headers, industry_map, "stream", keep=POSITION_COLUMNS).withColumn("replay", F.lit(replay))
+    for part, path, folders in ((rows, store.replays, ["replay", "date"]), (unmatched, store.replays_unmatched, ["replay"])):
+        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
     committed = spark.createDataFrame(
         [(replay, p, s, e) for p, (s, e) in sorted(ranges.items())], "replay int, partition int, start bigint, end bigint"
     )
@@ -202,21 +206,34 @@ def replay_into_store(
 
 
 def read_unmatched(spark: SparkSession, store: FactStore) -> DataFrame:
-    parts = [spark.read.parquet(p) for p in (store.history_unmatched, store.stream_unmatched) if path_exists(spark, p)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("source", "order_id", "customer_id", "timestamp", "amount", "reason")
+    """Unmatched orders of history and stream, with those of replayed records
+    taken from their latest replay."""
+    parts = []
+    if path_exists(spark, store.history_unmatched):
+        parts.append(spark.read.schema(UNMATCHED).parquet(store.history_unmatched))
+    filters = replay_filters(replay_ranges(spark, store))
+    if path_exists(spark, store.stream_unmatched):
+        stream = spark.read.schema(STREAM_UNMATCHED).parquet(store.stream_unmatched)
+        parts.append(stream.where(F.expr(filters[0])) if filters else stream)
+    if filters:
+        parts.append(spark.read.schema(f"{STREAM_UNMATCHED}, replay int").parquet(store.replays_unmatched).where(F.expr(filters[1])))
+    columns = ["source", "order_id", "customer_id", "timestamp", "amount", "reason"]
+    return reduce(DataFrame.union, [part.select(*columns) for part in parts])
 
 
-def build_fact_store(spark: SparkSession, base: str, root: str | None = None) -> FactStore:
+def build_fact_store(spark: SparkSession, base: str, root: str | None = None, stream_customers: DataFrame | None = None) -> FactStore:
     """Build the fact table from the stored inputs under ``base``: backfill
-    the history and drain the stored topic through the enrichment stream."""
+    the history and drain the stored topic through the enrichment stream.
+
+    ``stream_customers`` are the deliveries that the stream knows, by default
+    all of them."""
     ensure_utc(spark)
     store = FactStore(root or new_work_dir(spark, "facts"))
     deliveries = tables.customer_batches(spark, base)
     industry_map = static_industry_map(spark, deliveries, f"{store.root}/_industry_map")
     backfill_history(tables.order_history(spark, base), industry_map, store.history, store.history_unmatched)
+    if stream_customers is not None:
+        industry_map = static_industry_map(spark, stream_customers)
     run_enrich_stored_topic(spark, base, store.stream, store.stream_unmatched, store.checkpoint, industry_map=industry_map)
     return store
 

@@ -51,10 +51,10 @@ def start_enrichment(
     """
     positioned = records.withColumnRenamed("partition", "record_partition").withColumnRenamed("offset", "record_offset")
     headers = message_headers(positioned, keep=["record_partition", "record_offset"])
-    # Fact rows keep the position of their record, so a replay of a range
-    # of the topic can replace exactly the rows those records produced.
+    # All rows keep the position of their record, so a replay of a range of
+    # the topic can replace exactly the rows those records produced.
     matched = matched_rows(headers, industry_map, keep=["record_partition", "record_offset"])
-    unmatched = unmatched_rows(headers, industry_map, "stream")
+    unmatched = unmatched_rows(headers, industry_map, "stream", keep=["record_partition", "record_offset"])
     q1 = _apply_trigger(
         matched.writeStream.format("parquet")
         .option("path", fact_path)
