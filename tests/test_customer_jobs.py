@@ -4,9 +4,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderpulse.operators import customers as C
 from orderpulse.plans import customer_jobs as J
+from orderpulse.sources import customer_log as log
 from tests.support import assert_same_rows, compare_with_sql, spark_rows
 
 CASES = [
@@ -99,21 +101,20 @@ def test_merging_deliveries_one_by_one_equals_versions(spark):
     assert summaries == spark_rows(C.delivery_summary(df).orderBy("delivered_at"))
 
 
-def test_loading_deliveries_into_stored_tables(spark, base, tmp_dir):
-    from pyspark.sql import functions as F
-
-    from orderpulse.sources import tables
-
-    batches = tables.customer_batches(spark, base)
-    times = sorted(r[0] for r in batches.select("delivered_at").distinct().collect())[:4]
-    loaded = batches.where(F.col("delivered_at").isin(times))
-    root = os.path.join(tmp_dir, "customers")
-    for t in times + times[-1:]:
-        paths = J.apply_delivery(spark, root, batches.where(F.col("delivered_at") == F.lit(t)))
-    assert_same_rows(spark_rows(spark.read.parquet(paths["current"])), spark_rows(C.current_customers(loaded)))
-    assert_same_rows(spark_rows(spark.read.parquet(paths["versions"])), spark_rows(C.customer_versions(loaded)))
-    summary = spark.read.parquet(paths["deliveries"]).select(
-        "delivered_at", "rows", "repeated_rows", "ids", "new_ids", "changed_ids", "unchanged_ids"
-    )
-    expected = C.delivery_summary(loaded)
-    assert_same_rows(spark_rows(summary), spark_rows(expected))
+def test_loading_deliveries_one_at_a_time(spark, tmp_dir):
+    """After each delivery the tables equal those made from all deliveries at once."""
+    df = _deliveries(spark, ROWS)
+    path = os.path.join(tmp_dir, "log")
+    for t in (T1, T2, T3, T3):
+        log.load_delivery(spark, path, df.where(df.delivered_at == t), t)
+        stored, so_far = log.read_log(spark, path), df.where(df.delivered_at <= t)
+        assert_same_rows(spark_rows(log.current_from_log(stored)), spark_rows(C.current_customers(so_far)))
+        assert_same_rows(spark_rows(log.versions_from_log(stored)), spark_rows(C.customer_versions(so_far)))
+        assert_same_rows(spark_rows(log.summaries_from_log(stored)), spark_rows(C.delivery_summary(so_far)))
+        last = log.states_from_log(stored).where(F.col("delivered_at") == t).first()
+        assert (last.current_rows, last.version_rows) == (C.current_customers(so_far).count(), C.customer_versions(so_far).count())
+
+
+def test_state_after_each_stored_delivery(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    compare_with_sql(J.customer_tables_load(spark, base), base, J.CUSTOMER_TABLES_LOAD_SQL)

@@ -3,7 +3,9 @@ restarts add nothing, new files and new customer deliveries are picked up."""
 
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderpulse.operators.customers import current_customers, customer_industry_map, customer_versions
@@ -208,3 +210,22 @@ def test_dedup_forgets_payloads_after_the_retention(spark, tmp_dir):
         process(df.where(F.col("offset") == offset), batch_id)
     passed = sorted(r.offset for r in spark.read.parquet(f"{root}/out").collect())
     assert passed == [1, 3]
+
+
+@pytest.mark.parametrize("cuts", [[], [40], [7, 8, 60]])
+def test_payloads_pass_again_after_the_retention_however_the_feed_is_split(spark, tmp_dir, cuts):
+    rng = random.Random(5)
+    # Made-up payloads, sent again and again over ten minutes.
+    feed = sorted((dt.datetime(2026, 1, 1, 23, 55) + dt.timedelta(seconds=rng.randrange(600)), rng.randrange(2), i, rng.choice([None, b"{}", b"a", b"b", b"c"])) for i in range(100))
+    expected, last = [], {}
+    for at, partition, offset, value in feed:
+        if value is None or value not in last or at - last[value] > dt.timedelta(seconds=60):
+            expected.append((partition, offset))
+            last[value] = at
+    process = S.dedup_retention_batch(spark, f"{tmp_dir}/out", f"{tmp_dir}/memory", dt.timedelta(seconds=60))
+    bounds = [0, *cuts, len(feed)]
+    for batch_id, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+        rows = spark.createDataFrame([(value, partition, offset, at) for at, partition, offset, value in feed[a:b]], "value binary, partition int, offset bigint, timestamp timestamp")
+        process(rows.repartition(3), batch_id)
+        process(rows, batch_id)
+    assert sorted((r.partition, r.offset) for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == sorted(expected)
