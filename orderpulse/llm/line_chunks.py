@@ -2,23 +2,27 @@
 
 A hash goes over every few neighbouring lines, so a copied passage has the same
 hashes wherever it stands and whatever surrounds it. Only the first place of
-each hash keeps its lines. Hashes have 128 bits, and texts do not travel to be
-compared.
+each hash keeps its lines. What holds few words stays in all places: closing
+braces, blank lines and rules repeat in texts that have nothing else in common.
+Hashes have 128 bits, and texts do not travel to be compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.llm.blocks import row_number
 
+LEAST_WORDS = 10
+WORD = r"[\p{L}\p{N}]+"
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_lines: int = 2) -> DataFrame:
+
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_lines: int = 2, least_words: int = LEAST_WORDS) -> DataFrame:
     """Texts without the passages of lines that occur earlier in the corpus.
 
-    A passage is any ``least_lines`` or more lines in a row; this is judged on
-    the texts as given. Earlier means a smaller id, and within a document
+    A passage is any ``least_lines`` or more lines in a row that hold
+    ``least_words`` words together; this is judged on the texts as given. Earlier means a smaller id, and within a document
     further up, without overlap; NULL ids come last, and rows with equal ids
     follow each other in the order of the scan. Columns: ``row`` (a number for
     each row of the scan), the id, ``n_lines``, ``n_removed`` and ``text``. A
@@ -44,17 +48,20 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     later = passages.join(owners.select("hash", "more", F.col("owner.row").alias("owner"), F.col("owner.first").alias("top")), ["hash", "more"]).where(
         (F.col("row") != F.col("owner")) | (F.col("first") >= F.col("top") + least_lines)
     )
-    spans = F.collect_list(F.struct("first", (F.col("first") + least_lines - 1).alias("last")))
-    gone = later.groupBy("row").agg(_marks(F.array_sort(spans)).alias("gone"))
-    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.array_compact(F.zip_with(lines, "gone", lambda line, out: F.when(out.isNull(), line))), "\n"))
-    return rows.join(gone, "row", "left").select(
-        "row", F.col("doc_id").alias(id_column), F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("bigint").alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size(F.array_compact("gone"))).cast("bigint").alias("n_removed"), kept.alias("text"),
-    )
+    # Places that follow each other closely become one span of lines.
+    order = Window.partitionBy("row").orderBy("first")
+    fresh = F.coalesce((F.col("first") - F.lag("first").over(order) > least_lines).cast("int"), F.lit(1))
+    spans = later.select("row", "first").withColumn("fresh", fresh).withColumn("span", F.sum("fresh").over(order))
+    spans = spans.groupBy("row", "span").agg(F.min("first").alias("first"), (F.max("first") + least_lines - 1).alias("last"))
+    gone = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("gone"))
 
-
-def _marks(groups: Column) -> Column:
-    """For sorted groups of lines, which may overlap: an array with a 1 for each line in them and NULL for the lines before."""
-    empty = F.array().cast("array<int>")
-    add = lambda marks, g: F.concat(marks, F.array_repeat(F.lit(None).cast("int"), g["first"] - F.size(marks) - 1), F.array_repeat(F.lit(1), g["last"] - F.greatest(g["first"] - 1, F.size(marks))))
-    return F.aggregate(groups, empty, add)
+    split = rows.join(gone, "row", "left").select("*", lines.alias("lines"))
+    passage = lambda g: F.array_join(F.slice("lines", g["first"], g["last"] - g["first"] + 1), "\n")
+    split = split.withColumn("gone", F.filter("gone", lambda g: F.regexp_count(passage(g), F.lit(WORD)) >= least_words))
+    before, after = F.concat(F.array(F.lit(0)), F.col("gone.last")), F.concat(F.col("gone.first"), F.array(F.size("lines") + 1))
+    left = F.flatten(F.zip_with(before, after, lambda last, first: F.slice("lines", last + 1, first - last - 1)))
+    removed = F.aggregate("gone", F.lit(0), lambda n, g: n + g["last"] - g["first"] + 1)
+    return split.select(
+        "row", F.col("doc_id").alias(id_column), F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).cast("bigint").alias("n_lines"),
+        F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"), F.when(removed > 0, F.array_join(left, "\n")).otherwise(F.col("text")).alias("text"),
+    )
