@@ -28,7 +28,7 @@ def customer_segments(spark: SparkSession, base: str, k: int = 4, seed: int = 1)
 
 
 def forecast_industry_daily_avg(
-    spark: SparkSession, base: str, as_of: dt.date = dt.date(2026, 1, 7), history_days: int = 28, horizon: int = 7
+    spark: SparkSession, base: str, as_of: dt.date = dt.date(2026, 1, 7), history_days: int | None = None, horizon: int = 7
 ) -> DataFrame:
     """Each industry's daily mean amount forecast for the coming days, with
     a band for judging whether a day's move is unusual."""

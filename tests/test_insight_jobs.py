@@ -25,6 +25,11 @@ def test_forecast_band_contains_point(spark, base):
         assert dt.date(2026, 1, 1) <= r.forecast_date <= dt.date(2026, 1, 3)
 
 
+def test_forecast_uses_all_days_before_it(spark, base):
+    rows = J.forecast_industry_daily_avg(spark, base, as_of=dt.date(2026, 1, 1), horizon=1).collect()
+    assert max(r.days_used for r in rows) == 92
+
+
 def test_industry_suggestions_recover_a_planted_signal_on_held_out_customers(spark):
     # Made-up purchases: customers of each industry mostly buy that
     # industry's products, with some noise products everyone buys.
