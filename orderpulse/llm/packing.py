@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from orderpulse.llm.blocks import single, stored, text_blocks
 from orderpulse.llm.words import span_hashes, text_bytes
 
+#: A token of its own, whose id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 BLOCK_BYTES = 8 << 20
 CACHED_WORDS = 400_000
 #: How the byte-level vocabulary splits text before merging.
@@ -141,14 +144,15 @@ def byte_pair_encoding(ranks_file: str):
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 class WordEncoder:
     """Token ids of whole texts; a word that comes again is not encoded again.
 
     Texts are cut before blanks, where the vocabulary's split pattern always
-    begins a new part, so the ids equal those of the uncut text.
+    begins a new part, so the ids equal those of the uncut text. Texts that hold
+    the vocabulary's own end mark, which is one token, are encoded whole.
     """
 
     def __init__(self, ranks_file: str):
@@ -180,7 +184,11 @@ class WordEncoder:
         flat = np.frombuffer(b"".join(ids), np.uint32)
         firsts = np.cumsum(sizes) - sizes
         of_text = np.searchsorted(starts, bounds)
-        for first, last in zip(of_text[:-1], of_text[1:], strict=True):
+        marked = pc.fill_null(pc.match_substring(texts, END_OF_TEXT), False).to_pylist()
+        for i, (first, last) in enumerate(zip(of_text[:-1], of_text[1:], strict=True)):
+            if marked[i]:
+                yield np.array([*self.encoding.encode(texts[i].as_py(), allowed_special="all"), end_token], np.uint32)
+                continue
             words = which[first:last]
             each = sizes[words]
             total = int(each.sum())
