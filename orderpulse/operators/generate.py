@@ -20,6 +20,7 @@ from orderpulse.functions.orders import order_amount
 
 MAX_LINES = 100
 MAX_VOLUME = 100
+SLOTS_PER_TASK = 200_000
 
 
 def contiguous_index(df: DataFrame, order_cols: list[str], name: str = "idx") -> DataFrame:
@@ -91,9 +92,12 @@ def generate_orders(
     n_prod = prod.count()
     n_days = (last - first).days + 1
     low = max_per_day // 2
-    days = spark.range(n_days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
-    days = days.withColumn("n", F.lit(low) + _uniform_int(seed, "n", max_per_day - low + 1, F.col("day")))
-    orders = days.where(F.col("n") > 0).select("day", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
+    # Every date has max_per_day slots, of which its first n hold orders: one range
+    # covers them all, so the orders of a date are made by as many tasks as they need.
+    slots = n_days * max_per_day
+    slot = spark.range(0, slots, 1, max(spark.sparkContext.defaultParallelism, -(-slots // SLOTS_PER_TASK)))
+    slot = slot.select(F.date_add(F.lit(first), F.expr(f"cast(id div {max(max_per_day, 1)} AS INT)")).alias("day"), (F.col("id") % max(max_per_day, 1)).alias("i"))
+    orders = slot.withColumn("n", F.lit(low) + _uniform_int(seed, "n", max_per_day - low + 1, F.col("day"))).where("i < n")
     midnight_us = F.unix_micros(F.to_timestamp(F.col("day")))
     # i * 86400 / n seconds, rounded to the microsecond in exact integer arithmetic.
     offset_us = F.expr("(cast(i AS BIGINT) * 172800000000 + n) div (cast(n AS BIGINT) * 2)")
