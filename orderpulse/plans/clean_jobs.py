@@ -39,7 +39,7 @@ def write_clean_orders(headers: DataFrame, deliveries: DataFrame, industries: Da
     repaired = clean.repaired_orders(headers)
     orders = clean.orders_once(repaired).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitioned(clean.order_industries(orders.where("NOT conflict"), customer_industries), clean_path, "date", None, ["order_id", "industry"])
+        write_partitioned(clean.order_industries(orders.where("NOT conflict"), customer_industries), clean_path)
         conflicts = repaired.join(orders.where("conflict").select("order_id"), "order_id", "left_semi").distinct()
         conflicts.write.mode("overwrite").parquet(conflict_path)
     finally:

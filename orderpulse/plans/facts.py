@@ -109,7 +109,6 @@ def backfill_history(
     industry_map: DataFrame,
     fact_path: str,
     unmatched_path: str,
-    num_files: int | None = None,
 ) -> None:
     """Load the order history into the fact table.
 
@@ -119,7 +118,7 @@ def backfill_history(
     """
     headers = history_headers(history).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitioned(matched_rows(headers, industry_map), fact_path, "date", num_files, ["order_id", "industry"])
+        write_partitioned(matched_rows(headers, industry_map), fact_path)
         unmatched_rows(headers, industry_map, "history").write.mode("overwrite").parquet(unmatched_path)
     finally:
         headers.unpersist()
@@ -130,13 +129,12 @@ def backfill_history_point_in_time(
     deliveries: DataFrame,
     fact_path: str,
     unmatched_path: str,
-    num_files: int | None = None,
 ) -> None:
     """Load the history with each order's industries as they were when it
     was placed (the customer version valid at the order time)."""
     headers = history_headers(history)
     matched, unmatched = point_in_time_rows(headers, customer_versions(deliveries))
-    write_partitioned(matched, fact_path, "date", num_files, ["order_id", "industry"])
+    write_partitioned(matched, fact_path)
     unmatched.write.mode("overwrite").parquet(unmatched_path)
 
 

@@ -30,7 +30,7 @@ def baseline_table(spark: SparkSession, base: str, first=BASELINE_FIRST, last=BA
     path = _BASELINES.get(key)
     if path is None or not path_exists(spark, path):
         path = new_work_dir(spark, "baseline")
-        B.upsert_baseline(B.baseline_rows(facts(spark, base), first, last, days), path)
+        B.update_baseline(facts(spark, base), path, first, last, days)
         _BASELINES[key] = path
     return path
 

@@ -114,40 +114,14 @@ def read_orders_jsonl(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ORDER).option("timeZone", "UTC").option("mode", "PERMISSIVE").json(path)
 
 
-def spread_over_files(df: DataFrame, partition_col: str, num_files: int | None, order_cols: list[str]) -> DataFrame:
-    """Range-partition rows on (partition value, order columns) into
-    ``num_files`` balanced tasks (by default the session's parallelism).
-
-    Each task covers a contiguous run of partition values, so small values
-    share a task and one file, while a large value is split over as many
-    tasks as its size needs. No task holds more than about 1/num_files of
-    the rows, whatever the skew between values.
-    """
-    spark = df.sparkSession
-    n = num_files or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(n, F.col(partition_col), *[F.col(c) for c in order_cols])
-
-
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    partition_col: str = "date",
-    num_files: int | None = None,
-    order_cols: list[str] | None = None,
-    replace_partitions: bool = True,
-) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Write a Parquet table partitioned by one column.
 
-    Rows are range-partitioned first (see :func:`spread_over_files`). With
-    ``replace_partitions`` the partitions present in ``df`` are replaced and
-    all others are kept (dynamic partition overwrite), so re-running a load
-    of the same dates changes nothing.
+    The partitions present in ``df`` are replaced and all others are kept
+    (dynamic partition overwrite), so re-running a load of the same dates
+    changes nothing. Files are sized by bytes: the shuffle brings a value's
+    rows together, then small values share a task and a large one is split
+    over as many tasks as its size needs.
     """
-    order_cols = order_cols or [c for c in df.columns if c != partition_col][:2]
-    out = spread_over_files(df, partition_col, num_files, order_cols)
-    writer = out.write.partitionBy(partition_col).format("parquet")
-    if replace_partitions:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.save(path)
+    out = df.hint("rebalance", F.col(partition_col))
+    out.write.partitionBy(partition_col).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderpulse.functions.sums import digits, exact_mean, exact_sum, sum_digits, total
-from orderpulse.operators.baseline import baseline_rows, movers_vs_baseline
+from orderpulse.operators.baseline import baseline_rows, daily_sums, movers_vs_baseline, read_baseline, update_baseline
 from orderpulse.operators.movers import hourly_sums, industry_window_averages, merge_hourly_sums, movers_backtest, top_industry_movers, window_averages_from_hours
 
 
@@ -44,7 +44,7 @@ def test_industries_with_the_same_orders_rank_by_name(spark, partitions):
     assert [r.industry for r in top_industry_movers(facts, last).collect()] == names
     days = movers_backtest(facts, dt.date(2025, 11, 3), last.date()).orderBy("as_of", "rank").collect()
     assert len(days) == 33 * 3 and all([r.industry for r in days[i : i + 3]] == names for i in range(0, len(days), 3))
-    assert [r.industry for r in movers_vs_baseline(facts, baseline_rows(facts, last.date(), last.date()), last).collect()] == names
+    assert [r.industry for r in movers_vs_baseline(facts, baseline_rows(daily_sums(facts), last.date(), last.date()), last).collect()] == names
 
 
 @pytest.mark.parametrize("last", ["2025-12-05T00:00:00", "2025-12-05T10:00:00", "2025-12-05T10:37:00", "2025-12-05T23:59:59.999999"])
@@ -60,3 +60,34 @@ def test_windows_from_hourly_sums_equal_those_from_all_rows(spark, last, days, h
     sums = merge_hourly_sums(hourly_sums(halves[0]).union(hourly_sums(halves[1])))
     found = window_averages_from_hours(sums, facts, last, days, hours).orderBy("industry").collect()
     assert found == industry_window_averages(facts, last, days, hours).orderBy("industry").collect()
+
+
+def test_baselines_day_by_day_equal_a_full_rebuild(spark, tmp_dir):
+    rng = random.Random(5)
+    day = lambda n: dt.date(2025, 11, 1) + dt.timedelta(days=n)
+    amount = lambda: rng.choice([None, 1000 * rng.random(), 1000 * rng.random(), 1e300])
+    # Industry d has one order, which leaves the window again; day 12 has no orders at all.
+    rows = [(day(n), rng.choice("abc"), amount()) for n in rng.choices([n for n in range(20) if n != 12], k=300)] + [(day(4), "d", 0.1)]
+    facts = spark.createDataFrame(rows, "date date, industry string, amount double").coalesce(2)
+    update_baseline(facts, f"{tmp_dir}/full", day(6), day(19), days=3)
+    update_baseline(facts.where(F.col("date") <= day(6)), f"{tmp_dir}/daily", day(6), day(6), days=3)
+    for n in range(7, 20):
+        update_baseline(facts.where(F.col("date") == day(n)), f"{tmp_dir}/daily", day(n), day(n), days=3)
+    full = sorted(map(tuple, read_baseline(spark, f"{tmp_dir}/full").collect()))
+    assert full == sorted(map(tuple, read_baseline(spark, f"{tmp_dir}/daily").collect()))
+    expected = {}
+    for run in range(6, 20):
+        for date, industry, value in rows:
+            if day(run - 3) <= date <= day(run):
+                expected.setdefault((day(run), industry), []).extend([] if value is None else [value])
+    assert [(r[0], r[1], r[3]) for r in full] == [(*key, len(values)) for key, values in sorted(expected.items())]
+    assert all(r[2] is None if not expected[r[:2]] else math.isclose(r[2], math.fsum(expected[r[:2]]), rel_tol=1e-12) for r in full)
+
+
+def test_a_day_that_lost_its_orders_leaves_the_baselines(spark, tmp_dir):
+    first = dt.date(2025, 11, 1)
+    facts = spark.createDataFrame([(first, "a", 1.0), (first + dt.timedelta(days=1), "b", 2.0)], "date date, industry string, amount double")
+    last = first + dt.timedelta(days=1)
+    update_baseline(facts, tmp_dir, first, last, days=1)
+    update_baseline(facts.where("industry = 'b'"), tmp_dir, first, last, days=1)
+    assert [tuple(r) for r in read_baseline(spark, tmp_dir).where(F.col("as_of_date") == last).collect()] == [(last, "b", 2.0, 1, 2.0)]
