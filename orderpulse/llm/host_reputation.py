@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.llm.blocks import stored
+
 LEAST_GOOD = 0.5
 DEVIATIONS = 1.64
+#: Second-level names below which country domains register their customers.
+SHARED_NAMES = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
+SUFFIX = rf"(?:(?:{'|'.join(SHARED_NAMES)})\.[a-z]{{2}}|[^.]+)$"
 
 
 def host_of(url: Column) -> Column:
@@ -26,6 +31,18 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^/?#]*([^?#]*)", 1)
 
 
+def sources_of_documents(pages: DataFrame, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
+    """Which document each page became, and the host and first part of the path it was fetched from.
+
+    The last number in a page's path is the id of the document made from it;
+    pages without one are left out. Columns: the page's id, ``doc_id``,
+    ``host`` and ``path``.
+    """
+    path = path_of(F.col(url_column))
+    number = F.try_to_number(F.regexp_extract(path, r"/([0-9]{1,18})[^0-9]*$", 1), F.lit("9" * 18)).cast("bigint")
+    return pages.select(id_column, number.alias("doc_id"), host_of(F.col(url_column)).alias("host"), F.regexp_extract(path, "^/([^/]*)/", 1).alias("path")).where("doc_id IS NOT NULL")
+
+
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], id_column: str = "page_id", url_column: str = "url", least_good: float = LEAST_GOOD) -> DataFrame:
     """A verdict for each page: ``allow`` or ``block``.
 
@@ -42,7 +59,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], id
     located = pages.select(F.col(id_column).alias("id"), host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path"))
     known = outcomes.select(F.col(id_column).alias("id"), F.col("good")).dropna().groupBy("id").agg(F.min("good").alias("good"))
     hosts = located.join(known, "id", "left").groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).cast("double").alias("good"))
-    reputation = host_reputation(hosts)
+    reputation = host_reputation(stored(hosts, "hosts"))
     rule = F.lit(None).cast("string")
     for name in sorted(rules, key=len):
         rule = F.when(_fits(name), F.lit(name)).otherwise(rule)
@@ -63,13 +80,28 @@ def _fits(rule: str) -> Column:
     return ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(slash + path)
 
 
+def registered_domain(host: Column) -> tuple[Column, Column]:
+    """The domain that somebody registered, and the suffix below which they did.
+
+    The suffix is the last label, or the last two where a country has shared
+    names, as in ``co.uk``. Users, ports and a final dot don't count. A numeric
+    address is its own domain and has no suffix.
+    """
+    bare = F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+    bare = F.regexp_replace(bare, r"\.$", "")
+    numeric = bare.rlike(r"^(?:[0-9.]+|\[.*)$")
+    domain = F.when(numeric, bare).otherwise(F.regexp_extract(bare, rf"(?:^|\.)((?:[^.]+\.)?{SUFFIX})", 1))
+    return domain, F.when(numeric, "").otherwise(F.regexp_extract(bare, rf"(?:^|\.)({SUFFIX})", 1))
+
+
 def host_reputation(hosts: DataFrame) -> DataFrame:
     """Posterior share of good pages for each host, and its upper bound.
 
     ``hosts`` has one row for each host, with ``n`` labelled pages of which
-    ``good`` are good. A registered domain is the last two labels of a host.
+    ``good`` are good. It is read several times, so it should be a stored table.
     """
-    named = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    domain, suffix = registered_domain(F.col("host"))
+    named = hosts.withColumn("domain", domain).withColumn("suffix", suffix)
     domains = named.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total = suffixes.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
