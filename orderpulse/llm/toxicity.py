@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.blocks import single, text_blocks
+from orderpulse.llm.blocks import single, stored, text_blocks
 from orderpulse.llm.words import mix, span_hashes, split_words
 
 BLOCK_BYTES = 8 << 20
 SAMPLE_ROWS = 12_000
-SLICE_ROWS = 500
+MOST_FEATURES = 4_000
 BITS = 20
 #: Whole words and their first bytes are features; derived words share their beginning.
 BEGINNINGS = (5, 7)
@@ -35,19 +35,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     ``labels`` holds ids and ``toxic`` (1 for confirmed examples). The
     classifier is fitted on at most ``sample_rows`` labelled documents, spread
-    evenly by a hash of their ids; scoring reads every document and its whole
-    text. NULL and empty texts get the score of a text without known features.
+    evenly by a hash of their ids. Their texts stay on the executors: the driver
+    gets at most ``MOST_FEATURES`` numbers for each. Scoring reads every document
+    and its whole text. NULL and empty texts get the score of a text without known features.
     Rows with a NULL or repeated id are scored like all others. Without usable
     labels every score is the same.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col("toxic").alias("toxic")).dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id").select("text", "toxic").toArrow()
-    toxic = np.array(texts.column("toxic").to_pylist(), float) == 1
     share = known.agg(F.avg((F.col("toxic") == 1).cast("double")).alias("p")).first()["p"] or 0.0
-    model = train(single(texts.column("text").combine_chunks()), toxic, share) if len(toxic) else train(pa.array([], pa.string()), toxic, share)
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    learnt = rows.join(F.broadcast(sample), "id").select("text", (F.col("toxic") == 1).alias("toxic"))
+    model = train(stored(learnt.mapInArrow(_features_of, "toxic boolean, features array<int>"), "toxicity"), share)
     return rows.mapInArrow(_scorer(model), f"id {id_type}, score double").withColumnRenamed("id", id_column)
 
 
@@ -92,35 +92,43 @@ def text_features(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.n
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, prior: float, most_features: int = 4000, steps: int = 200) -> ToxicityModel:
-    """Fit on texts of which ``toxic`` are confirmed; all texts also serve as unlabelled ones.
+def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, "text", BLOCK_BYTES):
+        number, feature = text_features(single(block.column("text")))
+        bounds = np.searchsorted(number, np.arange(block.num_rows + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([single(block.column("toxic")), pa.ListArray.from_arrays(bounds, feature.astype(np.int32))], names=["toxic", "features"])
 
-    Features are those whose share among confirmed texts stands out most from
-    their share among all. Without a toxic text every score is the prior.
+
+def train(sample: DataFrame, prior: float, most_features: int = MOST_FEATURES, steps: int = 200) -> ToxicityModel:
+    """Fit on documents of which ``toxic`` are confirmed; all also serve as unlabelled ones.
+
+    ``sample`` holds ``toxic`` and the distinct ``features`` of each text. Those
+    are used whose share among confirmed texts stands out most from their share
+    among all. Without a toxic text every score is the prior.
     """
     weights = np.zeros(1 << BITS)
     prior = min(max(prior, 1e-3), 1 - 1e-3)
-    if not toxic.any():
+    n, p = sample.agg(F.count("*"), F.count_if("toxic")).first()
+    if not p:
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
-    n, p = len(texts), int(toxic.sum())
-    everywhere, confirmed = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    slices = []
-    for at in range(0, n, SLICE_ROWS):
-        number, feature = text_features(texts.slice(at, SLICE_ROWS))
-        everywhere += np.bincount(feature, minlength=1 << BITS)
-        confirmed += np.bincount(feature[toxic[number + at]], minlength=1 << BITS)
-        slices.append(((number + at).astype(np.int32), feature.astype(np.int32)))
-    share = (everywhere + 0.5) / (n + 1)
-    lift = (confirmed / p - share) / np.sqrt(share * (1 - share) / p)
-    lift[confirmed < 3] = 0
-    chosen = np.argsort(-lift)[:most_features]
-    chosen = chosen[lift[chosen] > 3]
-    column = np.full(1 << BITS, -1, np.int32)
-    column[chosen] = np.arange(len(chosen))
-    slices = [(number[used], column[feature[used]]) for number, feature in slices for used in [column[feature] >= 0]]
-    number, feature = (np.concatenate(x) for x in zip(*slices, strict=True))
-    w, bias = _minimise(number, feature, len(chosen), toxic, prior, steps)
-    weights[chosen] = w
+    counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("everywhere"), F.count_if("toxic").alias("confirmed"))
+    share = (F.col("everywhere") + 0.5) / (n + 1)
+    lifted = counts.where("confirmed >= 3").select("feature", ((F.col("confirmed") / p - share) / F.sqrt(share * (1 - share) / p)).alias("lift"))
+    chosen = np.array([r.feature for r in lifted.where("lift > 3").orderBy(F.desc("lift"), "feature").limit(most_features).collect()], np.int64)
+
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << BITS, -1, np.int32)
+        place[chosen] = np.arange(len(chosen))
+        for batch in batches:
+            features = batch.column("features")
+            found = place[features.flatten().to_numpy()]
+            bounds = np.append(0, np.cumsum(found >= 0))[features.offsets.to_numpy() - features.offsets[0].as_py()].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(bounds, found[found >= 0])], names=["toxic", "features"])
+
+    used = sample.mapInArrow(columns, "toxic boolean, features array<int>").toArrow().combine_chunks()
+    features = single(used.column("features"))
+    number = np.repeat(np.arange(n), np.diff(features.offsets.to_numpy()))
+    weights[chosen], bias = _minimise(number, features.flatten().to_numpy(), len(chosen), single(used.column("toxic")).to_numpy(zero_copy_only=False), prior, steps)
     return ToxicityModel(weights, bias)
 
 
