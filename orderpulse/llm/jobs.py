@@ -18,7 +18,7 @@ from orderpulse.llm.benchmark_overlap import mark_benchmark_overlap
 from orderpulse.llm.blocks import run_starts, stored
 from orderpulse.llm.exact_copies import mark_copies
 from orderpulse.llm.fingerprints import mark_similar_fingerprints
-from orderpulse.llm.host_reputation import judge_pages, path_of
+from orderpulse.llm.host_reputation import judge_pages, sources_of_documents
 from orderpulse.llm.line_chunks import drop_repeated_lines
 from orderpulse.llm.near_copies import mark_near_copies
 from orderpulse.llm.packing import pack_documents
@@ -83,8 +83,12 @@ def _held_out() -> Column:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality scores from each text, its source and the source's languages."""
-    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels")).drop("row")
+    """Quality scores from each text and from the host and path it was fetched from.
+
+    Documents without a page are grouped by their source and language.
+    """
+    places = sources_of_documents(_table(spark, folder, "pages"))
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), places).drop("row")
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +115,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to keep, by rules and by how good the labelled pages of their hosts are.
 
-    The last number in a page's path is the id of the document it was made
-    from, whose quality label is the page's outcome.
+    A page's outcome is the quality label of the document made from it.
     """
     pages = _table(spark, folder, "pages").select("page_id", "url")
-    source = pages.select("page_id", F.try_to_number(F.regexp_extract(path_of(F.col("url")), r"/([0-9]{1,18})[^0-9]*$", 1), F.lit("9" * 18)).cast("bigint").alias("doc_id"))
-    outcomes = source.join(_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good")), "doc_id").select("page_id", "good")
+    outcomes = sources_of_documents(pages).join(_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good")), "doc_id").select("page_id", "good")
     return judge_pages(pages, outcomes, URL_RULES)
 
 

@@ -4,8 +4,8 @@ A logistic classifier turns the look of a text (letters, symbols, capitals,
 word lengths) into a probability of good quality. The average evidence of each
 site, and of each section of a site, is shrunk by empirical Bayes: a sparse
 section leans on its site, a sparse site on the whole corpus, and how far is
-estimated from how much sites really differ. The section's posterior then
-shifts the document's own odds.
+estimated from how much sites really differ. The section's posterior, as
+its other documents make it, then shifts the document's own odds.
 """
 
 from __future__ import annotations
@@ -27,15 +27,17 @@ KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang", id_column: str = "doc_id", text_column: str = "text", sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, labels: DataFrame, places: DataFrame | None = None, site: str = "source", section: str = "lang", id_column: str = "doc_id", text_column: str = "text", sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """How likely each document is of good quality.
 
     ``labels`` holds ids and ``quality`` (1 good, 0 poor); at most
     ``sample_rows`` labelled documents, spread evenly by a hash of their ids,
-    fit the classifier. Columns: ``row`` (a number for each row of the scan),
+    fit the classifier. ``places`` says where documents were fetched: ids with
+    a ``host`` and a ``path``, which take the place of site and section; of
+    several for a document the first in order counts. Columns: ``row`` (a number for each row of the scan),
     the id, the site, the section, ``evidence`` (from the text alone),
-    ``site_quality`` and ``section_quality`` (posterior means), ``score`` and
+    ``site_quality`` and ``section_quality`` (posterior means without the document's own evidence), ``score`` and
     ``kept`` (a score of at least 0.5). NULL sites and sections are groups of
     their own; a NULL text is an empty one; repeated rows count each time.
     Without labels everything is kept. ``docs`` must be a plain scan of stored
@@ -49,30 +51,44 @@ def score_quality(
     learnt = rows.join(F.broadcast(sample), "id").select("text", "quality").mapInArrow(_features_of, "features array<double>, quality double").toArrow()
     weights = fit(learnt)
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
-    evidence = stored(rows.mapInArrow(_evidence(weights), f"row bigint, id {types['id']}, site {types['site']}, section {types['section']}, evidence double"), "quality")
+    evidence = rows.mapInArrow(_evidence(weights), f"row bigint, id {types['id']}, site {types['site']}, section {types['section']}, evidence double")
+    evidence = stored(evidence if places is None else _placed(evidence, places, id_column), "quality")
 
     sections = evidence.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
     sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
     total = sites.agg(F.sum("site_n").alias("n"), F.sum("site_good").alias("good")).first()
     mean = min(max((total["good"] or 0.0) / max(total["n"] or 0, 1), 0.001), 0.999)
-    sites = _shrunk(sites, "site_n", "site_good", F.lit(mean), "site_quality")
+    sites, site_prior = _shrunk(sites, "site_n", "site_good", F.lit(mean), "site_quality")
     joined = sections.join(sites, sections["site"].eqNullSafe(sites["site"])).drop(sites["site"])
-    posterior = _shrunk(joined, "n", "good", F.col("site_quality"), "section_quality").select(F.col("site").alias("s"), F.col("section").alias("t"), "site_quality", "section_quality")
+    _, section_prior = _shrunk(joined, "n", "good", F.col("site_quality"), "section_quality")
+    groups = joined.select(F.col("site").alias("s"), F.col("section").alias("t"), "n", "good", "site_n", "site_good")
+    others = lambda parent, strength, n, good: (parent * strength + F.col(good) - F.col("evidence")) / (strength + F.col(n) - 1)
     score = 1 / (1 + F.exp(-(_logit(F.col("evidence")) + _logit(F.col("section_quality")) - _logit(F.lit(mean)))))
     return (
-        evidence.join(posterior, F.col("site").eqNullSafe(F.col("s")) & F.col("section").eqNullSafe(F.col("t")))
+        evidence.join(groups, F.col("site").eqNullSafe(F.col("s")) & F.col("section").eqNullSafe(F.col("t")))
+        .withColumn("site_quality", others(F.lit(mean), site_prior, "site_n", "site_good"))
+        .withColumn("section_quality", others(F.col("site_quality"), section_prior, "n", "good"))
         .select("row", "id", "site", "section", "evidence", "site_quality", "section_quality", score.alias("score"), (score >= 0.5).alias("kept"))
         .withColumnsRenamed({"id": id_column, "site": site, "section": section})
     )
 
 
+def _placed(evidence: DataFrame, places: DataFrame, id_column: str) -> DataFrame:
+    """Evidence with host and path as site and section where they are known."""
+    known = places.where(F.col("host") != "").groupBy(F.col(id_column).alias("id")).agg(F.min(F.struct("host", "path")).alias("place"))
+    found = F.col("place").isNotNull()
+    return evidence.join(known, "id", "left").select(
+        "row", "id", F.when(found, F.col("place.host")).otherwise(F.col("site")).alias("site"), F.when(found, F.col("place.path")).otherwise(F.col("section")).alias("section"), "evidence"
+    )
+
+
 def _logit(p: Column) -> Column:
     p = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), p))
     return F.log(p / (1 - p))
 
 
-def _shrunk(groups: DataFrame, n: str, good: str, parent: Column, name: str) -> DataFrame:
-    """Posterior means of groups under a beta prior around their parent's mean.
+def _shrunk(groups: DataFrame, n: str, good: str, parent: Column, name: str) -> tuple[DataFrame, float]:
+    """Posterior means of groups under a beta prior around their parent's mean, and its strength.
 
     The prior's strength follows from the spread of the groups beyond what
     chance explains, and lies between 1 and 10,000 documents.
@@ -83,7 +99,7 @@ def _shrunk(groups: DataFrame, n: str, good: str, parent: Column, name: str) ->
     excess = (seen["chi"] or 0.0) - seen["groups"]
     alike = excess / max((seen["n"] or 0) - seen["groups"], 1)
     strength = min(max(1 / alike - 1, 1.0), 10_000.0) if alike > 0 else 10_000.0
-    return groups.withColumn(name, (parent * strength + F.col(good)) / (strength + F.col(n)))
+    return groups.withColumn(name, (parent * strength + F.col(good)) / (strength + F.col(n))), strength
 
 
 def look(texts: pa.Array) -> np.ndarray:
