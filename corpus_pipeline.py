@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderpulse.llm.benchmark_overlap import mark_benchmark_overlap
 from orderpulse.llm.blocks import stored, without_rows
 from orderpulse.llm.exact_copies import mark_copies
+from orderpulse.llm.host_reputation import sources_of_documents
 from orderpulse.llm.near_copies import mark_near_copies
 from orderpulse.llm.packing import pack_documents
 from orderpulse.llm.quality import score_quality
@@ -20,7 +21,8 @@ from orderpulse.llm.quality import score_quality
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely poor than good."""
-    return without_rows(docs, score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("not kept"))
+    places = sources_of_documents(spark.read.parquet(f"{folder}/pages.parquet"))
+    return without_rows(docs, score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), places).where("not kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
