@@ -83,8 +83,9 @@ def update_baseline(facts: DataFrame, path: str, first: dt.date, last: dt.date,
     start = first - dt.timedelta(days=days)
     read = spark.range((last - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date")).where(wanted)
     sums = daily_sums(facts.where(wanted)).unionByName(read.withColumn("fact_rows", F.lit(0).cast("bigint")), allowMissingColumns=True)
-    write_partitioned(sums, stored)
-    write_partitioned(baseline_rows(spark.read.parquet(stored), first, last, days), f"{path}/{BASELINES}", "as_of_date")
+    tasks = spark.sparkContext.defaultParallelism
+    write_partitioned(sums, stored, "date", tasks)
+    write_partitioned(baseline_rows(spark.read.parquet(stored), first, last, days), f"{path}/{BASELINES}", "as_of_date", tasks)
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:

@@ -114,14 +114,15 @@ def read_orders_jsonl(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ORDER).option("timeZone", "UTC").option("mode", "PERMISSIVE").json(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "date", tasks: int | None = None) -> None:
     """Write a Parquet table partitioned by one column.
 
     The partitions present in ``df`` are replaced and all others are kept
     (dynamic partition overwrite), so re-running a load of the same dates
     changes nothing. Files are sized by bytes: the shuffle brings a value's
     rows together, then small values share a task and a large one is split
-    over as many tasks as its size needs.
+    over as many tasks as its size needs. With ``tasks``, for tables that have few
+    rows for each value, so many tasks write the values side by side instead.
     """
-    out = df.hint("rebalance", F.col(partition_col))
+    out = df.repartition(tasks, partition_col) if tasks else df.hint("rebalance", F.col(partition_col))
     out.write.partitionBy(partition_col).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
