@@ -12,6 +12,9 @@ from orderpulse.operators.products import parse_price
 QUOTED = '"(?:[^"]++|"")*+"'
 FIELD = rf"(?:{QUOTED}[^,\n]*+|[^,\n]*+)"
 RECORD = f"{FIELD}(?:,{FIELD})*+"
+# Up to a thousand neighbouring records, and what comes before the first data row.
+BLOCK = rf"(?=[^\n]){RECORD}(?:\n{RECORD}){{0,999}}+"
+HEAD = rf"^(?:\r?\n)*+({RECORD})"
 
 
 def _fields(record: Column) -> Column:
@@ -29,11 +32,17 @@ def csv_rows(files: DataFrame, columns: list[str]) -> DataFrame:
     byte-order mark is skipped. Columns that a file lacks are NULL; empty
     lines are no rows.
     """
-    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
-    records = F.transform(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)), lambda r: F.regexp_replace(r, r"\r\z", ""))
-    split = files.select("file_no", F.filter(records, lambda r: r != "").alias("records")).where(F.size("records") > 1)
-    rows = split.select("file_no", _fields(F.col("records")[0]).alias("header"), F.explode(F.slice("records", 2, F.size("records"))).alias("record"))
-    rows = rows.select("file_no", "header", _fields(F.col("record")).alias("fields"))
+    text = F.col("content").cast("string")
+    text = F.when(text.startswith("\ufeff"), text.substr(F.lit(2), F.length(text))).otherwise(text)
+    bare = lambda record: F.regexp_replace(record, r"\r\z", "")
+    header = _fields(bare(F.regexp_extract("text", HEAD, 1)))
+    body = F.col("text").substr(F.length(F.regexp_extract("text", HEAD, 0)) + 1, F.length("text"))
+    # Files are cut into blocks, which travel without the rest of their file and are parsed side by side.
+    split = files.select("file_no", text.alias("text")).select("file_no", header.alias("header"), body.alias("body"))
+    blocks = split.select("file_no", "header", F.posexplode_outer(F.regexp_extract_all("body", F.lit(BLOCK), F.lit(0))).alias("block_no", "block"))
+    blocks = blocks.where(F.col("block").isNotNull()).repartition("file_no", "block_no")
+    records = blocks.select("file_no", "header", F.explode_outer(F.regexp_extract_all("block", F.lit(f"(?=[^\\n]){RECORD}"), F.lit(0))).alias("record"))
+    rows = records.select("file_no", "header", bare(F.col("record")).alias("record")).where("record != ''").select("file_no", "header", _fields(F.col("record")).alias("fields"))
     at = lambda name: F.get("fields", (F.array_position("header", F.lit(name)) - 1).cast("int"))
     return rows.select("file_no", *[at(name).alias(name) for name in columns]).distinct()
 

@@ -52,6 +52,15 @@ def test_odd_files(spark):
     )
 
 
+def test_rows_of_a_long_file_travel_without_the_file(spark):
+    # A made-up file of several blocks, with blank lines and breaks in quoted fields.
+    content = "\r\n\r\na,b\r\n" + "".join(f'{i},"x\r\n{i}"\r\n' + "\r\n" * (i % 3 == 0) for i in range(3_500))
+    rows = csv_rows(spark.createDataFrame([(1, content.encode())], "file_no bigint, content binary"), ["a", "b"])
+    assert sorted(map(tuple, rows.collect())) == sorted((1, str(i), f"x\r\n{i}") for i in range(3_500))
+    kept = re.findall(r"Generate \w+\(.*\), \[([^\[\]]*)\], (?:true|false), \[", rows._jdf.queryExecution().sparkPlan().toString())
+    assert kept and all(re.sub(r"#\d+L?", "", columns) == "file_no, header" for columns in kept)
+
+
 def test_csv_folder_of_customer_deliveries(spark, tmp_dir):
     # Made-up delivery without a delivery time.
     with open(os.path.join(tmp_dir, "one.csv"), "w", encoding="utf-8") as f:
