@@ -1,8 +1,7 @@
 """Order-level operators: de-duplication, line flattening and order reports.
 
-Orders are de-duplicated by comparing 96-bit hashes of whole rows, so the
-shuffle carries the hashes and one surviving row per order and task instead
-of every copy.
+Orders are de-duplicated by comparing 96-bit hashes of whole rows, and only
+those rows whose order id occurs more than once.
 """
 
 from __future__ import annotations
@@ -12,8 +11,11 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.orders import order_amount
 from orderpulse.operators.enrich import row_digest
+from orderpulse.session import new_work_dir
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_lines", "amount", "timestamp"]
+# Up to so many hashes of repeated ids (8 bytes each) are sent to all tasks.
+BROADCAST_IDS = 4_000_000
 
 
 def dedup_orders(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,19 +25,28 @@ def dedup_orders(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows with a NULL order_id are dropped. An order whose rows are all equal
     in every column (lines element by element) yields one row; otherwise all
     its rows go to the conflict output.
+
+    Orders that occur once stay where they are read. Only rows whose id
+    occurs again are stored, in the session's working folder, and compared.
     """
-    keyed = history.where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS, row_digest().alias("digest"))
-    stats = keyed.groupBy("order_id").agg(
-        F.min("digest").alias("lo"),
-        F.max("digest").alias("hi"),
-        F.any_value(F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"])).alias("row"),
-    )
-    clean = stats.where(F.col("lo") == F.col("hi")).select(
-        "order_id", *[F.col(f"row.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"]
-    )
+    spark = history.sparkSession
+    root = new_work_dir(spark, "repeated-orders")
+    rows = history.where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS)
+    # Ids that share a hash by chance are only compared in vain.
+    id_hash = F.xxhash64("order_id")
+    rows.groupBy(id_hash.alias("id_hash")).count().where("count > 1").select("id_hash").write.parquet(f"{root}/ids")
+    repeated = spark.read.parquet(f"{root}/ids")
+    # Hashed rather than sorted where they are too many, so that whole rows need no sort.
+    repeated = repeated.hint("broadcast" if repeated.count() <= BROADCAST_IDS else "shuffle_hash")
+    is_repeated = id_hash == F.col("id_hash")
+    rows.join(repeated, is_repeated, "left_semi").select("*", row_digest().alias("digest")).write.parquet(f"{root}/rows")
+    copies = spark.read.parquet(f"{root}/rows")
+    stats = copies.groupBy("order_id").agg(F.min("digest").alias("lo"), F.max("digest").alias("hi"))
     conflict_ids = stats.where(F.col("lo") != F.col("hi")).select("order_id")
-    conflicts = keyed.join(conflict_ids, "order_id", "left_semi").select(*ORDER_COLUMNS)
-    return clean, conflicts
+    others = [c for c in ORDER_COLUMNS if c != "order_id"]
+    one = copies.join(conflict_ids, "order_id", "left_anti").groupBy("order_id").agg(F.any_value(F.struct(*others)).alias("row"))
+    clean = rows.join(repeated, is_repeated, "left_anti").unionByName(one.select("order_id", "row.*"))
+    return clean, copies.join(conflict_ids, "order_id", "left_semi").select(*ORDER_COLUMNS)
 
 
 def order_lines_flat(orders: DataFrame) -> DataFrame:

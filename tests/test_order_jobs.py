@@ -1,5 +1,8 @@
 """Order jobs against their reference SQL, plus round trips."""
 
+import datetime as dt
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +76,18 @@ def test_dedup_tells_rows_apart_that_differ_only_by_nulls(spark):
     clean, conflicts = O.dedup_orders(df)
     assert sorted(r[0] for r in clean.collect()) == ["o1"]
     assert sorted(r[0] for r in conflicts.collect()) == ["o2", "o2", "o3", "o3", "o4", "o4"]
+
+
+@pytest.mark.parametrize("limit", [4_000_000, 0])
+def test_orders_that_occur_once_stay_in_place(spark, monkeypatch, limit):
+    from orderpulse.operators import orders as O
+
+    monkeypatch.setattr(O, "BROADCAST_IDS", limit)
+    t = dt.datetime(2026, 1, 1)
+    # Made-up rows: o7 is repeated, o8 contradicts itself, the others occur once.
+    rows = [(f"o{i}", "c", [("p", i, 2.0)], 2.0, t) for i in (1, 2, 3, 7, 7, 8, 8)] + [("o8", "d", None, 2.0, t)]
+    clean, conflicts = O.dedup_orders(spark.createDataFrame(rows, schemas.ORDER))
+    assert sorted((r[0], r[2][0][1]) for r in clean.collect()) == [("o1", 1), ("o2", 2), ("o3", 3), ("o7", 7)]
+    assert [r[0] for r in conflicts.collect()] == ["o8"] * 3
+    if limit:
+        assert re.search(r"BroadcastHashJoin \[xxhash64\(order_id.*LeftAnti", clean._jdf.queryExecution().sparkPlan().toString())
