@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.customers import strip_space
 from orderpulse.operators.generate import contiguous_index
+from orderpulse.session import new_work_dir
 
 # A decimal number: optional sign, digits, at most one '.'.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -119,33 +124,75 @@ def order_product_sets(orders: DataFrame) -> DataFrame:
     return sets.where(F.size("items") > 0)
 
 
-def _parallelism(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _frequent_products(sets: DataFrame, threshold: float) -> list[str]:
+    """The products in at least ``threshold`` sets, in code point order.
+
+    There are at most as many as a mean set has products, divided by the share
+    of sets that the threshold stands for, however many orders there are.
+    """
+    counts = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
+    return sorted(r[0] for r in counts.where(F.col("count") >= F.lit(threshold)).select("product_id").collect())
 
 
-ITEMS_PER_GROUP = 4_000_000
+def _members(batch: pa.RecordBatch, products: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Of each frequent product in a batch of sets: the set's row and the product's number."""
+    items = batch.column(0)
+    values = pc.list_flatten(items)
+    codes = pc.index_in(values, value_set=pa.array(products, values.type))
+    found = codes.is_valid().to_numpy(zero_copy_only=False)
+    return pc.list_parent_indices(items).to_numpy()[found].astype(np.int64), codes.drop_null().to_numpy().astype(np.int64)
 
 
-def frequent_itemsets(sets: DataFrame, min_support: float, num_groups: int | None = None) -> DataFrame:
+def frequent_itemsets(sets: DataFrame, min_support: float) -> DataFrame:
     """Every product set contained in at least min_support of the order sets.
 
-    Spark's parallel FP-growth: transactions are cut down to frequent items
-    and split into conditional transactions per item group; each group mines
-    its own FP-tree and counts are exact. Every group repeats the prefixes it
-    receives, so by default there is one group per ``ITEMS_PER_GROUP``
-    frequent-item occurrences: a group's work stays bounded as the data grows, and small
-    inputs are not split into groups that only repeat work.
+    Orders are stored as one bit for each frequent product. Sets grow by one
+    product at a time from those found frequent, and every task counts all
+    candidates over its orders. Candidates and results are as many as the
+    support allows, whatever the number of orders.
     """
-    if num_groups is None:
-        threshold = sets.count() * min_support
-        counts = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
-        occurrences = counts.where(F.col("count") >= F.lit(threshold)).agg(F.sum("count")).first()[0] or 0
-        num_groups = max(1, -(-int(occurrences) // ITEMS_PER_GROUP))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=num_groups).fit(sets)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"), F.col("freq").alias("orders")
-    )
+    spark = sets.sparkSession
+    threshold = max(sets.count() * min_support, 1)
+    products = _frequent_products(sets, threshold)
+
+    def to_bits(batches):
+        for batch in batches:
+            rows, codes = _members(batch, products)
+            bits = np.zeros((len(products), -(-batch.num_rows // 64) * 64), bool)
+            bits[codes, rows] = True
+            yield pa.record_batch([pa.array([np.packbits(bits, axis=1).tobytes()], pa.binary())], ["bits"])
+
+    path = new_work_dir(spark, "order-bits")
+    sets.select("items").mapInArrow(to_bits, "bits binary").write.parquet(path)
+
+    def supports(candidates: np.ndarray) -> dict[int, int]:
+        def count(batches):
+            totals = np.zeros(len(candidates), np.int64)
+            for batch in batches:
+                for bits in batch.column(0):
+                    orders = np.frombuffer(bits.as_buffer(), np.uint64).reshape(len(products), -1)
+                    step = max(1, 2_000_000 // orders.shape[1])
+                    for i in range(0, len(candidates), step):
+                        shared = np.bitwise_and.reduce([orders[column] for column in candidates[i : i + step].T])
+                        totals[i : i + step] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+            yield pa.record_batch([pa.array(np.arange(len(totals))), pa.array(totals)], ["candidate", "orders"])
+
+        counted = spark.read.parquet(path).mapInArrow(count, "candidate bigint, orders bigint")
+        total = counted.groupBy("candidate").agg(F.sum("orders").alias("orders")).where(F.col("orders") >= F.lit(threshold))
+        return {r[0]: r[1] for r in total.collect()}
+
+    found, candidates = [], [(i,) for i in range(len(products))]
+    while candidates:
+        kept = sorted((candidates[i], n) for i, n in supports(np.array(candidates)).items())
+        found += [([products[i] for i in items], len(items), n) for items, n in kept]
+        same_start = groupby((items for items, _ in kept), lambda items: items[:-1])
+        candidates = [(*a, b[-1]) for _, group in same_start for a, b in combinations(group, 2)]
+    return spark.createDataFrame(found, "items array<string>, size int, orders bigint")
+
+
+def _parallelism(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def pair_cooccurrence(sets: DataFrame, min_support: float, num_partitions: int | None = None) -> DataFrame:
