@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.customers import strip_space
-from orderpulse.operators.generate import contiguous_index
 from orderpulse.session import new_work_dir
 
 # A decimal number: optional sign, digits, at most one '.'.
@@ -190,49 +189,62 @@ def frequent_itemsets(sets: DataFrame, min_support: float) -> DataFrame:
     return spark.createDataFrame(found, "items array<string>, size int, orders bigint")
 
 
-def _parallelism(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+# Up to so many pair numbers are counted in an array (4 bytes each) per task.
+COUNTED_PAIRS = 2**26
 
 
 def pair_cooccurrence(sets: DataFrame, min_support: float, num_partitions: int | None = None) -> DataFrame:
     """Pairs of distinct products contained together in at least
     ``min_support`` of the non-empty order sets, with exact order counts.
 
-    Apriori pruning first: a pair can only reach the threshold if both of
-    its products do, so each order set is cut down to its frequent products
-    before pairs are formed. Frequent products get dense integer codes, so
-    a pair is one 64-bit key. Each order contributes its pairs once (sets
-    hold distinct ids, so this is bounded by the catalog, not by the order's
-    line count), and pair counts combine map-side before the shuffle. The
-    order sets are spread over ``num_partitions`` tasks explicitly, since
-    forming pairs multiplies rows after a shuffle that adaptive execution
-    would otherwise size by its (small) input.
+    A pair can only reach the threshold if both of its products do, so only
+    frequent products are paired. Each task forms the pairs of its orders and
+    adds them up before anything is shuffled: what is shuffled depends on the
+    number of tasks (``num_partitions``, by default two for each core) and of pairs,
+    not on that of orders.
     """
-    parts = num_partitions or _parallelism(sets)
+    spark = sets.sparkSession
     threshold = sets.count() * min_support
-    item_counts = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
-    frequent = item_counts.where(F.col("count") >= F.lit(threshold)).select("product_id")
-    # Stored once: the codes are read by the join and both decode joins.
-    codes = contiguous_index(frequent, ["product_id"], "code").checkpoint(eager=True)
-    n_codes = codes.count()
-    members = sets.select("order_id", F.explode("items").alias("product_id")).join(codes, "product_id")
-    pruned = (
-        members.repartition(parts, "order_id")
-        .groupBy("order_id")
-        .agg(F.array_sort(F.collect_list("code")).alias("items"))
-    )
-    # For each code a at position i, the codes after it: one pair per row,
-    # keyed a * n_codes + b.
-    firsts = pruned.where(F.size("items") >= 2).select("items", F.posexplode("items").alias("pos", "a"))
-    seconds = firsts.select("a", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("b"))
-    pairs = seconds.select((F.col("a") * F.lit(n_codes) + F.col("b")).alias("key"))
-    counts = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= F.lit(threshold))
-    decoded = counts.select(
-        (F.col("key") / F.lit(n_codes)).cast("bigint").alias("code_a"),
-        F.pmod(F.col("key"), F.lit(n_codes)).alias("code_b"),
-        "orders",
-    )
-    a = codes.select(F.col("code").alias("code_a"), F.col("product_id").alias("product_a"))
-    b = codes.select(F.col("code").alias("code_b"), F.col("product_id").alias("product_b"))
-    return decoded.join(a, "code_a").join(b, "code_b").select("product_a", "product_b", "orders")
+    products = _frequent_products(sets, threshold)
+    n = len(products)
+
+    def rows(pairs, orders):
+        for i in range(0, len(pairs), 100_000):
+            yield pa.record_batch([pa.array(pairs[i : i + 100_000], pa.int64()), pa.array(orders[i : i + 100_000], pa.int64())], ["pair", "orders"])
+
+    def count(batches):
+        totals = np.zeros(n * n, np.int32) if n * n <= COUNTED_PAIRS else None
+        waiting: list[np.ndarray] = []
+
+        def add_up():
+            pairs = np.concatenate(waiting) if waiting else np.zeros(0, np.int64)
+            waiting.clear()
+            if totals is None:
+                yield from rows(*np.unique(pairs, return_counts=True))
+            else:
+                np.add(totals, np.bincount(pairs, minlength=n * n), out=totals, casting="unsafe")
+
+        for batch in batches:
+            order, code = _members(batch, products)
+            order, code = np.divmod(np.sort(order * n + code), max(n, 1))
+            # Products of one order are neighbours: pair each with the one ``apart`` places on.
+            for apart in range(1, len(order)):
+                together = order[apart:] == order[:-apart]
+                if not together.any():
+                    break
+                waiting.append(code[:-apart][together] * n + code[apart:][together])
+                if sum(map(len, waiting)) > 10_000_000:
+                    yield from add_up()
+        yield from add_up()
+        if totals is not None:
+            pairs = np.flatnonzero(totals)
+            yield from rows(pairs, totals[pairs])
+
+    tasks = num_partitions or 2 * spark.sparkContext.defaultParallelism
+    counted = sets.select("items").coalesce(tasks).mapInArrow(count, "pair bigint, orders bigint").repartition("pair")
+    kept = counted.groupBy("pair").agg(F.sum("orders").alias("orders")).where(F.col("orders") >= F.lit(threshold))
+    names = spark.createDataFrame(list(enumerate(products)), "code bigint, product string")
+    a = names.select(F.col("code").alias("code_a"), F.col("product").alias("product_a"))
+    b = names.select(F.col("code").alias("code_b"), F.col("product").alias("product_b"))
+    coded = kept.select(F.expr(f"pair div {max(n, 1)}").alias("code_a"), F.expr(f"pair % {max(n, 1)}").alias("code_b"), "orders")
+    return coded.join(F.broadcast(a), "code_a").join(F.broadcast(b), "code_b").select("product_a", "product_b", "orders")

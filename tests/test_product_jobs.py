@@ -61,3 +61,11 @@ def test_frequent_sets_match_brute_force(spark):
         pairs = spark_rows(P.pair_cooccurrence(sets, support))
         expected = [(k[0], k[1], v) for k, n, v in _brute_force_sets(baskets, support) if n == 2]
         assert_same_rows(pairs, expected)
+
+
+def test_many_products_and_pairs_are_counted_in_parts(spark, monkeypatch):
+    # Made-up sets; with no room for an array, pairs are added up by the shuffle.
+    monkeypatch.setattr(P, "COUNTED_PAIRS", 0)
+    sets = spark.createDataFrame([(str(i), ["b", "a", "é"][: 1 + i % 3]) for i in range(150)], "order_id string, items array<string>")
+    assert sorted(spark_rows(P.pair_cooccurrence(sets, 0.1))) == [("a", "b", 100), ("a", "é", 50), ("b", "é", 50)]
+    assert len(spark_rows(P.frequent_itemsets(sets, 0.1))) == 7
