@@ -20,6 +20,8 @@ from orderpulse.session import path_exists
 CONTENT = "company_name string, specialized_industries string, valid_from timestamp"
 LOG = f"customer_id string, {CONTENT}, versions bigint, closed struct<{CONTENT}>, is_new boolean, rows bigint, distinct_rows bigint, delivered_at timestamp"
 
+STATE = ["delivered_at", "company_name", "specialized_industries", "valid_from", "versions"]
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a customer log; none if nothing has been loaded."""
@@ -27,7 +29,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _latest(log: DataFrame) -> DataFrame:
-    state = F.max(F.struct("delivered_at", "company_name", "specialized_industries", "valid_from", "versions")).alias("before")
+    state = F.max(F.struct(*STATE)).alias("before")
     return log.groupBy("customer_id").agg(state)
 
 
@@ -41,8 +43,10 @@ def load_delivery(spark: SparkSession, path: str, delivery: DataFrame, delivered
     content = F.struct("specialized_industries", "company_name").alias("content")
     repeats = delivery.repartition("customer_id").groupBy("customer_id", content).agg(F.count(F.lit(1)).alias("n"))
     chosen = repeats.groupBy("customer_id").agg(F.max("content").alias("pick"), F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    known = _latest(read_log(spark, path).where(F.col("delivered_at") < at)).withColumnRenamed("customer_id", "known_id")
-    joined = chosen.join(known, F.col("customer_id").eqNullSafe(F.col("known_id")), "left")
+    known = read_log(spark, path).where(F.col("delivered_at") < at).select("customer_id", F.struct(*STATE).alias("before"))
+    # Grouped rather than joined: a join would send the known customers to the session for every delivery.
+    both = chosen.select("customer_id", F.struct("pick", "rows", "distinct_rows").alias("now")).unionByName(known, allowMissingColumns=True)
+    joined = both.groupBy("customer_id").agg(F.max("now").alias("now"), F.max("before").alias("before")).where("now IS NOT NULL").select("customer_id", "now.*", "before")
     is_new = F.col("before").isNull()
     same = F.col("pick.company_name").eqNullSafe(F.col("before.company_name")) & F.col("pick.specialized_industries").eqNullSafe(F.col("before.specialized_industries")) & ~is_new
     rows = joined.select(

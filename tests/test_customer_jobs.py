@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators import customers as C
 from orderpulse.plans import customer_jobs as J
+from orderpulse.schemas import CUSTOMER_DELIVERY
 from orderpulse.sources import customer_log as log
 from tests.support import assert_same_rows, compare_with_sql, spark_rows
 
@@ -118,3 +119,19 @@ def test_loading_deliveries_one_at_a_time(spark, tmp_dir):
 def test_state_after_each_stored_delivery(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     compare_with_sql(J.customer_tables_load(spark, base), base, J.CUSTOMER_TABLES_LOAD_SQL)
+
+
+def test_a_delivery_loads_without_a_join_to_the_known_customers(spark, tmp_dir, monkeypatch):
+    # Made-up deliveries: one customer changes, one without an id stays, one is new.
+    times = [dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)]
+    rows = [[("1", "A", "x"), (None, "N", None)], [("1", "B", "x"), (None, "N", None), ("2", "C", None)]]
+    loads = [spark.createDataFrame([(*r, at) for r in part], CUSTOMER_DELIVERY) for part, at in zip(rows, times)]
+
+    def no_join(*args, **kwargs):
+        raise AssertionError("known customers are joined")
+
+    monkeypatch.setattr(type(loads[0]), "join", no_join)
+    for part, at in zip(loads, times):
+        log.load_delivery(spark, f"{tmp_dir}/log", part, at)
+    last = log.read_log(spark, f"{tmp_dir}/log").where(F.col("delivered_at") == times[1])
+    assert {(r.customer_id, r.company_name, r.versions, r.is_new) for r in last.collect()} == {("1", "B", 2, False), (None, "N", 1, False), ("2", "C", 1, True)}
