@@ -79,24 +79,27 @@ def daily_demand(lines: DataFrame) -> DataFrame:
     )
 
 
+# Up to so many rows of one side of a join are sent to all tasks.
+BROADCAST_ROWS = 1_000_000
+
+
+def looked_up(side: DataFrame) -> DataFrame:
+    """The smaller side of a join, marked so that the larger one is never sorted,
+    and not even shuffled if the smaller one has few rows."""
+    return side.hint("broadcast" if side.count() <= BROADCAST_ROWS else "shuffle_hash")
+
+
 def sales_by_industry(lines: DataFrame, bridge: DataFrame) -> DataFrame:
     """Volume and line value per industry and product.
 
-    Lines are first rolled up per customer and product, so the join to the
-    bridge and the final shuffle carry one row per customer and product
-    instead of one per line.
+    Lines meet the industries of their customer first and are then added up
+    task by task, so a task holds one row per industry and product.
     """
-    per_customer = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "product_id").agg(
+    return lines.join(looked_up(bridge), "customer_id").groupBy("industry", "product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("volume").alias("volume_sum"),
+        F.sum("volume").cast("bigint").alias("volume_sum"),
         F.sum("line_amount").alias("value_sum"),
     )
-    paired = per_customer.join(bridge, "customer_id")
-    return paired.groupBy("industry", "product_id").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("volume_sum").cast("bigint").alias("volume_sum"),
-        F.sum("value_sum").alias("value_sum"),
-    )
 
 
 def top_per_group(df: DataFrame, group: str, order: list, k: int) -> DataFrame:

@@ -69,3 +69,14 @@ def test_many_products_and_pairs_are_counted_in_parts(spark, monkeypatch):
     sets = spark.createDataFrame([(str(i), ["b", "a", "é"][: 1 + i % 3]) for i in range(150)], "order_id string, items array<string>")
     assert sorted(spark_rows(P.pair_cooccurrence(sets, 0.1))) == [("a", "b", 100), ("a", "é", 50), ("b", "é", 50)]
     assert len(spark_rows(P.frequent_itemsets(sets, 0.1))) == 7
+
+
+def test_lines_are_added_up_by_industry_in_both_joins(spark, monkeypatch):
+    # Made-up lines of customers with several, repeated and no industries.
+    lines = spark.createDataFrame([("1", "p", 2, 3.0), ("1", "p", None, None), ("2", "p", 1, 1.0), (None, "p", 1, 1.0), ("3", None, 1, 1.0)], "customer_id string, product_id string, volume int, line_amount double")
+    bridge = spark.createDataFrame([("1", "A"), ("1", "A"), ("2", "A"), ("2", "B")], "customer_id string, industry string")
+    for limit in (0, 100):
+        monkeypatch.setattr(P, "BROADCAST_ROWS", limit)
+        sales = P.sales_by_industry(lines, bridge)
+        assert sorted(spark_rows(sales)) == [("A", "p", 5, 5, 7.0), ("B", "p", 1, 1, 1.0)]
+        assert "keys=[customer_id" not in sales._jdf.queryExecution().sparkPlan().toString()
