@@ -16,6 +16,9 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.operators.products import looked_up
+from orderpulse.session import new_work_dir
+
 
 def customer_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per customer: order count, mean amount, mean lines per order and the
@@ -88,9 +91,12 @@ def forecast_daily_means(daily: DataFrame, as_of: dt.date, history_days: int | N
 def industry_affinity(customer_products: DataFrame, bridge: DataFrame) -> DataFrame:
     """Lift of each industry for each product: P(industry | product) over
     P(industry), from labelled customers' line value spread over their
-    listed industries. Lift removes the pull of large industries."""
-    labelled = customer_products.join(bridge, "customer_id")
-    per_pair = labelled.groupBy("product_id", "industry").agg(F.sum("value").alias("v"))
+    listed industries. Lift removes the pull of large industries. The values by
+    product and industry are stored, because every part of the lift needs them."""
+    labelled = customer_products.join(looked_up(bridge), "customer_id")
+    path = new_work_dir(bridge.sparkSession, "industry-values")
+    labelled.groupBy("product_id", "industry").agg(F.sum("value").alias("v")).write.parquet(path)
+    per_pair = bridge.sparkSession.read.parquet(path)
     per_product = per_pair.groupBy("product_id").agg(F.sum("v").alias("product_total"))
     per_industry = per_pair.groupBy("industry").agg(F.sum("v").alias("industry_total"))
     grand = per_pair.agg(F.sum("v").alias("grand")).first()[0] or 0.0
@@ -110,7 +116,7 @@ def suggest_industries(customer_products: DataFrame, affinity: DataFrame, target
     """Score industries for target customers by their product mix: the sum
     over products of the customer's value share times the product's lift
     for the industry; the k best per customer."""
-    shares = customer_products.join(targets, "customer_id", "left_semi")
+    shares = customer_products.join(looked_up(targets), "customer_id", "left_semi")
     total = shares.groupBy("customer_id").agg(F.sum("value").alias("total"))
     weighted = shares.join(total, "customer_id").select(
         "customer_id", "product_id", (F.col("value") / F.col("total")).alias("share")

@@ -14,7 +14,7 @@ from orderpulse.operators import orders as O
 from orderpulse.plans.fact_jobs import industry_daily_rollup_frame
 from orderpulse.plans.facts import facts
 from orderpulse.plans.order_jobs import dedup_orders
-from orderpulse.session import ensure_utc
+from orderpulse.session import ensure_utc, new_work_dir
 from orderpulse.sources import tables
 
 
@@ -56,7 +56,9 @@ def infer_customer_industries(spark: SparkSession, base: str, k: int = 3) -> Dat
     ensure_utc(spark)
     current = C.current_customers(tables.customer_batches(spark, base))
     bridge = C.normalized_industries(C.customer_bridge(current), tables.industries(spark, base))
-    products = _customer_products(spark, base)
+    path = new_work_dir(spark, "customer-products")
+    _customer_products(spark, base).write.parquet(path)
+    products = spark.read.parquet(path)
     affinity = I.industry_affinity(products, bridge)
     targets = current.where(~has_industries()).select("customer_id")
     return I.suggest_industries(products, affinity, targets, k)

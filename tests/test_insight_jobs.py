@@ -87,3 +87,8 @@ def test_customers_without_purchases_get_the_most_common_industry(spark):
     asked = spark.createDataFrame([(1, None), (2, []), (3, ["b", "b"])], "customer_no bigint, product_ids array<string>")
     gains, model = I.industry_weights(learned)
     assert {r.customer_no: r.suggested for r in I.most_likely_industry(asked, gains, model).collect()} == {1: "Food", 2: "Food", 3: "Polymer"}
+
+
+def test_suggestions_read_stored_purchases(spark, base):
+    plan = J.infer_customer_industries(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "order_lines" not in plan
