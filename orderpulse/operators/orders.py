@@ -37,16 +37,19 @@ def dedup_orders(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows.groupBy(id_hash.alias("id_hash")).count().where("count > 1").select("id_hash").write.parquet(f"{root}/ids")
     repeated = spark.read.parquet(f"{root}/ids")
     # Hashed rather than sorted where they are too many, so that whole rows need no sort.
-    repeated = repeated.hint("broadcast" if repeated.count() <= BROADCAST_IDS else "shuffle_hash")
+    how = "broadcast" if repeated.count() <= BROADCAST_IDS else "shuffle_hash"
+    repeated = repeated.hint(how)
     is_repeated = id_hash == F.col("id_hash")
-    rows.join(repeated, is_repeated, "left_semi").select("*", row_digest().alias("digest")).write.parquet(f"{root}/rows")
+    marks = (row_digest().alias("digest"), F.monotonically_increasing_id().alias("row_no"))
+    rows.join(repeated, is_repeated, "left_semi").select("*", *marks).write.parquet(f"{root}/rows")
     copies = spark.read.parquet(f"{root}/rows")
-    stats = copies.groupBy("order_id").agg(F.min("digest").alias("lo"), F.max("digest").alias("hi"))
+    stats = copies.groupBy("order_id").agg(F.min("digest").alias("lo"), F.max("digest").alias("hi"), F.min("row_no").alias("row_no"))
+    # One of the equal rows is found by its number, so that rows are not grouped with their lines.
+    firsts = stats.where(F.col("lo") == F.col("hi")).select("row_no")
     conflict_ids = stats.where(F.col("lo") != F.col("hi")).select("order_id")
-    others = [c for c in ORDER_COLUMNS if c != "order_id"]
-    one = copies.join(conflict_ids, "order_id", "left_anti").groupBy("order_id").agg(F.any_value(F.struct(*others)).alias("row"))
-    clean = rows.join(repeated, is_repeated, "left_anti").unionByName(one.select("order_id", "row.*"))
-    return clean, copies.join(conflict_ids, "order_id", "left_semi").select(*ORDER_COLUMNS)
+    one = copies.join(firsts.hint(how), "row_no", "left_semi").select(*ORDER_COLUMNS)
+    clean = rows.join(repeated, is_repeated, "left_anti").unionByName(one)
+    return clean, copies.join(conflict_ids.hint(how), "order_id", "left_semi").select(*ORDER_COLUMNS)
 
 
 def order_lines_flat(orders: DataFrame) -> DataFrame:

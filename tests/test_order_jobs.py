@@ -91,3 +91,19 @@ def test_orders_that_occur_once_stay_in_place(spark, monkeypatch, limit):
     assert [r[0] for r in conflicts.collect()] == ["o8"] * 3
     if limit:
         assert re.search(r"BroadcastHashJoin \[xxhash64\(order_id.*LeftAnti", clean._jdf.queryExecution().sparkPlan().toString())
+
+
+@pytest.mark.parametrize("limit", [4_000_000, 0])
+def test_repeated_orders_are_not_sorted_with_their_lines(spark, monkeypatch, limit):
+    from orderpulse.operators import orders as O
+
+    monkeypatch.setattr(O, "BROADCAST_IDS", limit)
+    t = dt.datetime(2026, 1, 1)
+    # Made-up rows: every order is delivered three times; o0 contradicts itself.
+    rows = [(f"o{i}", "c", [("p", i or n, 2.0)], 2.0, t) for i in range(20) for n in range(3)]
+    clean, conflicts = O.dedup_orders(spark.createDataFrame(rows, schemas.ORDER))
+    assert sorted((r[0], r[2][0][1]) for r in clean.collect()) == sorted((f"o{i}", i) for i in range(1, 20))
+    assert sorted((r[0], r[2][0][1]) for r in conflicts.collect()) == [("o0", 0), ("o0", 1), ("o0", 2)]
+    for df in (clean, conflicts):
+        assert not re.search(r"Aggregate.*order_lines", df._jdf.queryExecution().optimizedPlan().toString())
+        assert "SortMergeJoin" not in df._jdf.queryExecution().sparkPlan().toString()
