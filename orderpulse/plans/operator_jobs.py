@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.customers import has_industries, split_industries
 from orderpulse.functions.orders import decode_payload, order_amount, order_date, parse_order, serialize_order
+from orderpulse.functions.sums import exact_mean
 from orderpulse.functions.windows import days_cutoff, hours_cutoff, ts_literal
 from orderpulse.operators import customers as C
 from orderpulse.operators import movers as M
@@ -156,12 +157,12 @@ def join_window_averages(spark: SparkSession, base: str) -> DataFrame:
 
 def industry_avg_30d(spark: SparkSession, base: str) -> DataFrame:
     """Mean amount per industry over the long window."""
-    return trailing_days(spark, base).groupBy("industry").agg(F.avg("amount").alias("amount_avg"))
+    return trailing_days(spark, base).groupBy("industry").agg(exact_mean("amount").alias("amount_avg"))
 
 
 def industry_avg_24h(spark: SparkSession, base: str) -> DataFrame:
     """Mean amount per industry over the short window."""
-    return trailing_hours(spark, base).groupBy("industry").agg(F.avg("amount").alias("amount_avg"))
+    return trailing_hours(spark, base).groupBy("industry").agg(exact_mean("amount").alias("amount_avg"))
 
 
 def order_amount_job(spark: SparkSession, base: str) -> DataFrame:
